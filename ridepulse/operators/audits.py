@@ -64,10 +64,12 @@ WHERE c.fare IS NOT NULL AND abs(s.stored_fare - c.fare) > 0.10"""
 
 
 def fare_anomalies(rides: DataFrame, max_km: float = 2.0, max_traffic: float = 1.2,
-                   min_fare: float = 15.0) -> DataFrame:
+                   min_fare: float = 15.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Short, expensive trips in light traffic; measures compared at 2 decimals. Stateless, so
-    it runs unchanged on a stream."""
+    it runs unchanged on a stream. ``keep`` carries further columns (such as a message
+    envelope) in front of the result."""
     flagged = rides.select(
+        *keep,
         "request_id",
         "driver_name",
         measure("distance_km").alias("distance_km"),

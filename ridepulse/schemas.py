@@ -82,6 +82,11 @@ MESSAGE_SCHEMA = T.StructType(
 )
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
+# A message that did not decode: its envelope, raw value and why.
+QUARANTINE_SCHEMA = T.StructType(
+    [f for f in MESSAGE_SCHEMA.fields if f.name != "key"] + [T.StructField("reason", T.StringType(), True)]
+)
+
 # The roster keeps the position as a nested object.
 ROSTER_SCHEMA = T.StructType(
     [
