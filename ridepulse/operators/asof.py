@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.functions.geo import ellipsoid_km
+from ridepulse.operators.geo import ELLIPSOID_KM_SQL
 from ridepulse.operators.rides import with_event_time
 
 _POSITION = T.StructType(
@@ -141,6 +142,12 @@ SELECT request_id, driver_name, event_time, driver_latitude, driver_longitude, u
 FROM ranked WHERE rn = 1"""
 
 
+PICKUP_DISTANCES_SQL = f"""WITH {RIDE_DRIVER_POSITION_SQL_BODY}
+SELECT request_id, """ + ELLIPSOID_KM_SQL.format(
+    la1="driver_latitude", lo1="driver_longitude", la2="pickup_latitude", lo2="pickup_longitude"
+) + """ AS pickup_km FROM ranked WHERE rn = 1"""
+
+
 def pickup_distances(rides: DataFrame, updates: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """request_id and the unrounded km from the driver's last earlier position to the pickup."""
     pos = ride_driver_position(rides, updates, bucket, keep=("pickup_latitude", "pickup_longitude"))

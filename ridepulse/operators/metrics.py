@@ -192,3 +192,20 @@ supply AS (SELECT h.hour, count(DISTINCT d.driver_id) AS n FROM hours h JOIN dri
 SELECT hours.hour, coalesce(demand.n, 0) AS requested_rides, coalesce(supply.n, 0) AS drivers_on_shift,
   coalesce(demand.n, 0) - coalesce(supply.n, 0) AS gap
 FROM hours LEFT JOIN demand USING (hour) LEFT JOIN supply USING (hour) ORDER BY hour"""
+
+
+def approx_drivers_by_window(updates: DataFrame, window_minutes: int = 60, rsd: float = 0.01) -> DataFrame:
+    """Per window of send time: exact update rows and an estimate of distinct drivers.
+
+    HyperLogLog++ sketches (``approx_count_distinct``) merge across tasks in fixed memory, so
+    the estimate costs the same however many drivers report; it is capped at the row count.
+    """
+    from ridepulse.functions.core import bucket_start
+
+    return (
+        updates.where(F.col("sent_at").isNotNull())
+        .groupBy(bucket_start("sent_at", window_minutes).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("updates"), F.approx_count_distinct("driver_id", rsd).alias("approx"))
+        .select("window_start", "updates", F.least("approx", "updates").alias("approx_drivers"))
+        .orderBy("window_start")
+    )

@@ -205,3 +205,14 @@ def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_percentiles_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fare_percentiles_by_vehicle(_rides(spark, data_dir))
+
+
+def approx_drivers_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_drivers_by_window(_updates(spark, data_dir))
+
+
+def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the learned fare model on the stored rides and score each ride's fare."""
+    from ridepulse.operators.model import fare_anomaly_model as fit_and_score
+
+    return fit_and_score(_rides(spark, data_dir))

@@ -21,7 +21,7 @@ from ridepulse.functions.geo import grid_cell
 from ridepulse.operators import feed
 from ridepulse.operators.audits import fare_anomalies
 from ridepulse.operators.drivers import upsert_driver_state
-from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, with_event_time
+from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, PARSED_RIDES_SQL, with_event_time
 from ridepulse.schemas import DRIVER_UPDATE_SCHEMA, QUARANTINE_SCHEMA, RIDE_SCHEMA
 from ridepulse.streaming.sinks import LandingSink, VersionedTable, read_landed, replace_by_key
 
@@ -165,6 +165,32 @@ def start_windowed_demand_supply(rides: DataFrame, updates: DataFrame, root: str
     return _start(writer, name, paths.checkpoint, trigger)
 
 
+_WINDOWED_RIDES_SQL = f"""WITH {PARSED_RIDES_SQL},
+kept AS (SELECT *, date_trunc('hour', event_time) AS window_start FROM parsed_rides
+         WHERE event_time IS NOT NULL AND event_time >= TIMESTAMP '2000-01-01 00:00:00')"""
+
+
+def _sql_mean(c: str) -> str:
+    return f"avg(CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c}::DOUBLE END)"
+
+
+WINDOWED_RIDE_METRICS_SQL = f"""{_WINDOWED_RIDES_SQL}
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS rides,
+  {_sql_mean('pickup_eta_min')} AS avg_eta, {_sql_mean('fare_euros')} AS avg_fare,
+  {_sql_mean('traffic_delay_multiplier')} AS avg_traffic, {_sql_mean('driver_rating_given')} AS avg_rating
+FROM kept GROUP BY window_start ORDER BY window_start"""
+
+WINDOWED_DEMAND_SUPPLY_SQL = f"""{_WINDOWED_RIDES_SQL},
+r AS (SELECT window_start, count(*) AS requests FROM kept GROUP BY 1),
+d AS (SELECT date_trunc('hour', sent_at) AS window_start, count(DISTINCT driver_id) AS drivers
+      FROM driver_updates WHERE sent_at IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.window_start, d.window_start) AS window_start,
+  coalesce(r.window_start, d.window_start) + INTERVAL 1 HOUR AS window_end,
+  coalesce(requests, 0) AS requests, coalesce(drivers, 0) AS drivers,
+  coalesce(requests, 0) - coalesce(drivers, 0) AS gap
+FROM r FULL OUTER JOIN d ON r.window_start = d.window_start ORDER BY 1"""
+
+
 def start_live_hourly_metrics(rides: DataFrame, root: str, name: str = "live_hourly_metrics",
                               trigger: dict = CONTINUOUS) -> StreamingQuery:
     """The hourly metrics report by hour of day, republished whole after every batch."""
