@@ -31,15 +31,20 @@ def ride_frame(rows: list[dict]) -> pd.DataFrame:
     return frame
 
 
-def rides_df(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
-    """Through Arrow, so that NaN stays NaN instead of becoming null."""
+def arrow_table(frame: pd.DataFrame) -> pa.Table:
+    """A pandas frame as Arrow with NaN kept as a value (pandas treats NaN as missing)."""
     columns = {}
     for c in frame.columns:
-        if c in FLOAT_COLUMNS or frame[c].dtype.kind == "f":
+        if frame[c].dtype.kind == "f":
             columns[c] = pa.array(frame[c].to_numpy())  # numpy input keeps NaN as a value
         else:
             columns[c] = pa.array(frame[c].tolist())
-    table = pa.table(columns)
+    return pa.table(columns)
+
+
+def rides_df(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """Through Arrow, so that NaN stays NaN instead of becoming null."""
+    table = arrow_table(frame)
     return spark.createDataFrame(table).select(*[F.col(f.name).cast(f.dataType) for f in RIDE_SCHEMA.fields])
 
 

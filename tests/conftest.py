@@ -50,8 +50,10 @@ def duck_over_folder(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_over_frames(**frames: pd.DataFrame) -> duckdb.DuckDBPyConnection:
+    from tests.builders import arrow_table
+
     con = duckdb.connect()
     for name, frame in frames.items():
-        con.register(f"{name}_frame", frame)
+        con.register(f"{name}_frame", arrow_table(frame))
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
     return con
