@@ -315,7 +315,9 @@ def _decoder(fields):
     def run(values: pa.Array) -> pa.Array:
         return decode_batch(values, fields)
 
-    return F.arrow_udf(run, raw_struct_type(fields))
+    # Marked non-deterministic so that the optimizer never copies the call into a pushed-down
+    # filter: each message is decoded exactly once per plan.
+    return F.arrow_udf(run, raw_struct_type(fields)).asNondeterministic()
 
 
 def _encoder(fields):

@@ -5,11 +5,13 @@ model learns what a normal fare is from the ride's own features and flags fares
 
 * Features follow the tariff's shape without its rates: surged distance and ride minutes per
   vehicle type, the vehicle type, the hour of day and the pickup distance.
-* A linear regression with Huber loss (Spark MLlib, distributed L-BFGS) fits them; the Huber
-  loss keeps inflated fares in the training data from pulling the fit.
-* Each ride's residual is scaled by a robust spread of its vehicle type (1.4826 times the
-  median absolute residual, from ``percentile_approx``), and a fare whose scaled residual
-  exceeds ``threshold`` is an anomaly.
+* A trimmed least-squares fit (Spark MLlib, normal equations): a first fit, then a second one
+  without the rides whose residual is far outside their vehicle type's robust spread. Each fit
+  is a single distributed pass that sums a small Gram matrix, so the cost is a few scans of
+  the rides whatever their number, and inflated fares in the data do not pull the final fit.
+* Each ride's residual is scaled by the robust spread of its vehicle type (1.4826 times the
+  median absolute residual, from ``percentile_approx``); a fare whose scaled residual exceeds
+  ``threshold`` is an anomaly.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from ridepulse.functions.core import measure
 from ridepulse.operators.rides import with_event_time
 
 DEFAULT_THRESHOLD = 6.0
+TRIM_AT = 4.0  # residuals beyond this many robust spreads leave the second fit
 MAD_TO_SIGMA = 1.4826
 
 
@@ -42,8 +45,8 @@ def fare_features(rides: DataFrame) -> DataFrame:
     return feats.dropna(subset=["vehicle_type", "hour_f", "surged_km", "ride_min", "pickup_km", "fare"])
 
 
-def fare_model_pipeline(max_iter: int = 100) -> Pipeline:
-    stages = [
+def feature_pipeline() -> Pipeline:
+    return Pipeline(stages=[
         StringIndexer(inputCol="vehicle_type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx", "hour_f"], outputCols=["type_vec", "hour_vec"], dropLast=False,
                       handleInvalid="keep"),
@@ -53,26 +56,43 @@ def fare_model_pipeline(max_iter: int = 100) -> Pipeline:
         Interaction(inputCols=["type_vec", "ride_vec"], outputCol="ride_by_type"),
         VectorAssembler(inputCols=["surged_by_type", "ride_by_type", "type_vec", "hour_vec", "pickup_km"],
                         outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="fare", predictionCol="expected_fare",
-                         loss="huber", maxIter=max_iter, regParam=0.0),
-    ]
-    return Pipeline(stages=stages)
+    ])
 
 
-def fit_fare_model(rides: DataFrame) -> PipelineModel:
-    """Fit the fare model on rides (all of them; the Huber loss tolerates the bad ones)."""
-    return fare_model_pipeline().fit(fare_features(rides))
+def _regression() -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol="fare", predictionCol="expected_fare",
+                            solver="normal", regParam=1e-6)
+
+
+def _robust_spread(scored: DataFrame) -> DataFrame:
+    """Per vehicle type: 1.4826 x the median absolute residual (a tiny table, one row per type)."""
+    return scored.groupBy("vehicle_type").agg(
+        (F.lit(MAD_TO_SIGMA) * F.percentile_approx(F.abs("residual"), 0.5, 10000)).alias("spread"))
+
+
+def _with_residual(model, data: DataFrame) -> DataFrame:
+    return model.transform(data).withColumn("residual", F.col("fare") - F.col("expected_fare"))
+
+
+def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel:
+    """Fit on all rides, then refit without the gross outliers of the first fit."""
+    features = feature_pipeline().fit(fare_features(rides))
+    data = features.transform(fare_features(rides))
+    first = _regression().fit(data)
+    scored = _with_residual(first, data)
+    kept = scored.join(_robust_spread(scored), "vehicle_type", "left").where(
+        F.abs("residual") <= F.lit(trim_at) * F.greatest("spread", F.lit(0.01))
+    ).drop("expected_fare", "residual", "spread")
+    final = _regression().fit(kept)
+    return PipelineModel(stages=features.stages + [final])
 
 
 def score_fares(model: PipelineModel, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every scorable ride: stored and expected fare, residual, robust score and the flag."""
-    scored = model.transform(fare_features(rides)).select(
-        "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare",
-        (F.col("fare") - F.col("expected_fare")).alias("residual"))
-    spread = scored.groupBy("vehicle_type").agg(
-        (F.lit(MAD_TO_SIGMA) * F.percentile_approx(F.abs("residual"), 0.5, 10000)).alias("spread"))
+    scored = _with_residual(model, fare_features(rides)).select(
+        "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual")
     score = F.col("residual") / F.greatest(F.col("spread"), F.lit(0.01))
-    return scored.join(spread, "vehicle_type", "left").select(
+    return scored.join(_robust_spread(scored), "vehicle_type", "left").select(
         "request_id", "vehicle_type", "fare_euros", "expected_fare", "residual",
         score.alias("score"), (score > threshold).alias("is_anomaly"))
 
