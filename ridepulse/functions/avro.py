@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -315,6 +315,7 @@ def _decoder(fields):
     def run(values: pa.Array) -> pa.Array:
         return decode_batch(values, fields)
 
+    run.__name__ = f"decode_avro_{len(fields)}_fields"
     # Marked non-deterministic so that the optimizer never copies the call into a pushed-down
     # filter: each message is decoded exactly once per plan.
     return F.arrow_udf(run, raw_struct_type(fields)).asNondeterministic()
@@ -350,16 +351,18 @@ def _finish(raw: Column, fields: list[tuple[str, str]]) -> Column:
     return F.struct(*out, ok.alias("ok"), reason.alias("reason"))
 
 
-def decode_ride_value(value: Column | str) -> Column:
-    """Struct of the 19 ride fields plus ``ok`` (decoded cleanly) and ``reason`` (why not)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return _finish(_decode_ride_raw(v), RIDE_FIELDS)
+def decode_values(df: DataFrame, fields: list[tuple[str, str]], keep: list[str], value: str = "value",
+                  out: str = "record") -> DataFrame:
+    """``keep`` columns plus ``out``: the decoded fields of ``value`` with ``ok`` and ``reason``.
 
-
-def decode_driver_value(value: Column | str) -> Column:
-    """Struct of the 8 driver fields plus ``ok`` and ``reason``."""
-    v = F.col(value) if isinstance(value, str) else value
-    return _finish(_decode_driver_raw(v), DRIVER_FIELDS)
+    The decoder runs alone in one projection and the typed record is built from its result in
+    the next, so every message is decoded exactly once however often the record is used.
+    """
+    decoder = _decode_ride_raw if fields is RIDE_FIELDS else _decode_driver_raw
+    if fields is not RIDE_FIELDS and fields is not DRIVER_FIELDS:
+        decoder = _decoder(fields)
+    raw = df.select(*keep, decoder(F.col(value)).alias("_raw"))
+    return raw.select(*keep, _finish(F.col("_raw"), fields).alias(out))
 
 
 def encode_ride_value(*cols: str) -> Column:

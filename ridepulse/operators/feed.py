@@ -12,26 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.avro import (
-    decode_driver_value,
-    decode_ride_value,
-    encode_driver_value,
-    encode_ride_value,
-)
+from ridepulse.functions.avro import decode_values, encode_driver_value, encode_ride_value
 from ridepulse.functions.core import parse_request_time
-from ridepulse.schemas import DRIVER_COLUMNS, ENVELOPE_COLUMNS, RIDE_COLUMNS
+from ridepulse.schemas import DRIVER_COLUMNS, DRIVER_FIELDS, ENVELOPE_COLUMNS, RIDE_COLUMNS, RIDE_FIELDS
 
 LATE_AFTER_SECONDS = 600
 
 
 def decode_ride_messages(messages: DataFrame) -> DataFrame:
     """Envelope, raw value and ``record``: the 19 ride fields plus ``ok`` and ``reason``."""
-    return messages.select(*ENVELOPE_COLUMNS, "value", decode_ride_value("value").alias("record"))
+    return decode_values(messages, RIDE_FIELDS, [*ENVELOPE_COLUMNS, "value"])
 
 
 def decode_driver_messages(messages: DataFrame) -> DataFrame:
     """Envelope, raw value and ``record``: the 8 driver fields plus ``ok`` and ``reason``."""
-    return messages.select(*ENVELOPE_COLUMNS, "value", decode_driver_value("value").alias("record"))
+    return decode_values(messages, DRIVER_FIELDS, [*ENVELOPE_COLUMNS, "value"])
 
 
 def landed_rides(decoded: DataFrame, with_envelope: bool = False) -> DataFrame:

@@ -48,6 +48,8 @@ def test_hour_rules_are_broadcast(spark, sf0001):
 def test_decoder_runs_once_per_message(spark, sf0001):
     plan = _plan(feeds.late_ride_messages(spark, sf0001))
     assert plan.count("ArrowEvalPython") == 1
+    node = plan[plan.index("ArrowEvalPython"):].split("\n")[0]
+    assert node.count("decode_avro_19_fields(") == 1
 
 
 def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
