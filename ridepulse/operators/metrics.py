@@ -194,18 +194,29 @@ SELECT hours.hour, coalesce(demand.n, 0) AS requested_rides, coalesce(supply.n,
 FROM hours LEFT JOIN demand USING (hour) LEFT JOIN supply USING (hour) ORDER BY hour"""
 
 
-def approx_drivers_by_window(updates: DataFrame, window_minutes: int = 60, rsd: float = 0.01) -> DataFrame:
-    """Per window of send time: exact update rows and an estimate of distinct drivers.
+def driver_sketches_by_window(updates: DataFrame, window_minutes: int = 60, lg_k: int = 14) -> DataFrame:
+    """Per window of send time: exact update rows and an HLL sketch of the distinct drivers.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge across tasks in fixed memory, so
-    the estimate costs the same however many drivers report; it is capped at the row count.
+    The sketch is a small binary value (2^lg_k registers) that merges across tasks, and can be
+    stored and merged again later (``hll_union_agg``) to roll windows up into days or weeks.
     """
     from ridepulse.functions.core import bucket_start
 
     return (
         updates.where(F.col("sent_at").isNotNull())
         .groupBy(bucket_start("sent_at", window_minutes).alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("updates"), F.approx_count_distinct("driver_id", rsd).alias("approx"))
-        .select("window_start", "updates", F.least("approx", "updates").alias("approx_drivers"))
+        .agg(F.count(F.lit(1)).alias("updates"), F.hll_sketch_agg("driver_id", lg_k).alias("drivers_sketch"))
+    )
+
+
+def approx_drivers_by_window(updates: DataFrame, window_minutes: int = 60, lg_k: int = 14) -> DataFrame:
+    """Per window: exact update rows and the estimated distinct drivers, capped at the rows.
+
+    With lg_k = 14 the relative standard error is about 0.8%, whatever the fleet size.
+    """
+    estimate = F.hll_sketch_estimate("drivers_sketch")
+    return (
+        driver_sketches_by_window(updates, window_minutes, lg_k)
+        .select("window_start", "updates", F.least(estimate, F.col("updates")).alias("approx_drivers"))
         .orderBy("window_start")
     )

@@ -163,3 +163,16 @@ def test_dashboard_tables_agree_with_direct_reports(spark, sf0001):
     assert_same_rows(tables["kpis"].collect(), [tuple(direct)])
     pd.testing.assert_frame_equal(
         tables["rating_by_hour"].toPandas(), metrics.rating_by_hour(r).toPandas(), check_exact=False)
+
+
+def test_approximate_drivers_stay_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ridepulse.functions.core import bucket_start
+
+    ups = read_table(spark, sf001, "driver_updates")
+    exact = ups.groupBy(bucket_start("sent_at", 60).alias("window_start")).agg(
+        F.count_distinct("driver_id").alias("exact"))
+    got = metrics.approx_drivers_by_window(ups).join(exact, "window_start").collect()
+    assert len(got) > 100
+    assert all(abs(r.approx_drivers - r.exact) <= 0.05 * r.exact and r.approx_drivers <= r.updates for r in got)
