@@ -216,3 +216,21 @@ def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ridepulse.operators.model import fare_anomaly_model as fit_and_score
 
     return fit_and_score(_rides(spark, data_dir))
+
+
+def driver_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridepulse.operators.activity import driver_status_durations as durations
+
+    return durations(_updates(spark, data_dir))
+
+
+def surge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridepulse.operators.activity import surge_drift as drift
+
+    return drift(_rides(spark, data_dir), observed_surge(spark, data_dir))
+
+
+def passenger_repeat_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ridepulse.operators.activity import passenger_repeat_rides as repeats
+
+    return repeats(_rides(spark, data_dir))
