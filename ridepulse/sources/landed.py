@@ -82,12 +82,12 @@ def compact_folder(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def land_by_date(df: DataFrame, path: str, date_col: str = "ride_date", files_per_date: int = 4) -> None:
-    """Write a table partitioned by a date column; rows with a null date land in the default
-    (unknown) partition.
+    """Write a table partitioned by a date column into a new folder; rows with a null date land
+    in the default (unknown) partition.
 
     Rows are spread over ``files_per_date`` hashed slices per date, so one busy day becomes
     several tasks and files instead of one oversized task.
     """
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
     (df.repartition(F.col(date_col), spread)
-       .write.mode("overwrite").partitionBy(date_col).parquet(path))
+       .write.partitionBy(date_col).parquet(path))

@@ -22,8 +22,15 @@ from ridepulse.operators import feed
 from ridepulse.operators.audits import fare_anomalies
 from ridepulse.operators.drivers import upsert_driver_state
 from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, PARSED_RIDES_SQL, with_event_time
-from ridepulse.schemas import DRIVER_UPDATE_SCHEMA, QUARANTINE_SCHEMA, RIDE_SCHEMA
-from ridepulse.streaming.sinks import LandingSink, VersionedTable, read_landed, replace_by_key
+from ridepulse.schemas import (
+    DRIVER_COLUMNS,
+    DRIVER_UPDATE_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RIDE_COLUMNS,
+    RIDE_SCHEMA,
+)
+from ridepulse.sources import fs
+from ridepulse.streaming.sinks import VersionedTable, replace_by_key
 
 CONTINUOUS = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
@@ -49,39 +56,79 @@ def _start(writer, name: str, checkpoint: str, trigger: dict) -> StreamingQuery:
 # ------------------------------------------------------------------ feed landing
 
 
+LANDED, QUARANTINED = "landed", "quarantined"
+
+
+def _landing_rows(decoded: DataFrame, fields: list[str]) -> DataFrame:
+    """One output row per message: envelope (its time as ``message_time``, apart from the ride
+    record's own ``timestamp``), decoded fields (null when the payload does not decode), the
+    raw value and reason only for rejects, and the ``outcome`` partition."""
+    ok = F.col("record.ok")
+    return decoded.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
+        *[F.col(f"record.{c}").alias(c) for c in fields],
+        F.when(~ok, F.col("value")).alias("value"),
+        F.col("record.reason").alias("reason"),
+        F.when(ok, F.lit(LANDED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
+    )
+
+
+def _start_landing(decoded: DataFrame, fields: list[str], root: str, name: str, trigger: dict) -> StreamingQuery:
+    root = root.rstrip("/")
+    rows = _landing_rows(decoded, fields)
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/landed").partitionBy("outcome")
+    return _start(writer, name, f"{root}/checkpoint", trigger)
+
+
 def start_ride_feed_landing(messages: DataFrame, root: str, name: str = "land_ride_feed",
                             trigger: dict = CONTINUOUS) -> StreamingQuery:
-    """Decode the ride topic and land it: 19-field rows under ``root/rides``, undecodable
-    messages with their envelope under ``root/quarantine``; checkpoint at ``root/checkpoint``.
-    Producer retries are landed as they come."""
-    root = root.rstrip("/")
-    decoded = feed.decode_ride_messages(messages)
-    sink = LandingSink(f"{root}/rides", f"{root}/quarantine",
-                       good=lambda b: feed.landed_rides(b), bad=feed.rejected_messages)
-    return _start(decoded.writeStream.foreachBatch(sink), name, f"{root}/checkpoint", trigger)
+    """Decode the ride topic and land every message under ``root/landed``: decoded rides in
+    ``outcome=landed``, undecodable messages with envelope, raw value and reason in
+    ``outcome=quarantined``; checkpoint at ``root/checkpoint``. Producer retries are landed as
+    they come.
+
+    The file sink records each micro-batch's files in its commit log, so a batch replayed after
+    a failure is written once, and folder readers see only committed files."""
+    return _start_landing(feed.decode_ride_messages(messages), RIDE_COLUMNS, root, name, trigger)
 
 
 def start_driver_feed_landing(messages: DataFrame, root: str, name: str = "land_driver_feed",
                               trigger: dict = CONTINUOUS) -> StreamingQuery:
-    """Decode the driver topic and land positions (8 fields plus ``sent_at``, the message
-    time) under ``root/drivers``, undecodable messages under ``root/quarantine``."""
-    root = root.rstrip("/")
-    decoded = feed.decode_driver_messages(messages)
-    sink = LandingSink(f"{root}/drivers", f"{root}/quarantine",
-                       good=feed.landed_driver_updates, bad=feed.rejected_messages)
-    return _start(decoded.writeStream.foreachBatch(sink), name, f"{root}/checkpoint", trigger)
+    """Decode the driver topic and land it like the ride topic; the message time becomes the
+    position's ``sent_at``."""
+    return _start_landing(feed.decode_driver_messages(messages), DRIVER_COLUMNS, root, name, trigger)
+
+
+def _landing(spark: SparkSession, root: str, outcome: str, schema) -> DataFrame | None:
+    path = f"{root.rstrip('/')}/landed"
+    if not fs.exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("outcome") == outcome)
 
 
-def landed_ride_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, f"{root.rstrip('/')}/rides", RIDE_SCHEMA)
+def landed_ride_table(spark: SparkSession, root: str, with_envelope: bool = False) -> DataFrame:
+    """Rides landed from the ride topic (optionally with topic, partition and offset)."""
+    rows = _landing(spark, root, LANDED, RIDE_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], RIDE_SCHEMA)
+    extra = ["topic", "partition", "offset"] if with_envelope else []
+    return rows.select(*RIDE_COLUMNS, *extra)
 
 
 def landed_driver_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, f"{root.rstrip('/')}/drivers", DRIVER_UPDATE_SCHEMA)
+    """Positions landed from the driver topic, timed by their message."""
+    rows = _landing(spark, root, LANDED, DRIVER_UPDATE_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], DRIVER_UPDATE_SCHEMA)
+    return rows.select(*DRIVER_COLUMNS, F.col("message_time").alias("sent_at"))
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, f"{root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
+    """Messages of a landing that did not decode: envelope, raw value and reason."""
+    rows = _landing(spark, root, QUARANTINED, QUARANTINE_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return rows.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reason")
 
 
 def start_dual_feed_landing(ride_messages: DataFrame, driver_messages: DataFrame, root: str,

@@ -11,7 +11,7 @@ from ridepulse.schemas import DRIVER_UPDATE_SCHEMA, MESSAGE_SCHEMA, RIDE_SCHEMA
 from ridepulse.sources.tables import stream_table
 from ridepulse.streaming import jobs
 from ridepulse.streaming.jobs import DRAIN, StreamPaths
-from ridepulse.streaming.sinks import LandingSink
+from ridepulse.streaming.sinks import VersionedTable
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over_folder
 
@@ -63,13 +63,14 @@ def test_ride_landing_survives_restart(spark, sf001, scratch):
     assert landed.count() + quarantined.count() == decoded.count()
 
 
-def test_replayed_batch_is_written_once(spark, scratch):
-    sink = LandingSink(f"{scratch}/good", f"{scratch}/bad", good=lambda b: b.where("id % 2 = 0"),
-                       bad=lambda b: b.where("id % 2 = 1"))
-    batch = spark.range(10)
-    sink(batch, 3)
-    sink(batch, 3)  # the same epoch again after a failure
-    assert spark.read.parquet(f"{scratch}/good").count() == 5
+def test_replayed_batch_builds_the_same_version(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/state")
+    merge = table.merge_batches(lambda previous, batch: batch if previous is None else previous.unionByName(batch))
+    merge(spark.range(3), 0)
+    merge(spark.range(3, 5), 1)
+    merge(spark.range(3, 5), 1)  # the same epoch again after a failure
+    assert sorted(r.id for r in table.latest().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(table.versions()) == [0, 1]
 
 
 def test_windowed_metrics_count_late_rows(spark, sf0001, scratch):
