@@ -1,11 +1,11 @@
 """Bare Avro datums of the ride and driver records, encoded and decoded on Arrow batches.
 
 The topics carry one bare Avro datum per message: no container header, schema id or framing.
-Spark's ``from_avro``/``to_avro`` need the separate spark-avro package, so the feed jobs use
-these two Arrow UDFs instead. They cover exactly the field types of the two records (string,
-null-or-string union, double, float, int) and work column-wise with numpy on whole Arrow
-batches: one pass per field over all rows of a batch, no Python loop over rows. Spark
-partitions the messages and runs the batches in parallel.
+Spark's ``from_avro``/``to_avro`` need the separate spark-avro package, so the feed jobs
+decode with a ``mapInArrow`` step and encode with an Arrow UDF instead. Both cover exactly the
+field types of the two records (string, null-or-string union, double, float, int) and work
+column-wise with numpy on whole Arrow batches: one pass per field over all rows of a batch, no
+Python loop over rows. Spark partitions the messages and runs the batches in parallel.
 
 Strings leave the decoder as raw bytes; the Spark side checks them with ``is_valid_utf8``
 and casts them, so the UTF-8 check runs in the JVM.
@@ -311,16 +311,6 @@ def _ramp(sizes: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- Spark wrappers
 
 
-def _decoder(fields):
-    def run(values: pa.Array) -> pa.Array:
-        return decode_batch(values, fields)
-
-    run.__name__ = f"decode_avro_{len(fields)}_fields"
-    # Marked non-deterministic so that the optimizer never copies the call into a pushed-down
-    # filter: each message is decoded exactly once per plan.
-    return F.arrow_udf(run, raw_struct_type(fields)).asNondeterministic()
-
-
 def _encoder(fields):
     def run(records: pa.Array) -> pa.Array:
         return encode_batch(records, fields)
@@ -328,8 +318,6 @@ def _encoder(fields):
     return F.arrow_udf(run, T.BinaryType())
 
 
-_decode_ride_raw = _decoder(RIDE_FIELDS)
-_decode_driver_raw = _decoder(DRIVER_FIELDS)
 _encode_ride = _encoder(RIDE_FIELDS)
 _encode_driver = _encoder(DRIVER_FIELDS)
 
@@ -355,14 +343,25 @@ def decode_values(df: DataFrame, fields: list[tuple[str, str]], keep: list[str],
                   out: str = "record") -> DataFrame:
     """``keep`` columns plus ``out``: the decoded fields of ``value`` with ``ok`` and ``reason``.
 
-    The decoder runs alone in one projection and the typed record is built from its result in
-    the next, so every message is decoded exactly once however often the record is used.
+    Decoding runs as one ``mapInArrow`` step over whole Arrow batches. That step is opaque to
+    the optimizer, so no filter on the result is pushed below it and every message is decoded
+    exactly once; it is deterministic, so a lost task is simply recomputed. The typed record is
+    then built from the decoder's output in the JVM.
     """
-    decoder = _decode_ride_raw if fields is RIDE_FIELDS else _decode_driver_raw
-    if fields is not RIDE_FIELDS and fields is not DRIVER_FIELDS:
-        decoder = _decoder(fields)
-    raw = df.select(*keep, decoder(F.col(value)).alias("_raw"))
-    return raw.select(*keep, _finish(F.col("_raw"), fields).alias(out))
+    columns = list(dict.fromkeys([*keep, value]))
+    passed = df.select(*columns)
+    out_schema = T.StructType(
+        [passed.schema[c] for c in keep] + [T.StructField("_raw", raw_struct_type(fields), False)]
+    )
+
+    def run(batches):
+        for batch in batches:
+            raw = decode_batch(batch.column(columns.index(value)), fields)
+            kept = [batch.column(columns.index(c)) for c in keep]
+            yield pa.RecordBatch.from_arrays(kept + [raw], names=[*keep, "_raw"])
+
+    decoded = passed.mapInArrow(run, out_schema)
+    return decoded.select(*keep, _finish(F.col("_raw"), fields).alias(out))
 
 
 def encode_ride_value(*cols: str) -> Column:

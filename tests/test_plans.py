@@ -12,13 +12,13 @@ def _plan(df) -> str:
 
 NO_PYTHON = ["hourly_metrics", "driver_workload", "fares", "market_conditions", "ride_driver_position",
              "demand_vs_drivers_on_shift", "cell_demand_supply", "price_rides", "fare_audit",
-             "rides_with_market", "ride_quality_issues" if hasattr(reports, "ride_quality_issues") else "clean_rides"]
+             "rides_with_market", "clean_rides", "approx_drivers_by_window", "surge_drift"]
 
 
 @pytest.mark.parametrize("name", NO_PYTHON)
 def test_reports_stay_in_the_jvm(spark, sf0001, name):
     plan = _plan(getattr(reports, name)(spark, sf0001))
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
@@ -47,9 +47,9 @@ def test_hour_rules_are_broadcast(spark, sf0001):
 
 def test_decoder_runs_once_per_message(spark, sf0001):
     plan = _plan(feeds.late_ride_messages(spark, sf0001))
-    assert plan.count("ArrowEvalPython") == 1
-    node = plan[plan.index("ArrowEvalPython"):].split("\n")[0]
-    assert node.count("decode_avro_19_fields(") == 1
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    # the filter on the decoded record stays above the decoding step
+    assert plan.index("Filter") < plan.index("MapInArrow")
 
 
 def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
@@ -63,4 +63,4 @@ def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
 def test_streaming_decode_plan_is_arrow_batched(spark, sf0001):
     decoded = feed.decode_driver_messages(spark.read.parquet(f"{sf0001}/driver_messages.parquet"))
     plan = _plan(feed.landed_driver_updates(decoded))
-    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    assert "MapInArrow" in plan and "BatchEvalPython" not in plan
