@@ -10,7 +10,7 @@ from ridepulse.functions.geo import ellipsoid_km, grid_cell
 
 DEFAULT_CENTER = (40.42, -3.70)  # map centre used when there are no driver reports
 
-# DuckDB form of the ellipsoid distance, for the reference queries.
+# DuckDB form of the ellipsoid distance, for the SQL cross-checks.
 ELLIPSOID_KM_SQL = """sqrt(pow(6378.137 * (1 - 0.00669437999014)
       / pow(1 - 0.00669437999014 * pow(sin(radians(({la1} + {la2}) / 2)), 2), 1.5)
       * radians({la2} - {la1}), 2)

@@ -17,7 +17,7 @@ from ridepulse.schemas import MEASURE_DECIMALS, RIDE_COLUMNS
 KNOWN_VEHICLE_TYPES = ("Standard", "XL", "Electric", "Luxury")
 EARLIEST_PLAUSIBLE_TIME = "2000-01-01 00:00:00"
 
-# DuckDB reference for the request-time rule, shared by the reference queries below.
+# DuckDB form of the request-time rule, shared by the SQL cross-checks below.
 PARSED_RIDES_SQL = r"""
 parsed_rides AS (
   SELECT *,

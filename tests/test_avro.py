@@ -1,4 +1,4 @@
-"""The Arrow-batched codec against a plain per-record reference decoder and the wire examples."""
+"""The Arrow-batched codec against a plain record-at-a-time decoder and the wire examples."""
 
 import math
 import struct
@@ -27,7 +27,7 @@ def _read_long(buf, pos):
             return (value >> 1) ^ -(value & 1), pos
 
 
-def reference_decode(buf, fields):
+def plain_decode(buf, fields):
     """Straightforward record-at-a-time decoding, used only to check the batch decoder."""
     if buf is None:
         return None
@@ -114,7 +114,7 @@ def test_ride_record_union_and_nan_bytes():
     assert len(values[1]) == len(values[0]) + 4
 
 
-def test_batch_decoder_matches_reference_on_malformed_payloads():
+def test_batch_decoder_matches_plain_decoding_on_malformed_payloads():
     good = encode_batch(
         pa.StructArray.from_arrays(
             [pa.array(["d1"]), pa.array(["Ñoño"]), pa.array(["XL"]), pa.array([40.5]), pa.array([-3.75]),
@@ -125,13 +125,13 @@ def test_batch_decoder_matches_reference_on_malformed_payloads():
              b"\xff" * 12, good[:3] + b"\xff\xfe\xfd" + good[6:], b"\x04\xc3\x28" + good[3:]]
     got = _batch_rows(cases, DRIVER_FIELDS)
     for value, decoded in zip(cases, got):
-        assert _same(decoded, reference_decode(value, DRIVER_FIELDS)), value
+        assert _same(decoded, plain_decode(value, DRIVER_FIELDS)), value
 
 
-def test_batch_decoder_matches_reference_on_the_feed(sf001):
+def test_batch_decoder_matches_plain_decoding_on_the_feed(sf001):
     values = pq.read_table(f"{sf001}/ride_messages.parquet").column("value").to_pylist()
     got = _batch_rows(values, RIDE_FIELDS)
-    want = [reference_decode(v, RIDE_FIELDS) for v in values]
+    want = [plain_decode(v, RIDE_FIELDS) for v in values]
     assert sum(w is None for w in want) > 0
     assert all(_same(a, b) for a, b in zip(got, want))
 
@@ -148,7 +148,7 @@ def test_encode_then_decode_returns_the_rows(rows):
          pa.array([r[4] for r in rows], pa.int32())], names=[n for n, _ in fields])
     values = encode_batch(rec, fields).to_pylist()
     for value, row in zip(values, rows):
-        back = reference_decode(value, fields)
+        back = plain_decode(value, fields)
         assert back["s"] == row[0] and back["o"] == row[1] and back["i"] == row[4] and back["d"] == row[3]
         assert (math.isnan(back["f"]) and math.isnan(row[2])) or back["f"] == row[2]
 

@@ -1,4 +1,4 @@
-"""Each batch operator against its DuckDB reference SQL, on hand-built dirty rows and on the
+"""Each batch operator against its DuckDB cross-check SQL, on hand-built dirty rows and on the
 smallest data folder."""
 
 import pandas as pd
