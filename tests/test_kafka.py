@@ -19,6 +19,6 @@ def test_unauthenticated_options_have_no_sasl():
 
 
 def test_streaming_publish_needs_a_checkpoint(spark):
-    stream = spark.readStream.format("rate").load().selectExpr("CAST(value AS BINARY) AS value")
+    stream = spark.readStream.format("rate").load().selectExpr("CAST(CAST(value AS STRING) AS BINARY) AS value")
     with pytest.raises(ValueError):
         kafka_sink(stream, "ride-requests", kafka_options("localhost:9092"))
