@@ -23,38 +23,44 @@ _PIECE = T.StructType([
 ])
 
 
-def driver_status_durations(updates: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTES) -> DataFrame:
+def driver_status_durations(updates: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTES,
+                            bucket_minutes: int = 60) -> DataFrame:
     """Seconds each driver spends in each reported status per calendar day.
 
     A report's status holds from its send time until the driver's next report or until
     ``max_gap_minutes`` have passed, whichever is first; time is split at midnight. Reports are
     ordered by send time, then position and status, so repeats give zero-length spans.
 
-    The window runs per (driver, day), never per driver alone, so a driver reporting around the
-    clock is spread over as many groups as days. A report's successor on the next day comes from
-    a per-(driver, day) summary of first reports, which is enough because the gap cap is shorter
-    than a day.
+    The window runs per (driver, time bucket), never per driver alone, so a driver reporting
+    around the clock is spread over as many groups as buckets. The successor of a bucket's last
+    report is the first report of the next bucket, taken from a per-(driver, bucket) summary;
+    that is enough because the gap cap is no longer than a bucket.
     """
-    if not 0 < max_gap_minutes < 24 * 60:
-        raise ValueError("max_gap_minutes must be between 0 and one day")
+    if not 0 < max_gap_minutes <= bucket_minutes:
+        raise ValueError("max_gap_minutes must be positive and at most bucket_minutes")
+    if bucket_minutes > 24 * 60 or (24 * 60) % bucket_minutes:
+        raise ValueError("bucket_minutes must divide a day")
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(bucket_minutes))
     rows = updates.where(F.col("driver_id").isNotNull() & F.col("sent_at").isNotNull()).select(
-        "driver_id", "status", "sent_at", "latitude", "longitude", F.to_date("sent_at").alias("day"))
-    in_day = Window.partitionBy("driver_id", "day").orderBy("sent_at", "latitude", "longitude", "status")
-    with_next = rows.withColumn("next_at", F.lead("sent_at").over(in_day))
-    first_of_day = rows.groupBy("driver_id", "day").agg(F.min("sent_at").alias("next_day_first")).select(
-        "driver_id", F.date_sub("day", 1).alias("day"), "next_day_first")
+        "driver_id", "status", "sent_at", "latitude", "longitude",
+        bucket_start("sent_at", bucket_minutes).alias("bucket"))
+    in_bucket = Window.partitionBy("driver_id", "bucket").orderBy("sent_at", "latitude", "longitude", "status")
+    with_next = rows.withColumn("next_at", F.lead("sent_at").over(in_bucket))
+    first_of_bucket = rows.groupBy("driver_id", "bucket").agg(F.min("sent_at").alias("next_bucket_first")).select(
+        "driver_id", (F.col("bucket") - step).alias("bucket"), "next_bucket_first")
     cap = F.col("sent_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_gap_minutes))
-    ended = with_next.join(first_of_day, ["driver_id", "day"], "left").withColumn(
-        "end_at", F.least(F.coalesce("next_at", "next_day_first", cap), cap))
-    midnight = F.to_timestamp_ntz(F.date_add("day", 1).cast("string"))
-    def piece(day, start, end):
-        return F.struct(day.alias("day"), _seconds(start, end).alias("seconds"))
+    ended = with_next.join(first_of_bucket, ["driver_id", "bucket"], "left").withColumn(
+        "end_at", F.least(F.coalesce("next_at", "next_bucket_first", cap), cap))
+    day = F.to_date("sent_at")
+    midnight = F.to_timestamp_ntz(F.date_add(day, 1).cast("string"))
+
+    def piece(on, start, end):
+        return F.struct(on.alias("day"), _seconds(start, end).alias("seconds"))
 
     pieces = F.when(
         F.col("end_at") > midnight,
-        F.array(piece(F.col("day"), F.col("sent_at"), midnight),
-                piece(F.date_add("day", 1), midnight, F.col("end_at"))),
-    ).otherwise(F.array(piece(F.col("day"), F.col("sent_at"), F.col("end_at")))).cast(T.ArrayType(_PIECE))
+        F.array(piece(day, F.col("sent_at"), midnight), piece(F.date_add(day, 1), midnight, F.col("end_at"))),
+    ).otherwise(F.array(piece(day, F.col("sent_at"), F.col("end_at")))).cast(T.ArrayType(_PIECE))
     return (
         ended.select("driver_id", "status", F.explode(pieces).alias("piece"))
         .groupBy("driver_id", F.col("piece.day").alias("day"), "status")

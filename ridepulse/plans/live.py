@@ -49,18 +49,22 @@ def dual_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in running.values():
         q.awaitTermination()
     jobs.stop_all(running)
-    counts = []
+    tagged = []
     for feed_name, table, folder, landed_table in (
         ("rides", "ride_messages", f"{root}/ride_feed", jobs.landed_ride_table),
         ("drivers", "driver_messages", f"{root}/driver_feed", jobs.landed_driver_table),
     ):
-        landed = landed_table(spark, folder)
-        quarantined = jobs.quarantine_table(spark, folder)
-        read =read_table(spark, data_dir, table).agg(F.count(F.lit(1)).alias("messages_read"))
-        rows = landed.agg(F.count(F.lit(1)).alias("rows_landed"))
-        bad = quarantined.agg(F.count(F.lit(1)).alias("messages_quarantined"))
-        counts.append(read.crossJoin(rows).crossJoin(bad).select(F.lit(feed_name).alias("feed"), "*"))
-    return counts[0].unionByName(counts[1])
+        for kind, rows in (("read", read_table(spark, data_dir, table)), ("landed", landed_table(spark, folder)),
+                           ("quarantined", jobs.quarantine_table(spark, folder))):
+            tagged.append(rows.select(F.lit(feed_name).alias("feed"), F.lit(kind).alias("kind")))
+    counts = tagged[0]
+    for part in tagged[1:]:
+        counts = counts.unionByName(part)
+    return counts.groupBy("feed").agg(
+        F.count_if(F.col("kind") == "read").alias("messages_read"),
+        F.count_if(F.col("kind") == "landed").alias("rows_landed"),
+        F.count_if(F.col("kind") == "quarantined").alias("messages_quarantined"),
+    )
 
 
 def windowed_ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

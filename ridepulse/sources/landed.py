@@ -81,13 +81,14 @@ def compact_folder(spark: SparkSession, path: str, schema: T.StructType,
     return replaced
 
 
-def land_by_date(df: DataFrame, path: str, date_col: str = "ride_date", files_per_date: int = 4) -> None:
+def land_by_date(df: DataFrame, path: str, date_col: str = "ride_date",
+                 max_records_per_file: int = 5_000_000) -> None:
     """Write a table partitioned by a date column into a new folder; rows with a null date land
     in the default (unknown) partition.
 
-    Rows are spread over ``files_per_date`` hashed slices per date, so one busy day becomes
-    several tasks and files instead of one oversized task.
+    There is no shuffle: every task writes the dates present in its own input split, so a busy
+    day is written by as many tasks as hold it, and no day can become one oversized task. Files
+    are capped at ``max_records_per_file`` rows; ``compact_folder`` merges small files later.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
-    (df.repartition(F.col(date_col), spread)
-       .write.partitionBy(date_col).parquet(path))
+    (df.write.option("maxRecordsPerFile", str(max_records_per_file))
+       .partitionBy(date_col).parquet(path))
