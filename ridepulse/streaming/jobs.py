@@ -21,7 +21,8 @@ from ridepulse.functions.geo import grid_cell
 from ridepulse.operators import feed
 from ridepulse.operators.audits import fare_anomalies
 from ridepulse.operators.drivers import upsert_driver_state
-from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, PARSED_RIDES_SQL, with_event_time
+from ridepulse.operators.metrics import hourly_metrics
+from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, PARSED_RIDES_SQL, filter_rides, with_event_time
 from ridepulse.schemas import (
     DRIVER_COLUMNS,
     DRIVER_UPDATE_SCHEMA,
@@ -241,9 +242,6 @@ FROM r FULL OUTER JOIN d ON r.window_start = d.window_start ORDER BY 1"""
 def start_live_hourly_metrics(rides: DataFrame, root: str, name: str = "live_hourly_metrics",
                               trigger: dict = CONTINUOUS) -> StreamingQuery:
     """The hourly metrics report by hour of day, republished whole after every batch."""
-    from ridepulse.operators.metrics import hourly_metrics
-    from ridepulse.operators.rides import filter_rides
-
     paths = StreamPaths.under(root)
     agg = hourly_metrics(filter_rides(rides))
     table = VersionedTable(rides.sparkSession, paths.output)
