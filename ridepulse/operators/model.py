@@ -74,8 +74,11 @@ def _with_residual(model, data: DataFrame) -> DataFrame:
     return model.transform(data).withColumn("residual", F.col("fare") - F.col("expected_fare"))
 
 
-def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel:
-    """Fit on all rides, then refit without the gross outliers of the first fit."""
+def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel | None:
+    """Fit on all rides, then refit without the gross outliers of the first fit; None when no
+    ride has all the model's inputs."""
+    if fare_features(rides).isEmpty():
+        return None
     features = feature_pipeline().fit(fare_features(rides))
     data = features.transform(fare_features(rides))
     first = _regression().fit(data)
@@ -87,8 +90,14 @@ def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel:
     return PipelineModel(stages=features.stages + [final])
 
 
-def score_fares(model: PipelineModel, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+SCORE_SCHEMA = ("request_id string, vehicle_type string, fare_euros double, expected_fare double, "
+                "residual double, score double, is_anomaly boolean")
+
+
+def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every scorable ride: stored and expected fare, residual, robust score and the flag."""
+    if model is None:
+        return rides.sparkSession.createDataFrame([], SCORE_SCHEMA)
     scored = _with_residual(model, fare_features(rides)).select(
         "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual")
     score = F.col("residual") / F.greatest(F.col("spread"), F.lit(0.01))

@@ -55,10 +55,11 @@ def dual_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         ("drivers", "driver_messages", f"{root}/driver_feed", jobs.landed_driver_table),
     ):
         for kind, rows in (("read", read_table(spark, data_dir, table)), ("landed", landed_table(spark, folder)),
-                           ("quarantined", jobs.quarantine_table(spark, folder))):
+                           ("quarantined", jobs.quarantine_table(spark, folder, feed_name == "rides"))):
             tagged.append(rows.select(F.lit(feed_name).alias("feed"), F.lit(kind).alias("kind")))
-    counts = tagged[0]
-    for part in tagged[1:]:
+    # one seed row per feed, so that a feed with no messages still reports zeros
+    counts = spark.createDataFrame([("rides", "seed"), ("drivers", "seed")], "feed string, kind string")
+    for part in tagged:
         counts = counts.unionByName(part)
     return counts.groupBy("feed").agg(
         F.count_if(F.col("kind") == "read").alias("messages_read"),
@@ -109,7 +110,7 @@ def live_fare_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_live_fare_anomaly_alerts(stream_named_table(spark, data_dir, "ride_messages"), root,
                                             trigger=DRAIN)
     q.awaitTermination()
-    return spark.read.parquet(StreamPaths.under(root).output)
+    return jobs.alerts_table(spark, root)
 
 
 def deduplicated_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:

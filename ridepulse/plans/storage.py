@@ -27,7 +27,7 @@ def land_rides_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = rides.with_event_time(read_table(spark, data_dir, "rides")).withColumn(
         "ride_date", F.to_date("event_time")).drop("event_time", "hour")
     landed.land_by_date(dated, out, "ride_date")
-    return spark.read.parquet(out).withColumn("ride_date", F.col("ride_date").cast("date"))
+    return spark.read.schema(dated.schema).parquet(out)
 
 
 LAND_RIDES_BY_DATE_SQL = f"""WITH {rides.PARSED_RIDES_SQL}

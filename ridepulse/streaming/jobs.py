@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridepulse.functions.core import bucket_start, no_nan
@@ -25,6 +26,7 @@ from ridepulse.operators.metrics import hourly_metrics
 from ridepulse.operators.rides import EARLIEST_PLAUSIBLE_TIME, PARSED_RIDES_SQL, filter_rides, with_event_time
 from ridepulse.schemas import (
     DRIVER_COLUMNS,
+    DRIVER_RECORD_SCHEMA,
     DRIVER_UPDATE_SCHEMA,
     QUARANTINE_SCHEMA,
     RIDE_COLUMNS,
@@ -100,11 +102,22 @@ def start_driver_feed_landing(messages: DataFrame, root: str, name: str = "land_
     return _start_landing(feed.decode_driver_messages(messages), DRIVER_COLUMNS, root, name, trigger)
 
 
-def _landing(spark: SparkSession, root: str, outcome: str, schema) -> DataFrame | None:
+def landing_schema(record: T.StructType) -> T.StructType:
+    """Schema of a landing folder for a record type, with the ``outcome`` partition column."""
+    return T.StructType(
+        [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+         T.StructField("offset", T.LongType()), T.StructField("message_time", T.TimestampNTZType())]
+        + list(record.fields)
+        + [T.StructField("value", T.BinaryType()), T.StructField("reason", T.StringType()),
+           T.StructField("outcome", T.StringType())]
+    )
+
+
+def _landing(spark: SparkSession, root: str, outcome: str, record: T.StructType) -> DataFrame | None:
     path = f"{root.rstrip('/')}/landed"
     if not fs.exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("outcome") == outcome)
+    return spark.read.schema(landing_schema(record)).parquet(path).where(F.col("outcome") == outcome)
 
 
 def landed_ride_table(spark: SparkSession, root: str, with_envelope: bool = False) -> DataFrame:
@@ -118,15 +131,15 @@ def landed_ride_table(spark: SparkSession, root: str, with_envelope: bool = Fals
 
 def landed_driver_table(spark: SparkSession, root: str) -> DataFrame:
     """Positions landed from the driver topic, timed by their message."""
-    rows = _landing(spark, root, LANDED, DRIVER_UPDATE_SCHEMA)
+    rows = _landing(spark, root, LANDED, DRIVER_RECORD_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], DRIVER_UPDATE_SCHEMA)
     return rows.select(*DRIVER_COLUMNS, F.col("message_time").alias("sent_at"))
 
 
-def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_table(spark: SparkSession, root: str, ride_record: bool = True) -> DataFrame:
     """Messages of a landing that did not decode: envelope, raw value and reason."""
-    rows = _landing(spark, root, QUARANTINED, QUARANTINE_SCHEMA)
+    rows = _landing(spark, root, QUARANTINED, RIDE_SCHEMA if ride_record else DRIVER_RECORD_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return rows.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"), "value", "reason")
@@ -281,6 +294,21 @@ def start_live_fare_anomaly_alerts(ride_messages: DataFrame, root: str, name: st
     return _start(writer, name, paths.checkpoint, trigger)
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("request_id", T.StringType()),
+    T.StructField("driver_name", T.StringType()), T.StructField("distance_km", T.DoubleType()),
+    T.StructField("traffic_delay_multiplier", T.DoubleType()), T.StructField("fare_euros", T.DoubleType()),
+])
+
+
+def alerts_table(spark: SparkSession, root: str) -> DataFrame:
+    path = StreamPaths.under(root).output
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+
+
 def start_deduplicated_ride_landing(ride_messages: DataFrame, root: str, name: str = "deduplicated_ride_feed",
                                     trigger: dict = CONTINUOUS) -> StreamingQuery:
     """Land each ride request once however often the producer sent it.

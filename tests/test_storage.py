@@ -84,3 +84,21 @@ def test_declared_schemas_match_the_files(spark, sf0001, table):
     declared = read_table(spark, sf0001, table).schema
     inferred = spark.read.parquet(f"{sf0001}/{table}.parquet").schema
     assert [(f.name, f.dataType) for f in declared] == [(f.name, f.dataType) for f in inferred]
+
+
+def test_jobs_accept_empty_tables(spark, sf0001, scratch):
+    import pyarrow.parquet as pq
+
+    from ridepulse.plans import live, reports, storage
+
+    for name in ["rides", "ride_messages", "driver_updates", "driver_messages", "drivers", "rate_card", "hour_rules"]:
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        keep = table if name in ("rate_card", "hour_rules") else table.slice(0, 0)
+        pq.write_table(keep, f"{scratch}/{name}.parquet")
+    assert reports.fare_anomaly_model(spark, scratch).count() == 0
+    assert storage.land_rides_by_date(spark, scratch).count() == 0
+    assert live.ingest_ride_feed(spark, scratch).count() == 0
+    counts = {r.feed: (r.messages_read, r.rows_landed, r.messages_quarantined)
+              for r in live.dual_feed_ingest(spark, scratch).collect()}
+    assert counts == {"rides": (0, 0, 0), "drivers": (0, 0, 0)}
+    assert reports.ride_kpis(spark, scratch).first().total_rides == 0
