@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.avro import decode_values, encode_driver_value, encode_ride_value
 from ridepulse.functions.core import parse_request_time
 from ridepulse.schemas import DRIVER_COLUMNS, DRIVER_FIELDS, ENVELOPE_COLUMNS, RIDE_COLUMNS, RIDE_FIELDS
+from ridepulse.sources.tables import union_batches
 
 LATE_AFTER_SECONDS = 600
 
@@ -113,7 +114,7 @@ def union_ride_sources(rides: DataFrame, decoded_messages: DataFrame) -> DataFra
 
     Store rows get null topic, partition and offset; nothing is de-duplicated.
     """
-    return rides.unionByName(landed_rides(decoded_messages, with_envelope=True), allowMissingColumns=True)
+    return union_batches([rides, landed_rides(decoded_messages, with_envelope=True)])
 
 
 def encode_ride_messages(rides: DataFrame) -> DataFrame:

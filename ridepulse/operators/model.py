@@ -74,13 +74,11 @@ def _with_residual(model, data: DataFrame) -> DataFrame:
     return model.transform(data).withColumn("residual", F.col("fare") - F.col("expected_fare"))
 
 
-def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel | None:
-    """Fit on all rides, then refit without the gross outliers of the first fit; None when no
-    ride has all the model's inputs."""
-    if fare_features(rides).isEmpty():
+def _fit(feats: DataFrame, trim_at: float) -> PipelineModel | None:
+    if feats.isEmpty():
         return None
-    features = feature_pipeline().fit(fare_features(rides))
-    data = features.transform(fare_features(rides))
+    features = feature_pipeline().fit(feats)
+    data = features.transform(feats)
     first = _regression().fit(data)
     scored = _with_residual(first, data)
     kept = scored.join(_robust_spread(scored), "vehicle_type", "left").where(
@@ -90,15 +88,24 @@ def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel
     return PipelineModel(stages=features.stages + [final])
 
 
+def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel | None:
+    """Fit on all rides, then refit without the gross outliers of the first fit; None when no
+    ride has all the model's inputs.
+
+    The features are checkpointed to the session's checkpoint folder once, so the several
+    fitting passes read a few numeric columns instead of re-deriving them from the rides.
+    """
+    return _fit(fare_features(rides).checkpoint(), trim_at)
+
+
 SCORE_SCHEMA = ("request_id string, vehicle_type string, fare_euros double, expected_fare double, "
                 "residual double, score double, is_anomaly boolean")
 
 
-def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every scorable ride: stored and expected fare, residual, robust score and the flag."""
+def _score(model: PipelineModel | None, feats: DataFrame, threshold: float) -> DataFrame:
     if model is None:
-        return rides.sparkSession.createDataFrame([], SCORE_SCHEMA)
-    scored = _with_residual(model, fare_features(rides)).select(
+        return feats.sparkSession.createDataFrame([], SCORE_SCHEMA)
+    scored = _with_residual(model, feats).select(
         "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual")
     score = F.col("residual") / F.greatest(F.col("spread"), F.lit(0.01))
     return scored.join(_robust_spread(scored), "vehicle_type", "left").select(
@@ -106,6 +113,12 @@ def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float
         score.alias("score"), (score > threshold).alias("is_anomaly"))
 
 
-def fare_anomaly_model(rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Fit on the rides and score each of them."""
-    return score_fares(fit_fare_model(rides), rides, threshold)
+def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every scorable ride: stored and expected fare, residual, robust score and the flag."""
+    return _score(model, fare_features(rides), threshold)
+
+
+def fare_anomaly_model(rides: DataFrame, threshold: float = DEFAULT_THRESHOLD, trim_at: float = TRIM_AT) -> DataFrame:
+    """Fit on the rides and score each of them, deriving the features once."""
+    feats = fare_features(rides).checkpoint()
+    return _score(_fit(feats, trim_at), feats, threshold)

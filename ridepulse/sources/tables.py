@@ -63,3 +63,14 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
 def stream_named_table(spark: SparkSession, data_dir: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of several batches aligned by column name: repeats stay, and a column missing
+    from a batch is null in its rows."""
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

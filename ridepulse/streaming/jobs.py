@@ -155,6 +155,11 @@ def start_dual_feed_landing(ride_messages: DataFrame, driver_messages: DataFrame
     }
 
 
+def running_queries(spark: SparkSession) -> dict[str, StreamingQuery]:
+    """The session's active streaming queries by name."""
+    return {q.name: q for q in spark.streams.active}
+
+
 def stop_all(queries: dict[str, StreamingQuery]) -> None:
     for q in queries.values():
         q.stop()

@@ -141,3 +141,21 @@ def test_dual_landing_names_both_queries(spark, sf0001, scratch, trigger):
     assert jobs.landed_driver_table(spark, f"{scratch}/driver_feed").count() == \
         feed.landed_driver_updates(feed.decode_driver_messages(
             spark.read.parquet(f"{sf0001}/driver_messages.parquet"))).count()
+
+
+def test_long_running_landings_can_be_listed_and_stopped(spark, sf0001, scratch):
+    rides_src, drv_src = os.path.join(scratch, "r"), os.path.join(scratch, "d")
+    _split(f"{sf0001}/ride_messages.parquet", rides_src, 1)
+    _split(f"{sf0001}/driver_messages.parquet", drv_src, 1)
+    running = jobs.start_dual_feed_landing(stream_table(spark, rides_src, MESSAGE_SCHEMA),
+                                           stream_table(spark, drv_src, MESSAGE_SCHEMA), scratch,
+                                           {"processingTime": "1 second"})
+    try:
+        for q in running.values():
+            q.processAllAvailable()
+        assert {"land_ride_feed", "land_driver_feed"} <= set(jobs.running_queries(spark))
+    finally:
+        jobs.stop_all(running)
+    assert not any(q.isActive for q in running.values())
+    assert not {"land_ride_feed", "land_driver_feed"} & set(jobs.running_queries(spark))
+
