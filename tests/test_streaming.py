@@ -159,3 +159,19 @@ def test_long_running_landings_can_be_listed_and_stopped(spark, sf0001, scratch)
     assert not any(q.isActive for q in running.values())
     assert not {"land_ride_feed", "land_driver_feed"} & set(jobs.running_queries(spark))
 
+
+@pytest.mark.parametrize("lateness, complete", [("3650 days", True), ("0 seconds", False)])
+def test_lateness_bounds_state_by_dropping_late_rows(spark, sf0001, scratch, lateness, complete):
+    src = os.path.join(scratch, "rides")
+    # newest rows first: with no allowed lateness every later file is too late
+    _split(f"{sf0001}/rides.parquet", src, 3, sort_by="timestamp", descending=True)
+    root = os.path.join(scratch, "windowed")
+    stream = stream_table(spark, src, RIDE_SCHEMA, max_files_per_trigger=1)
+    jobs.start_windowed_ride_metrics(stream, root, trigger=DRAIN, lateness=lateness).awaitTermination()
+    got = jobs.windowed_table(spark, root).collect()
+    want = duck_over_folder(sf0001).execute(jobs.WINDOWED_RIDE_METRICS_SQL).fetchall()
+    if complete:
+        assert_same_rows(got, want)
+    else:
+        assert 0 < sum(r.rides for r in got) < sum(r[2] for r in want)
+
