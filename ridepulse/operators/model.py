@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.core import measure
 from ridepulse.operators.rides import with_event_time
+from ridepulse.session import checkpoint_root
 
 DEFAULT_THRESHOLD = 6.0
 TRIM_AT = 4.0  # residuals beyond this many robust spreads leave the second fit
@@ -95,6 +96,7 @@ def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel
     The features are checkpointed to the session's checkpoint folder once, so the several
     fitting passes read a few numeric columns instead of re-deriving them from the rides.
     """
+    checkpoint_root(rides.sparkSession)
     return _fit(fare_features(rides).checkpoint(), trim_at)
 
 
@@ -120,5 +122,6 @@ def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float
 
 def fare_anomaly_model(rides: DataFrame, threshold: float = DEFAULT_THRESHOLD, trim_at: float = TRIM_AT) -> DataFrame:
     """Fit on the rides and score each of them, deriving the features once."""
+    checkpoint_root(rides.sparkSession)
     feats = fare_features(rides).checkpoint()
     return _score(_fit(feats, trim_at), feats, threshold)
