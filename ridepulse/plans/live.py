@@ -69,6 +69,7 @@ def dual_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride metrics per one-hour event-time window, computed on the ride stream."""
     root = work_dir(spark, "windowed_ride_metrics")
     q = jobs.start_windowed_ride_metrics(stream_named_table(spark, data_dir, "rides"), root, trigger=DRAIN)
     q.awaitTermination()
@@ -78,6 +79,7 @@ def windowed_ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests against distinct reporting drivers per one-hour window, on both streams."""
     root = work_dir(spark, "windowed_demand_supply")
     q = jobs.start_windowed_demand_supply(stream_named_table(spark, data_dir, "rides"),
                                           stream_named_table(spark, data_dir, "driver_updates"), root,
@@ -89,6 +91,7 @@ def windowed_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly metrics report kept current by a stream over the rides."""
     root = work_dir(spark, "live_hourly_metrics")
     q = jobs.start_live_hourly_metrics(stream_named_table(spark, data_dir, "rides"), root, trigger=DRAIN)
     q.awaitTermination()
@@ -99,6 +102,7 @@ def live_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage grid kept current from the raw driver feed."""
     root = work_dir(spark, "live_coverage_grid")
     q = jobs.start_live_coverage_grid(stream_named_table(spark, data_dir, "driver_messages"), root, trigger=DRAIN)
     q.awaitTermination()
@@ -106,6 +110,7 @@ def live_coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_fare_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare anomaly alerts raised on the raw ride feed."""
     root = work_dir(spark, "live_fare_anomaly_alerts")
     q = jobs.start_live_fare_anomaly_alerts(stream_named_table(spark, data_dir, "ride_messages"), root,
                                             trigger=DRAIN)
@@ -114,6 +119,7 @@ def live_fare_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride feed landed with producer retries removed."""
     root = work_dir(spark, "deduplicated_ride_stream")
     q = jobs.start_deduplicated_ride_landing(stream_named_table(spark, data_dir, "ride_messages"), root,
                                              trigger=DRAIN)
@@ -130,6 +136,7 @@ def driver_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current driver state kept from the raw driver feed."""
     root = work_dir(spark, "live_driver_state")
     q = jobs.start_live_driver_state(stream_named_table(spark, data_dir, "driver_messages"), root, trigger=DRAIN)
     q.awaitTermination()
