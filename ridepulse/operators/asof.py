@@ -29,6 +29,10 @@ from ridepulse.functions.geo import ellipsoid_km
 from ridepulse.operators.geo import ELLIPSOID_KM_SQL
 from ridepulse.operators.rides import with_event_time
 
+# Time bucket of the as-of join: one driver name's rides are spread over one task group per
+# bucket, so a finer bucket bounds the busiest group; it only grows the small per-bucket summary.
+ASOF_BUCKET = "15 minutes"
+
 _POSITION = T.StructType(
     [
         T.StructField("t", T.TimestampNTZType(), True),
@@ -42,7 +46,7 @@ def _bucket(c: str, bucket: str):
     return F.window(c, bucket)["start"]
 
 
-def ride_driver_position(rides: DataFrame, updates: DataFrame, bucket: str = "1 hour",
+def ride_driver_position(rides: DataFrame, updates: DataFrame, bucket: str = ASOF_BUCKET,
                          keep: Sequence[str] = ()) -> DataFrame:
     """request_id, driver_name, event_time, driver_latitude, driver_longitude, update_time.
 
@@ -148,7 +152,7 @@ SELECT request_id, """ + ELLIPSOID_KM_SQL.format(
 ) + """ AS pickup_km FROM ranked WHERE rn = 1"""
 
 
-def pickup_distances(rides: DataFrame, updates: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def pickup_distances(rides: DataFrame, updates: DataFrame, bucket: str = ASOF_BUCKET) -> DataFrame:
     """request_id and the unrounded km from the driver's last earlier position to the pickup."""
     pos = ride_driver_position(rides, updates, bucket, keep=("pickup_latitude", "pickup_longitude"))
     return pos.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.core import bucket_start, measure, rnd
 from ridepulse.functions.geo import ellipsoid_km
 from ridepulse.functions.tariff import clamp_rating, fare, ride_minutes, traffic_multiplier
-from ridepulse.operators.asof import ride_driver_position
+from ridepulse.operators.asof import ASOF_BUCKET, ride_driver_position
 from ridepulse.operators.drivers import flatten_roster, roster_names
 from ridepulse.operators.market import MARKET_WINDOW_MINUTES, hour_rule_table, market_conditions, observed_surge
 from ridepulse.operators.rides import PARSED_RIDES_SQL, with_event_time
@@ -118,7 +118,7 @@ REQUEST_COLUMNS = ["request_id", "passenger_id", "passenger_name", "driver_name"
 
 def price_rides(requests: DataFrame, updates: DataFrame, roster: DataFrame, card: DataFrame,
                 hour_rules: DataFrame, traffic_position: float = 0.5, surge_jitter: float = 1.0,
-                bucket: str = "1 hour") -> DataFrame:
+                bucket: str = ASOF_BUCKET) -> DataFrame:
     """Raw ride requests priced into the 19-field ride record, as one plan.
 
     Steps: the driver's last position before the request (as-of join), falling back to the
