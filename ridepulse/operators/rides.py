@@ -185,9 +185,12 @@ flags AS (
 SELECT DISTINCT request_id, issue FROM flags"""
 
 
-def split_by_quality(rides: DataFrame, issues: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rides, quarantined rides with their issues) for landing in separate folders."""
+def split_by_quality(rides: DataFrame, issues: DataFrame) -> DataFrame:
+    """Every ride with ``issues`` (sorted, null when clean) and ``quality``: 'clean' or
+    'quarantined', for landing the two apart in one write partitioned by ``quality``.
+
+    One left join does the split, so the rides are read and shuffled once."""
     per_id = issues.groupBy("request_id").agg(F.sort_array(F.collect_set("issue")).alias("issues"))
-    quarantined = rides.join(per_id, "request_id", "inner").select(*RIDE_COLUMNS, "issues")
-    clean = rides.join(per_id, "request_id", "left_anti")
-    return clean, quarantined
+    return rides.join(per_id, "request_id", "left").select(
+        *RIDE_COLUMNS, "issues",
+        F.when(F.col("issues").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")).alias("quality"))

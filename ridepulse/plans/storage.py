@@ -40,9 +40,7 @@ def ride_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     ride_table = read_table(spark, data_dir, "rides")
     rides.ride_quality_issues(ride_table).write.parquet(f"{out}/issues")
     issues = spark.read.parquet(f"{out}/issues")
-    clean, quarantined = rides.split_by_quality(ride_table, issues)
-    clean.write.parquet(f"{out}/clean")
-    quarantined.write.parquet(f"{out}/quarantine")
+    rides.split_by_quality(ride_table, issues).write.partitionBy("quality").parquet(f"{out}/rides")
     return issues
 
 

@@ -176,3 +176,13 @@ def test_approximate_drivers_stay_within_five_percent(spark, sf001):
     got = metrics.approx_drivers_by_window(ups).join(exact, "window_start").collect()
     assert len(got) > 100
     assert all(abs(r.approx_drivers - r.exact) <= 0.05 * r.exact and r.approx_drivers <= r.updates for r in got)
+
+
+def test_quality_split_keeps_every_ride_once(odd_tables):
+    r = odd_tables["rides"]
+    split = rides.split_by_quality(r, rides.ride_quality_issues(r))
+    assert split.count() == r.count()
+    flagged = {x.request_id for x in rides.ride_quality_issues(r).collect()}
+    for row in split.collect():
+        assert (row.quality == "quarantined") == (row.request_id in flagged)
+        assert (row.issues is None) == (row.quality == "clean")
