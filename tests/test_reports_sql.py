@@ -186,3 +186,12 @@ def test_quality_split_keeps_every_ride_once(odd_tables):
     for row in split.collect():
         assert (row.quality == "quarantined") == (row.request_id in flagged)
         assert (row.issues is None) == (row.quality == "clean")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_hourly_counts_add_up(spark, data_root, scale):
+    r = read_table(spark, f"{data_root}/{scale}", "rides")
+    total = rides.filter_rides(r).count()
+    assert sum(x.Total_Rides for x in metrics.hourly_metrics(r).collect()) == total
+    assert sum(x.Requested_Rides for x in metrics.demand_by_hour(r).collect()) == total
+    assert metrics.ride_kpis(r).first().total_rides == total
