@@ -1,5 +1,7 @@
 """Driver status durations, surge drift and passenger repeat rides."""
 
+# Driver names, ids, positions and times built in these tests are made up for the tests.
+
 import datetime as dt
 
 import pytest

@@ -1,5 +1,7 @@
 """The bucketed as-of join against a brute-force scan over every update."""
 
+# Driver names, ids, positions and times built in these tests are made up for the tests.
+
 import datetime as dt
 import random
 

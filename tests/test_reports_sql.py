@@ -42,6 +42,7 @@ RIDE_ONLY = {
 }
 
 
+# Rows built here are made up for the tests, with the kinds of dirt the stores carry.
 @pytest.fixture(scope="module")
 def odd_tables(spark):
     frame = ride_frame(odd_ride_rows())
