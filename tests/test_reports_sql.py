@@ -196,3 +196,23 @@ def test_hourly_counts_add_up(spark, data_root, scale):
     assert sum(x.Total_Rides for x in metrics.hourly_metrics(r).collect()) == total
     assert sum(x.Requested_Rides for x in metrics.demand_by_hour(r).collect()) == total
     assert metrics.ride_kpis(r).first().total_rides == total
+
+
+def test_fare_percentiles_are_stored_fares_within_the_rank_error(spark, sf001):
+    import math
+
+    r = read_table(spark, sf001, "rides")
+    fares_by_type = {}
+    for row in r.select("vehicle_type", "fare_euros").collect():
+        fares_by_type.setdefault(row.vehicle_type, []).append(float(row.fare_euros))
+    got = audits.fare_percentiles_by_vehicle(r).collect()
+    assert {x.vehicle_type for x in got} == set(fares_by_type)
+    for x in got:
+        values = [v for v in fares_by_type[x.vehicle_type] if not math.isnan(v)]
+        n = len(fares_by_type[x.vehicle_type])
+        assert x.rides == n
+        for q, v in ((0.5, x.p50), (0.9, x.p90), (0.99, x.p99)):
+            assert v in values
+            below = sum(f < v for f in values)
+            at_or_below = sum(f <= v for f in values)
+            assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
