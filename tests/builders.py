@@ -78,18 +78,15 @@ def rate_card_df(spark: SparkSession) -> DataFrame:
 
 
 def hour_rules_df(spark: SparkSession) -> DataFrame:
-    # hour, traffic low, traffic high, surge base, base fare: the project's hourly rules
-    rows = []
-    for h in range(24):
-        if h in (7, 8, 9, 17, 18, 19, 20):
-            low, high = 1.4, 2.0
-        elif h in (12, 13, 14):
-            low, high = 1.2, 1.4
-        else:
-            low, high = 1.0, 1.1
-        surge = 1.8 if h in (0, 1, 2, 22, 23) else (1.3 if h in (7, 8, 9, 10, 17, 18, 19, 20, 21) else 1.0)
-        base = 3.0 if 7 <= h <= 21 else 2.5
-        rows.append((h, low, high, surge, base))
+    # the hourly rules, hour 0 to 23: hour, traffic low, traffic high, surge base, base fare
+    rows = [
+        (0, 1.0, 1.1, 1.8, 2.5), (1, 1.0, 1.1, 1.8, 2.5), (2, 1.0, 1.1, 1.8, 2.5), (3, 1.0, 1.1, 1.0, 2.5),
+        (4, 1.0, 1.1, 1.0, 2.5), (5, 1.0, 1.1, 1.0, 2.5), (6, 1.0, 1.1, 1.0, 2.5), (7, 1.4, 2.0, 1.3, 3.0),
+        (8, 1.4, 2.0, 1.3, 3.0), (9, 1.4, 2.0, 1.3, 3.0), (10, 1.0, 1.1, 1.3, 3.0), (11, 1.0, 1.1, 1.0, 3.0),
+        (12, 1.2, 1.4, 1.0, 3.0), (13, 1.2, 1.4, 1.0, 3.0), (14, 1.2, 1.4, 1.0, 3.0), (15, 1.0, 1.1, 1.0, 3.0),
+        (16, 1.0, 1.1, 1.0, 3.0), (17, 1.4, 2.0, 1.3, 3.0), (18, 1.4, 2.0, 1.3, 3.0), (19, 1.4, 2.0, 1.3, 3.0),
+        (20, 1.4, 2.0, 1.3, 3.0), (21, 1.0, 1.1, 1.3, 3.0), (22, 1.0, 1.1, 1.8, 2.5), (23, 1.0, 1.1, 1.8, 2.5),
+    ]
     return spark.createDataFrame(rows, HOUR_RULES_SCHEMA)
 
 
