@@ -65,7 +65,8 @@ LANDED, QUARANTINED = "landed", "quarantined"
 def _landing_rows(decoded: DataFrame, fields: list[str]) -> DataFrame:
     """One output row per message: envelope (its time as ``message_time``, apart from the ride
     record's own ``timestamp``), decoded fields (null when the payload does not decode), the
-    raw value and reason only for rejects, and the ``outcome`` partition."""
+    raw value and reason only for rejects, and the ``outcome`` and ``message_date`` partitions
+    (a date-bounded read of a long-running landing only lists the days it needs)."""
     ok = F.col("record.ok")
     return decoded.select(
         "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
@@ -73,13 +74,15 @@ def _landing_rows(decoded: DataFrame, fields: list[str]) -> DataFrame:
         F.when(~ok, F.col("value")).alias("value"),
         F.col("record.reason").alias("reason"),
         F.when(ok, F.lit(LANDED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
+        F.to_date("timestamp").alias("message_date"),
     )
 
 
 def _start_landing(decoded: DataFrame, fields: list[str], root: str, name: str, trigger: dict) -> StreamingQuery:
     root = root.rstrip("/")
     rows = _landing_rows(decoded, fields)
-    writer = rows.writeStream.format("parquet").option("path", f"{root}/landed").partitionBy("outcome")
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/landed").partitionBy(
+        "outcome", "message_date")
     return _start(writer, name, f"{root}/checkpoint", trigger)
 
 
@@ -103,13 +106,13 @@ def start_driver_feed_landing(messages: DataFrame, root: str, name: str = "land_
 
 
 def landing_schema(record: T.StructType) -> T.StructType:
-    """Schema of a landing folder for a record type, with the ``outcome`` partition column."""
+    """Schema of a landing folder for a record type, with its two partition columns."""
     return T.StructType(
         [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
          T.StructField("offset", T.LongType()), T.StructField("message_time", T.TimestampNTZType())]
         + list(record.fields)
         + [T.StructField("value", T.BinaryType()), T.StructField("reason", T.StringType()),
-           T.StructField("outcome", T.StringType())]
+           T.StructField("outcome", T.StringType()), T.StructField("message_date", T.DateType())]
     )
 
 

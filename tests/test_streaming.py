@@ -175,3 +175,16 @@ def test_lateness_bounds_state_by_dropping_late_rows(spark, sf0001, scratch, lat
     else:
         assert 0 < sum(r.rides for r in got) < sum(r[2] for r in want)
 
+
+
+def test_landing_prunes_by_message_date(spark, sf0001, scratch):
+    src = os.path.join(scratch, "messages")
+    _split(f"{sf0001}/ride_messages.parquet", src, 1)
+    root = os.path.join(scratch, "landing")
+    jobs.start_ride_feed_landing(stream_table(spark, src, MESSAGE_SCHEMA), root, trigger=DRAIN).awaitTermination()
+    landed = spark.read.schema(jobs.landing_schema(RIDE_SCHEMA)).parquet(f"{root}/landed")
+    one_day = landed.where((F.col("outcome") == "landed") & (F.col("message_date") == "2025-04-20"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "message_date" in plan
+    assert one_day.count() == landed.where(F.to_date("message_time") == "2025-04-20").where(
+        F.col("outcome") == "landed").count() > 0
