@@ -80,6 +80,33 @@ p AS (SELECT driver_id, status, CAST(sent_at AS DATE) AS day, sent_at AS s, leas
 SELECT driver_id, day, status, sum(epoch_us(e) - epoch_us(s)) / 1e6 AS seconds FROM p GROUP BY ALL"""
 
 
+def driver_utilisation(updates: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTES) -> DataFrame:
+    """Per driver and day: seconds available, busy and offline, and utilisation, the busy share
+    of the time online (available or busy); null when the driver was never online that day.
+
+    A pivot over the three known statuses, so no extra pass is needed to find them; any other
+    status text is left out of the three columns."""
+    seconds = driver_status_durations(updates, max_gap_minutes)
+    wide = seconds.groupBy("driver_id", "day").pivot("status", ["available", "busy", "offline"]).agg(
+        F.sum("seconds"))
+    available, busy, offline = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("available", "busy", "offline"))
+    online = available + busy
+    return wide.select(
+        "driver_id", "day", available.alias("available_s"), busy.alias("busy_s"), offline.alias("offline_s"),
+        F.when(online > 0, busy / online).alias("utilisation"))
+
+
+DRIVER_UTILISATION_SQL = f"""WITH d AS ({DRIVER_STATUS_DURATIONS_SQL}),
+w AS (SELECT driver_id, day,
+        coalesce(sum(seconds) FILTER (WHERE status = 'available'), 0) AS available_s,
+        coalesce(sum(seconds) FILTER (WHERE status = 'busy'), 0) AS busy_s,
+        coalesce(sum(seconds) FILTER (WHERE status = 'offline'), 0) AS offline_s
+      FROM d GROUP BY driver_id, day)
+SELECT driver_id, day, available_s, busy_s, offline_s,
+  CASE WHEN available_s + busy_s > 0 THEN busy_s / (available_s + busy_s) END AS utilisation
+FROM w"""
+
+
 def surge_drift(rides: DataFrame, surge: DataFrame, window_minutes: int = MARKET_WINDOW_MINUTES) -> DataFrame:
     """Per hour of day: the stored surge of rides against the surge their window's observed
     market gives, and the mean absolute difference. ``surge`` is ``observed_surge``'s output,

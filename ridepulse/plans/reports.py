@@ -275,3 +275,11 @@ def passenger_repeat_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     from ridepulse.operators.activity import passenger_repeat_rides as repeats
 
     return repeats(_rides(spark, data_dir))
+
+
+def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds available, busy and offline per driver and day, and the busy share of online time."""
+    from ridepulse.operators.activity import driver_utilisation as utilisation
+
+    return utilisation(_updates(spark, data_dir))
+

@@ -63,3 +63,21 @@ def test_repeat_rides_count_replayed_copies_once(spark):
     row = activity.passenger_repeat_rides(rides_df(spark, frame)).first()
     assert (row.rides, row.first_ride, row.last_ride) == (2, dt.datetime(2025, 4, 14, 8), dt.datetime(2025, 4, 16, 9))
     assert row.total_fare == pytest.approx(2 * 14.7, abs=1e-5)
+
+
+def test_utilisation_is_the_busy_share_of_online_time(spark):
+    ups = updates_df(spark, [
+        ("d1", "Ana Test", 40.4, -3.7, "available", ts("2025-04-14T10:00:00")),
+        ("d1", "Ana Test", 40.4, -3.7, "busy", ts("2025-04-14T10:10:00")),     # 10 min available
+        ("d1", "Ana Test", 40.4, -3.7, "offline", ts("2025-04-14T10:40:00")),  # 30 min busy
+        ("d2", "Bea Test", 40.5, -3.6, "offline", ts("2025-04-14T09:00:00")),  # never online
+    ])
+    got = {r.driver_id: r for r in activity.driver_utilisation(ups).collect()}
+    assert (got["d1"].available_s, got["d1"].busy_s, got["d1"].offline_s) == (600.0, 1800.0, 1800.0)
+    assert got["d1"].utilisation == pytest.approx(0.75)
+    assert got["d2"].utilisation is None and got["d2"].offline_s == 1800.0
+
+
+def test_utilisation_matches_sql(spark, sf0001):
+    got = activity.driver_utilisation(read_table(spark, sf0001, "driver_updates")).collect()
+    assert_same_rows(got, duck_over_folder(sf0001).execute(activity.DRIVER_UTILISATION_SQL).fetchall())
