@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.functions.core import no_nan
 from ridepulse.functions.geo import ellipsoid_km
+from ridepulse.functions.tariff import AVERAGE_SPEED_KMH
 from ridepulse.operators.geo import ELLIPSOID_KM_SQL
 from ridepulse.operators.rides import with_event_time
 
@@ -160,3 +162,51 @@ def pickup_distances(rides: DataFrame, updates: DataFrame, bucket: str = ASOF_BU
         ellipsoid_km("driver_latitude", "driver_longitude", "pickup_latitude", "pickup_longitude")
         .alias("pickup_km"),
     )
+
+
+def _tenths(minutes):
+    """Minutes as whole tenths, rounded half up like the stored values."""
+    return F.floor(minutes * F.lit(10.0) + F.lit(0.5))
+
+
+def pickup_eta_accuracy(rides: DataFrame, updates: DataFrame, bucket: str = ASOF_BUCKET) -> DataFrame:
+    """Per hour of day and vehicle type: rides whose driver position is known, mean stored and
+    recomputed pickup ETA, mean absolute difference, and the share within one minute.
+
+    The recomputed ETA is the pickup distance from the driver's last reported position before
+    the request, at the average city speed, at one decimal like the stored one. Both are kept
+    as whole tenths of a minute, so the means are exact sums divided once and do not depend on
+    the order in which tasks add them up.
+    """
+    pos = ride_driver_position(rides, updates, bucket,
+                               keep=("pickup_latitude", "pickup_longitude", "vehicle_type", "pickup_eta_min"))
+    km = ellipsoid_km("driver_latitude", "driver_longitude", "pickup_latitude", "pickup_longitude")
+    pairs = pos.where(F.col("driver_latitude").isNotNull()).select(
+        F.hour("event_time").cast("int").alias("hour"), "vehicle_type",
+        _tenths(no_nan("pickup_eta_min")).alias("stored"),
+        _tenths(km / AVERAGE_SPEED_KMH * 1.0 * 60.0).alias("recomputed"))
+    diff = F.abs(F.col("stored") - F.col("recomputed"))
+    return pairs.groupBy("hour", "vehicle_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        (F.avg("stored") / 10.0).alias("avg_stored_eta"),
+        (F.avg("recomputed") / 10.0).alias("avg_recomputed_eta"),
+        (F.avg(diff) / 10.0).alias("mean_abs_error"),
+        F.avg(F.when(diff <= 10, 1).otherwise(0)).alias("share_within_1_min"),
+    )
+
+
+PICKUP_ETA_ACCURACY_SQL = f"""WITH {RIDE_DRIVER_POSITION_SQL_BODY.replace(
+    "p.pickup_latitude, p.pickup_longitude,",
+    "p.pickup_latitude, p.pickup_longitude, p.vehicle_type, p.pickup_eta_min,")},
+pairs AS (
+  SELECT CAST(hour(event_time) AS INTEGER) AS hour, vehicle_type,
+    CAST(floor(CASE WHEN CAST(pickup_eta_min AS VARCHAR) IN ('nan', '-nan') THEN NULL
+                    ELSE pickup_eta_min::DOUBLE END * 1e1 + 5e-1) AS BIGINT) AS stored,
+    CAST(floor(""" + ELLIPSOID_KM_SQL.format(
+    la1="driver_latitude", lo1="driver_longitude", la2="pickup_latitude", lo2="pickup_longitude"
+) + """ / 3e1 * 1e0 * 6e1 * 1e1 + 5e-1) AS BIGINT) AS recomputed
+  FROM ranked WHERE rn = 1 AND driver_latitude IS NOT NULL)
+SELECT hour, vehicle_type, count(*) AS rides, avg(stored) / 10 AS avg_stored_eta,
+  avg(recomputed) / 10 AS avg_recomputed_eta, avg(abs(stored - recomputed)) / 10 AS mean_abs_error,
+  avg(CASE WHEN abs(stored - recomputed) <= 10 THEN 1 ELSE 0 END) AS share_within_1_min
+FROM pairs GROUP BY hour, vehicle_type"""

@@ -283,3 +283,8 @@ def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return utilisation(_updates(spark, data_dir))
 
+
+def pickup_eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pickup ETAs against ETAs recomputed from drivers' last positions, by hour and type."""
+    return asof.pickup_eta_accuracy(_rides(spark, data_dir), _updates(spark, data_dir))
+

@@ -87,3 +87,15 @@ def test_plan_has_no_cartesian_product(spark):
     ups = updates_df(spark, [("d1", "Ana Test", 40.41, -3.70, "available", ts("2025-04-14T07:00:00"))])
     plan = ride_driver_position(rides, ups)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_pickup_eta_accuracy_matches_sql(spark, sf0001):
+    from ridepulse.operators.asof import PICKUP_ETA_ACCURACY_SQL, pickup_eta_accuracy
+    from ridepulse.sources.tables import read_table
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_over_folder
+
+    got = pickup_eta_accuracy(read_table(spark, sf0001, "rides"), read_table(spark, sf0001, "driver_updates"))
+    rows = got.collect()
+    assert_same_rows(rows, duck_over_folder(sf0001).execute(PICKUP_ETA_ACCURACY_SQL).fetchall())
+    assert all(0 <= r.share_within_1_min <= 1 and r.mean_abs_error >= 0 for r in rows)
