@@ -107,6 +107,33 @@ SELECT driver_id, day, available_s, busy_s, offline_s,
 FROM w"""
 
 
+def driver_shift_adherence(updates: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per roster driver: position reports, reports inside the roster's shift hours, and their
+    share. In shift means (hour of sent_at - shift_start) mod 24 < shift_duration, wrapping
+    past midnight. Reports of drivers missing from the roster are left out.
+
+    The roster has one row per driver; adaptive execution broadcasts it when small, and the
+    per-driver counts are pre-combined in each task before the shuffle, so one very busy
+    driver does not become one large group."""
+    shifts = roster.select("driver_id", F.col("shift_start").alias("roster_start"),
+                           F.col("shift_duration").alias("roster_duration"))
+    reports = updates.where(F.col("sent_at").isNotNull()).select("driver_id", F.hour("sent_at").alias("h"))
+    joined = reports.join(shifts, "driver_id", "inner")
+    inside = F.pmod(F.col("h") - F.col("roster_start"), F.lit(24)) < F.col("roster_duration")
+    return joined.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(inside).alias("in_shift_reports"),
+    ).withColumn("in_shift_share", F.col("in_shift_reports") / F.col("reports"))
+
+
+DRIVER_SHIFT_ADHERENCE_SQL = """SELECT u.driver_id, count(*) AS reports,
+  count(*) FILTER (WHERE ((hour(u.sent_at) - d.shift_start) % 24 + 24) % 24 < d.shift_duration) AS in_shift_reports,
+  count(*) FILTER (WHERE ((hour(u.sent_at) - d.shift_start) % 24 + 24) % 24 < d.shift_duration)::DOUBLE / count(*)
+    AS in_shift_share
+FROM driver_updates u JOIN drivers d ON u.driver_id = d.driver_id
+WHERE u.sent_at IS NOT NULL GROUP BY u.driver_id"""
+
+
 def surge_drift(rides: DataFrame, surge: DataFrame, window_minutes: int = MARKET_WINDOW_MINUTES) -> DataFrame:
     """Per hour of day: the stored surge of rides against the surge their window's observed
     market gives, and the mean absolute difference. ``surge`` is ``observed_surge``'s output,

@@ -288,3 +288,10 @@ def pickup_eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pickup ETAs against ETAs recomputed from drivers' last positions, by hour and type."""
     return asof.pickup_eta_accuracy(_rides(spark, data_dir), _updates(spark, data_dir))
 
+
+def driver_shift_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each roster driver's position reports that fall inside the roster's shift."""
+    from ridepulse.operators.activity import driver_shift_adherence as adherence
+
+    return adherence(_updates(spark, data_dir), read_table(spark, data_dir, "drivers"))
+

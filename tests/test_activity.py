@@ -81,3 +81,24 @@ def test_utilisation_is_the_busy_share_of_online_time(spark):
 def test_utilisation_matches_sql(spark, sf0001):
     got = activity.driver_utilisation(read_table(spark, sf0001, "driver_updates")).collect()
     assert_same_rows(got, duck_over_folder(sf0001).execute(activity.DRIVER_UTILISATION_SQL).fetchall())
+
+
+def test_shift_adherence_wraps_past_midnight(spark):
+    from ridepulse.schemas import ROSTER_SCHEMA
+
+    roster = spark.createDataFrame([("d1", "Ana Test", "XL", None, "busy", 22, 4)], ROSTER_SCHEMA)
+    ups = updates_df(spark, [
+        ("d1", "Ana Test", 40.4, -3.7, "busy", ts("2025-04-14T23:30:00")),
+        ("d1", "Ana Test", 40.4, -3.7, "busy", ts("2025-04-15T01:59:00")),
+        ("d1", "Ana Test", 40.4, -3.7, "busy", ts("2025-04-15T02:00:00")),   # shift over
+        ("d9", "Nobody", 40.4, -3.7, "busy", ts("2025-04-15T02:00:00")),     # not on the roster
+    ])
+    rows = activity.driver_shift_adherence(ups, roster).collect()
+    assert [(r.driver_id, r.reports, r.in_shift_reports) for r in rows] == [("d1", 3, 2)]
+    assert rows[0].in_shift_share == pytest.approx(2 / 3)
+
+
+def test_shift_adherence_matches_sql(spark, sf0001):
+    got = activity.driver_shift_adherence(read_table(spark, sf0001, "driver_updates"),
+                                          read_table(spark, sf0001, "drivers")).collect()
+    assert_same_rows(got, duck_over_folder(sf0001).execute(activity.DRIVER_SHIFT_ADHERENCE_SQL).fetchall())
