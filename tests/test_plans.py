@@ -53,11 +53,21 @@ def test_decoder_runs_once_per_message(spark, sf0001):
 
 
 def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
-    plan = _plan(reports.ride_driver_position(spark, sf0001))
-    # rides and updates are shuffled once for the window; only the small per-bucket side is
-    # shuffled again for the join back
-    assert plan.count("Window") >= 2
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    # with broadcasts off, as for tables too big to broadcast: rides and updates are shuffled
+    # once for the window and the join back reads that output without another shuffle
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(reports.ride_driver_position(spark, sf0001))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    lines = plan.split("\n")
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    window = next(i for i, line in enumerate(lines) if "Window [" in line and "k_update" in line)
+    between = lines[join + 1:window]
+    assert not any("Exchange" in line for line in between)
 
 
 def test_streaming_decode_plan_is_arrow_batched(spark, sf0001):
