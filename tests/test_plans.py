@@ -74,3 +74,30 @@ def test_streaming_decode_plan_is_arrow_batched(spark, sf0001):
     decoded = feed.decode_driver_messages(spark.read.parquet(f"{sf0001}/driver_messages.parquet"))
     plan = _plan(feed.landed_driver_updates(decoded))
     assert "MapInArrow" in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name, shuffles", [
+    ("hourly_metrics", 1), ("driver_workload", 1), ("coverage_grid", 1), ("surge_grid", 1),
+    ("cell_demand_supply", 1), ("dedupe_rides", 1), ("supply_by_shift", 1),
+])
+def test_single_shuffle_reports(spark, sf0001, name, shuffles):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(reports, name)(spark, sf0001))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_quality_issues_shuffle_once_on_request_id(spark, sf0001):
+    from ridepulse.sources.tables import read_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(rides.ride_quality_issues(read_table(spark, sf0001, "rides")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(request_id" in plan
