@@ -216,3 +216,23 @@ def test_fare_percentiles_are_stored_fares_within_the_rank_error(spark, sf001):
             below = sum(f < v for f in values)
             at_or_below = sum(f <= v for f in values)
             assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
+
+
+def test_union_batches_aligns_by_name_and_keeps_repeats(spark):
+    from ridepulse.sources.tables import union_batches
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, tag string")
+    b = spark.createDataFrame([("y", 2.5)], "tag string, extra double")
+    got = sorted(map(tuple, union_batches([a, b]).select("id", "tag", "extra").collect()), key=str)
+    assert got == sorted([(1, "x", None), (1, "x", None), (None, "y", 2.5)], key=str)
+    with pytest.raises(ValueError):
+        union_batches([])
+
+
+def test_preview_and_top_n_parameters(spark, sf0001):
+    r = read_table(spark, sf0001, "rides")
+    first = rides.preview(r, 5).collect()
+    assert [x.request_id for x in first] == sorted(x.request_id for x in r.collect())[:5]
+    assert drivers.top_drivers(r, 3).count() == 3
+    with pytest.raises(ValueError):
+        drivers.top_drivers(r, 0)
