@@ -4,8 +4,8 @@ The merges are compiled into a finite-state transducer that is built lazily whil
 through it. Two facts about BPE make this possible: the encoding of a prefix that ends at a token
 boundary is the prefix of the encoding, and a token sequence is the encoding exactly if merging
 any two neighbours alone leaves them apart. So every position of a piece has one last token, and
-the transducer only has to remember the boundaries at which a longer token may still begin. It
-emits a token as soon as all of these agree on it, which is after at most one token's length.
+the transducer only has to remember the boundaries at which a longer token may still begin. Tokens
+on which all of these agree are final and are emitted, so a long piece is never held back whole.
 
 A state is computed the first time it is met and then looked up, one dictionary access a byte.
 Tables are emptied when they reach a fixed size, so memory stays bounded on any text.
@@ -30,8 +30,9 @@ SPLIT_PATTERN = (
 )
 NEVER = 1 << 62
 MAX_STATES = 250_000
-MAX_PIECES = 500_000
+MAX_PIECES = 400_000
 MAX_PIECE_CHARS = 64  # longer pieces hardly ever repeat and are not remembered
+LOOKAHEAD = 1024  # bytes after which final tokens of a long piece are emitted
 DECODE_CHUNK = 65_536  # tokens decoded at a time
 
 
@@ -58,11 +59,11 @@ class MergeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        # A state is (last emitted token, bytes since the oldest open boundary, open boundaries);
-        # a boundary is (its offset in those bytes, tokens that lead up to it).
-        self.states = [(b"", b"", ((0, ()),))]
+        # A state is the bytes since the oldest open boundary, then each open boundary's offset in
+        # them and the token that ends there. A step is the next state and the token's length.
+        self.states: list[tuple] = [(b"", 0, b"")]
         self.numbers = {self.states[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[bytes, ...]]]] = [{}]
+        self.steps: dict[int, int] = {}
 
     def _edges(self, token: bytes) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]]]:
         """How the first and the last part of a token grow while its bytes merge: (rank of the
@@ -113,49 +114,63 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
-        last, tail, open_at = self.states[state]
+    def _step(self, state: int, byte: int) -> int:
+        tail, *boundaries = self.states[state]
         tail += bytes([byte])
-        ahead, here = [], None
-        for start, tokens in open_at:
+        ahead, ending = [], None
+        for start, last in zip(boundaries[::2], boundaries[1::2]):
             part = tail[start:]
             if part in self.beginnings:
-                ahead.append((start, tokens))
-            if here is None and part in self.ranks and self._stay_apart(tokens[-1] if tokens else last, part):
-                here = (len(tail), (*tokens, part))
-        if here is None:
+                ahead += [start, last]
+            if ending is None and part in self.ranks and self._stay_apart(last, part):
+                ending = part
+        if ending is None:
             raise ValueError("the ranks do not hold every byte")
-        ahead.append(here)
-        first, agreed = ahead[0][1], 0
-        for agreed, token in enumerate((*first, None)):
-            if any(tokens[agreed:agreed + 1] != (token,) for _, tokens in ahead):
-                break
-        if agreed == min(len(tokens) for _, tokens in ahead):  # some boundary directly follows it
-            last = first[agreed - 1] if agreed else last
-        else:
-            last = b""
-        cut = ahead[0][0]
-        new = last, tail[cut:], tuple([(start - cut, tokens[agreed:]) for start, tokens in ahead])
-        if new not in self.numbers:
-            self.numbers[new] = len(self.states)
+        ahead += [len(tail), ending]
+        cut = ahead[0]
+        new = tail[cut:], *[x - cut if i % 2 == 0 else x for i, x in enumerate(ahead)]
+        number = self.numbers.setdefault(new, len(self.states))
+        if number == len(self.states):
             self.states.append(new)
-            self.steps.append({})
-        step = self.steps[state][byte] = (self.numbers[new], first[:agreed])
+        step = self.steps[state << 8 | byte] = number << 16 | len(ending)
         return step
 
+    def _agreed(self, state: int, lengths: list[int]) -> int:
+        """The last position that all open boundaries lead back to."""
+        tail, *boundaries = self.states[state]
+        places = {len(lengths) - len(tail) + start for start in boundaries[::2]}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - lengths[last - 1])
+        return places.pop()
+
+    def _emit(self, piece: bytes, at: int, lengths: list[int], until: int) -> list[int]:
+        """Ids of the tokens from ``at`` that end ``until`` bytes later, found from the last back."""
+        ids = []
+        while until > 0:
+            start = until - lengths[until - 1]
+            ids.append(self.ranks[piece[at + start:at + until]])
+            until = start
+        return ids[::-1]
+
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one piece; a piece that is itself a token gives that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) >= MAX_STATES:
             self._forget()
-        state, tokens, steps = 0, [], self.steps
+        ids, lengths, done, state, known = [], [], 0, 0, self.steps.get
         for byte in piece:
-            state, emitted = steps[state].get(byte) or self._step(state, byte)
-            if emitted:
-                tokens += emitted
-        tokens += self.states[state][2][-1][1]  # the boundary at the end of the piece
-        return [self.ranks[t] for t in tokens]
+            step = known(state << 8 | byte) or self._step(state, byte)
+            state = step >> 16
+            lengths.append(step & 0xFFFF)
+            if len(lengths) % LOOKAHEAD == 0:
+                agreed = self._agreed(state, lengths)
+                ids += self._emit(piece, done, lengths, agreed)
+                del lengths[:agreed]
+                done += agreed
+        return ids + self._emit(piece, done, lengths, len(lengths))
 
 
 class Encoder:
