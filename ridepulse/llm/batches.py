@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 256  # so that a task holds few texts in Python at a time
+
 TextFunction = Callable[[str | None], tuple]
 
 
@@ -33,10 +35,10 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
+                      for at in range(0, len(whole), ROWS_AT_ONCE)):
             rows = [function(text) for text in batch.column(text_column).to_pylist()]
-            values = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)] \
-                if rows else [pa.array([], kind) for kind in types]
+            values = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, kept), *values], names=[*kept, *new.names])
 

@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
 )
 NEVER = 1 << 62
 MAX_STATES = 250_000
-MAX_PIECES = 400_000
+MAX_PIECES = 250_000
 MAX_PIECE_CHARS = 64  # longer pieces hardly ever repeat and are not remembered
 LOOKAHEAD = 1024  # bytes after which final tokens of a long piece are emitted
 DECODE_CHUNK = 65_536  # tokens decoded at a time
