@@ -105,7 +105,7 @@ class _Reader:
     def string(self, what: str) -> tuple[np.ndarray, np.ndarray]:
         length = self.varint(10, what)
         self.fail(self.ok & (length < 0), f"negative length in {what}")
-        self.fail(self.ok & (self.pos + length > self.end), f"truncated in {what}")
+        self.fail(self.ok & (length > self.end - self.pos), f"truncated in {what}")
         length = np.where(self.ok, length, 0)
         start = self.pos.copy()
         self.pos = self.pos + length
@@ -325,18 +325,18 @@ _encode_driver = _encoder(DRIVER_FIELDS)
 def _finish(raw: Column, fields: list[tuple[str, str]]) -> Column:
     """Turn the raw decoder struct into typed fields plus ok/reason, checking UTF-8 in the JVM."""
     ok = raw["ok"]
-    reason = raw["reason"]
+    reasons = [raw["reason"]]
     out = []
     for name, kind in fields:
         if kind in ("string", "string?"):
             text = raw[name].cast("string")
             bad = text.isNotNull() & ~F.is_valid_utf8(text)
-            reason = F.when(ok & bad & reason.isNull(), F.lit(f"invalid UTF-8 in {name}")).otherwise(reason)
+            reasons.append(F.when(raw["ok"] & bad, F.lit(f"invalid UTF-8 in {name}")))
             ok = ok & ~bad
             out.append(text.alias(name))
         else:
             out.append(raw[name].alias(name))
-    return F.struct(*out, ok.alias("ok"), reason.alias("reason"))
+    return F.struct(*out, ok.alias("ok"), F.coalesce(*reasons).alias("reason"))
 
 
 def decode_values(df: DataFrame, fields: list[tuple[str, str]], keep: list[str], value: str = "value",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridepulse.schemas import MEASURE_DECIMALS
 
 # A request time parses only in this exact layout: date, 'T', time, optional 1-6 digit fraction.
-REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,6 +48,18 @@ def parse_request_time(c: Column | str) -> Column:
     return F.when(text.rlike(REQUEST_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zone-less time to another, as wall clocks count them.
+
+    The times are subtracted as they are. ``timestamp_diff`` would read them in the session's time
+    zone and be an hour off across a clock change.
+    """
+    gap = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    units = (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    parts = [F.extract(F.lit(unit), gap).cast("double") * seconds for unit, seconds in units]
+    return parts[0] + parts[1] + parts[2] + parts[3]
+
+
 def demand_period(hour: Column | str) -> Column:
     """Demand period of an hour of day: rush, night, midday or quiet (null for a null hour)."""
     h = _col(hour)

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridepulse.functions.core import bucket_start, measure, no_nan
+from ridepulse.functions.core import bucket_start, measure, no_nan, seconds_between
 from ridepulse.operators.market import MARKET_WINDOW_MINUTES, OBSERVED_SURGE_SQL
 from ridepulse.operators.rides import PARSED_RIDES_SQL, with_event_time
 
 DEFAULT_MAX_GAP_MINUTES = 30
 
 
-def _seconds(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)
-
-
 _PIECE = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("seconds", T.DoubleType()),
@@ -55,7 +51,7 @@ def driver_status_durations(updates: DataFrame, max_gap_minutes: int = DEFAULT_M
     midnight = F.to_timestamp_ntz(F.date_add(day, 1).cast("string"))
 
     def piece(on, start, end):
-        return F.struct(on.alias("day"), _seconds(start, end).alias("seconds"))
+        return F.struct(on.alias("day"), seconds_between(start, end).alias("seconds"))
 
     pieces = F.when(
         F.col("end_at") > midnight,
@@ -110,28 +106,28 @@ FROM w"""
 def driver_shift_adherence(updates: DataFrame, roster: DataFrame) -> DataFrame:
     """Per roster driver: position reports, reports inside the roster's shift hours, and their
     share. In shift means (hour of sent_at - shift_start) mod 24 < shift_duration, wrapping
-    past midnight. Reports of drivers missing from the roster are left out.
+    past midnight. Drivers without a report have 0 and no share; reports of drivers missing from
+    the roster are left out.
 
-    The roster has one row per driver; adaptive execution broadcasts it when small, and the
-    per-driver counts are pre-combined in each task before the shuffle, so one very busy
-    driver does not become one large group."""
+    Reports are first counted per driver and hour of day, so at most 24 rows a driver meet the
+    roster."""
     shifts = roster.select("driver_id", F.col("shift_start").alias("roster_start"),
                            F.col("shift_duration").alias("roster_duration"))
-    reports = updates.where(F.col("sent_at").isNotNull()).select("driver_id", F.hour("sent_at").alias("h"))
-    joined = reports.join(shifts, "driver_id", "inner")
+    reports = updates.where(F.col("sent_at").isNotNull()).groupBy("driver_id", F.hour("sent_at").alias("h")).agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = shifts.join(reports, "driver_id", "left")
     inside = F.pmod(F.col("h") - F.col("roster_start"), F.lit(24)) < F.col("roster_duration")
     return joined.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count_if(inside).alias("in_shift_reports"),
-    ).withColumn("in_shift_share", F.col("in_shift_reports") / F.col("reports"))
+        F.coalesce(F.sum("n"), F.lit(0)).alias("reports"),
+        F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0)).alias("in_shift_reports"),
+    ).withColumn("in_shift_share", F.try_divide("in_shift_reports", "reports"))
 
 
-DRIVER_SHIFT_ADHERENCE_SQL = """SELECT u.driver_id, count(*) AS reports,
+DRIVER_SHIFT_ADHERENCE_SQL = """SELECT d.driver_id, count(u.sent_at) AS reports,
   count(*) FILTER (WHERE ((hour(u.sent_at) - d.shift_start) % 24 + 24) % 24 < d.shift_duration) AS in_shift_reports,
-  count(*) FILTER (WHERE ((hour(u.sent_at) - d.shift_start) % 24 + 24) % 24 < d.shift_duration)::DOUBLE / count(*)
-    AS in_shift_share
-FROM driver_updates u JOIN drivers d ON u.driver_id = d.driver_id
-WHERE u.sent_at IS NOT NULL GROUP BY u.driver_id"""
+  count(*) FILTER (WHERE ((hour(u.sent_at) - d.shift_start) % 24 + 24) % 24 < d.shift_duration)::DOUBLE
+    / nullif(count(u.sent_at), 0) AS in_shift_share
+FROM drivers d LEFT JOIN driver_updates u ON u.driver_id = d.driver_id GROUP BY d.driver_id"""
 
 
 def surge_drift(rides: DataFrame, surge: DataFrame, window_minutes: int = MARKET_WINDOW_MINUTES) -> DataFrame:

@@ -19,7 +19,7 @@ def driver_workload(rides: DataFrame) -> DataFrame:
     Rides without a driver are left out before grouping so that they cannot pile up on a null
     key. Drivers sharing a name are one name, as riders see them.
     """
-    timed = rides if "hour" in rides.columns else filter_rides(rides)
+    timed = filter_rides(rides)
     return (
         timed.where(F.col("driver_name").isNotNull())
         .groupBy("driver_name")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.avro import decode_values, encode_driver_value, encode_ride_value
-from ridepulse.functions.core import parse_request_time
+from ridepulse.functions.core import parse_request_time, seconds_between
 from ridepulse.schemas import DRIVER_COLUMNS, DRIVER_FIELDS, ENVELOPE_COLUMNS, RIDE_COLUMNS, RIDE_FIELDS
 from ridepulse.sources.tables import union_batches
 
@@ -84,7 +84,7 @@ def timed_ride_messages(decoded: DataFrame) -> DataFrame:
         parse_request_time(F.col("record.timestamp")).alias("event_time"),
         F.col("timestamp").alias("arrived"),
     )
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("arrived")) / F.lit(1e6)
+    delay = seconds_between("event_time", "arrived")
     return rows.where(F.col("event_time").isNotNull()).withColumn("delay_s", delay)
 
 

@@ -17,7 +17,7 @@ HOURS_OF_DAY = 24
 
 
 def _filtered(rides: DataFrame) -> DataFrame:
-    return rides if "hour" in rides.columns else filter_rides(rides)
+    return filter_rides(rides)
 
 
 def ride_kpis(rides: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ model learns what a normal fare is from the ride's own features and flags fares
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -24,17 +26,18 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.core import measure
 from ridepulse.operators.rides import with_event_time
-from ridepulse.session import checkpoint_root
+from ridepulse.session import work_dir
 
 DEFAULT_THRESHOLD = 6.0
 TRIM_AT = 4.0  # residuals beyond this many robust spreads leave the second fit
 MAD_TO_SIGMA = 1.4826
+INPUTS = ["vehicle_type", "hour_f", "surged_km", "ride_min", "pickup_km", "fare"]
 
 
 def fare_features(rides: DataFrame) -> DataFrame:
-    """Rides with the model's raw inputs; rides missing any input are left out."""
+    """Every ride with the model's raw inputs."""
     t = with_event_time(rides)
-    feats = t.select(
+    return t.select(
         "request_id",
         "vehicle_type",
         F.col("hour").cast("double").alias("hour_f"),
@@ -43,7 +46,6 @@ def fare_features(rides: DataFrame) -> DataFrame:
         measure("pickup_distance_km").alias("pickup_km"),
         measure("fare_euros").alias("fare"),
     )
-    return feats.dropna(subset=["vehicle_type", "hour_f", "surged_km", "ride_min", "pickup_km", "fare"])
 
 
 def feature_pipeline() -> Pipeline:
@@ -89,39 +91,64 @@ def _fit(feats: DataFrame, trim_at: float) -> PipelineModel | None:
     return PipelineModel(stages=features.stages + [final])
 
 
-def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> PipelineModel | None:
-    """Fit on all rides, then refit without the gross outliers of the first fit; None when no
-    ride has all the model's inputs.
+@dataclass(frozen=True)
+class FareModel:
+    """The fitted pipeline and, per vehicle type, the robust spread of the fares it was fitted on."""
+
+    pipeline: PipelineModel
+    spread: dict[str, float]
+
 
-    The features are checkpointed to the session's checkpoint folder once, so the several
-    fitting passes read a few numeric columns instead of re-deriving them from the rides.
-    """
-    checkpoint_root(rides.sparkSession)
-    return _fit(fare_features(rides).checkpoint(), trim_at)
+def _fitted(feats: DataFrame, trim_at: float) -> FareModel | None:
+    complete = feats.dropna(subset=INPUTS)
+    pipeline = _fit(complete, trim_at)
+    if pipeline is None:
+        return None
+    scored = _with_residual(pipeline, complete)
+    every = _robust_spread(scored.withColumn("vehicle_type", F.lit("all"))).first().spread
+    # a type with few rides is fitted too closely for its own spread to be a measure
+    return FareModel(pipeline, {kind: max(spread, every) for kind, spread in _robust_spread(scored).collect()})
+
+
+def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> FareModel | None:
+    """Fit on all rides, then refit without the gross outliers of the first fit; None when no
+    ride has all the model's inputs."""
+    return _fitted(_stored_features(rides), trim_at)
 
 
-SCORE_SCHEMA = ("request_id string, vehicle_type string, fare_euros double, expected_fare double, "
-                "residual double, score double, is_anomaly boolean")
+def _stored_features(rides: DataFrame) -> DataFrame:
+    """The features as a table in the work folder, so that each pass reads only the columns it
+    needs and does not derive them again."""
+    path = work_dir(rides.sparkSession, "fare_features")
+    feats = fare_features(rides)
+    feats.write.parquet(path)
+    return rides.sparkSession.read.schema(feats.schema).parquet(path)
 
 
-def _score(model: PipelineModel | None, feats: DataFrame, threshold: float) -> DataFrame:
+def _score(model: FareModel | None, feats: DataFrame, threshold: float) -> DataFrame:
+    unknown = F.lit(None).cast("double")
+    incomplete = feats if model is None else feats.where(F.greatest(*[F.col(c).isNull() for c in INPUTS]))
+    unscored = incomplete.select(
+        "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), unknown.alias("expected_fare"),
+        unknown.alias("residual"), unknown.alias("score"), F.lit(None).cast("boolean").alias("is_anomaly"))
     if model is None:
-        return feats.sparkSession.createDataFrame([], SCORE_SCHEMA)
-    scored = _with_residual(model, feats).select(
-        "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual")
+        return unscored
+    # one entry for each vehicle type seen in training
+    spreads = feats.sparkSession.createDataFrame(list(model.spread.items()), "vehicle_type string, spread double")
+    scored = _with_residual(model.pipeline, feats.dropna(subset=INPUTS)).join(spreads, "vehicle_type", "left")
     score = F.col("residual") / F.greatest(F.col("spread"), F.lit(0.01))
-    return scored.join(_robust_spread(scored), "vehicle_type", "left").select(
-        "request_id", "vehicle_type", "fare_euros", "expected_fare", "residual",
-        score.alias("score"), (score > threshold).alias("is_anomaly"))
+    return scored.select(
+        "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual",
+        score.alias("score"), (score > threshold).alias("is_anomaly")).unionByName(unscored)
 
 
-def score_fares(model: PipelineModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every scorable ride: stored and expected fare, residual, robust score and the flag."""
+def score_fares(model: FareModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every ride: stored and expected fare, residual, robust score and the flag. A ride's score
+    does not depend on the rides scored with it. Rides that lack an input have no score."""
     return _score(model, fare_features(rides), threshold)
 
 
 def fare_anomaly_model(rides: DataFrame, threshold: float = DEFAULT_THRESHOLD, trim_at: float = TRIM_AT) -> DataFrame:
     """Fit on the rides and score each of them, deriving the features once."""
-    checkpoint_root(rides.sparkSession)
-    feats = fare_features(rides).checkpoint()
-    return _score(_fit(feats, trim_at), feats, threshold)
+    feats = _stored_features(rides)
+    return _score(_fitted(feats, trim_at), feats, threshold)

@@ -3,7 +3,7 @@ full pricing of raw ride requests from observed positions and market."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.core import bucket_start, measure, rnd
@@ -177,10 +177,17 @@ def price_rides(requests: DataFrame, updates: DataFrame, roster: DataFrame, card
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RIDE_SCHEMA.fields])
 
 
+# What the ride record must have; a ride without a driver has null there, one without a rating NaN.
+REQUIRED_FIELDS = [c for c in RIDE_COLUMNS if c not in ("driver_name", "driver_rating_given")]
+
+
 def publishable(priced: DataFrame) -> DataFrame:
-    """Priced rides that the ride record can carry: every field but driver_name present."""
-    required = [c for c in RIDE_COLUMNS if c != "driver_name"]
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return priced.where(cond)
+    """Priced rides that the ride record can carry. A ride without a rating has NaN there."""
+    rating = F.coalesce(F.col("driver_rating_given"), F.lit(float("nan")).cast("float"))
+    return priced.dropna(subset=REQUIRED_FIELDS).withColumn("driver_rating_given", rating)
+
+
+def held_back(priced: DataFrame) -> DataFrame:
+    """The other priced rides: request_id and ``missing``, the fields that pricing could not fill."""
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS])
+    return priced.select("request_id", missing.alias("missing")).where("missing != ''")

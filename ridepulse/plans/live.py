@@ -40,15 +40,18 @@ def ingest_driver_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dual_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both landings as two named queries at once; per feed: messages read, rows landed and
-    messages quarantined."""
+    """Both landings as two named queries at once, listed by name, stopped and resumed from their
+    own checkpoints; per feed: messages read, rows landed and messages quarantined."""
     root = work_dir(spark, "dual_feed_ingest")
     running = jobs.start_dual_feed_landing(
+        stream_named_table(spark, data_dir, "ride_messages"),
+        stream_named_table(spark, data_dir, "driver_messages"), root)
+    jobs.stop_all({name: jobs.running_queries(spark)[name] for name in (q.name for q in running.values())})
+    resumed = jobs.start_dual_feed_landing(
         stream_named_table(spark, data_dir, "ride_messages"),
         stream_named_table(spark, data_dir, "driver_messages"), root, trigger=DRAIN)
-    for q in running.values():
+    for q in resumed.values():
         q.awaitTermination()
-    jobs.stop_all(running)
     tagged = []
     for feed_name, table, folder, landed_table in (
         ("rides", "ride_messages", f"{root}/ride_feed", jobs.landed_ride_table),
@@ -85,7 +88,7 @@ def windowed_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
                                           stream_named_table(spark, data_dir, "driver_updates"), root,
                                           trigger=DRAIN)
     q.awaitTermination()
-    return _or_empty(spark, jobs.windowed_table(spark, root),
+    return _or_empty(spark, jobs.demand_supply_table(spark, root),
                      "window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, drivers bigint, "
                      "gap bigint")
 

@@ -35,20 +35,19 @@ def prefix_scan(spark: SparkSession, prefix: str, schema: T.StructType) -> DataF
 
 
 def file_inventory(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per data file of a landed table: file name, size on storage and row count.
+    """One row per data file of a landed table, also of a partitioned one: file name, size on
+    storage and row count, 0 for a file without rows.
 
-    It uses the scan's hidden ``_metadata`` column, so the files listed are exactly those a
-    folder read includes (markers, logs and checkpoints excluded), and counting is a
-    distributed aggregation over the files' row groups.
+    Files are listed without reading their content, and rows are counted by the path of their
+    file. Markers, logs and checkpoints are left out, as in any read of the folder.
     """
-    return (
-        spark.read.schema(schema).parquet(path)
-        .select(F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_size").alias("file_size"))
-        .groupBy("file_name", "file_size")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("file_name", "file_size", "rows")
-    )
+    where = F.col("_metadata.file_path").alias("path")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", ANY_CASE_PARQUET).load(path).select(
+        where, F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("file_size"))
+    counts = spark.read.schema(schema).parquet(path).select(where).groupBy("path").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return files.join(counts, "path", "left").select(
+        "file_name", "file_size", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def roster_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -86,9 +85,9 @@ def land_by_date(df: DataFrame, path: str, date_col: str = "ride_date",
     """Write a table partitioned by a date column into a new folder; rows with a null date land
     in the default (unknown) partition.
 
-    There is no shuffle: every task writes the dates present in its own input split, so a busy
-    day is written by as many tasks as hold it, and no day can become one oversized task. Files
-    are capped at ``max_records_per_file`` rows; ``compact_folder`` merges small files later.
+    Rows are rebalanced by date first: adaptive execution splits a busy day over several tasks and
+    merges small days, so the number of files follows the data and not tasks times dates. Files
+    are capped at ``max_records_per_file`` rows.
     """
-    (df.write.option("maxRecordsPerFile", str(max_records_per_file))
+    (df.hint("rebalance", F.col(date_col)).write.option("maxRecordsPerFile", str(max_records_per_file))
        .partitionBy(date_col).parquet(path))

@@ -177,42 +177,16 @@ def _plausible_times(rides: DataFrame) -> DataFrame:
                    & (F.col("event_time") >= F.lit(EARLIEST_PLAUSIBLE_TIME).cast("timestamp_ntz")))
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _window_key(rows: DataFrame, time_col: str, window_minutes: int, lateness: str | None):
-    """Rows with a grouping column for their event-time window, and a function turning that
-    column into the window's zone-less start.
-
-    Without ``lateness`` the key is the bucket start itself and no row is ever dropped. With it,
-    the zone-less time is read as a UTC instant (no session time zone involved), watermarked by
-    ``lateness`` and windowed, so state for windows older than the watermark is evicted and
-    rows later than that are dropped.
-    """
-    if lateness is None:
-        return rows.withColumn("window_key", bucket_start(time_col, window_minutes)), F.col("window_key")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(time_col)))
-    keyed = rows.withColumn("event_instant", instant).withWatermark("event_instant", lateness).withColumn(
-        "window_key", F.window("event_instant", f"{window_minutes} minutes"))
-    start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("window_key.start")), _epoch())
-    return keyed, start
-
-
 def start_windowed_ride_metrics(rides: DataFrame, root: str, name: str = "windowed_ride_metrics",
-                                trigger: dict = CONTINUOUS, window_minutes: int = 60,
-                                lateness: str | None = None) -> StreamingQuery:
+                                trigger: dict = CONTINUOUS, window_minutes: int = 60) -> StreamingQuery:
     """Per event-time window: rides and mean ETA, fare, traffic and rating.
 
-    By default late rows are never dropped, so there is no watermark: the state holds one
-    small aggregate per window and every batch upserts the windows it changed. ``lateness``
-    (such as "2 days") bounds the state for very long-running streams at the price of dropping
-    rows that arrive later than that.
+    Late rows are never dropped, so there is no watermark: the state holds one small aggregate
+    per window and every batch upserts the windows it changed.
     """
     paths = StreamPaths.under(root)
-    keyed, start = _window_key(_plausible_times(rides), "event_time", window_minutes, lateness)
     agg = (
-        keyed.groupBy("window_key")
+        _plausible_times(rides).groupBy(bucket_start("event_time", window_minutes).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("rides"),
             F.avg(no_nan("pickup_eta_min")).alias("avg_eta"),
@@ -220,7 +194,6 @@ def start_windowed_ride_metrics(rides: DataFrame, root: str, name: str = "window
             F.avg(no_nan("traffic_delay_multiplier")).alias("avg_traffic"),
             F.avg(no_nan("driver_rating_given")).alias("avg_rating"),
         )
-        .select(start.alias("window_start"), "rides", "avg_eta", "avg_fare", "avg_traffic", "avg_rating")
     )
     table = VersionedTable(rides.sparkSession, paths.output)
     writer = agg.writeStream.outputMode("update").foreachBatch(table.merge_batches(replace_by_key(["window_start"])))
@@ -238,27 +211,40 @@ def windowed_table(spark: SparkSession, root: str, window_minutes: int = 60) ->
 
 def start_windowed_demand_supply(rides: DataFrame, updates: DataFrame, root: str,
                                  name: str = "windowed_demand_supply", trigger: dict = CONTINUOUS,
-                                 window_minutes: int = 60, lateness: str | None = None) -> StreamingQuery:
-    """Per event-time window, ride requests against distinct reporting drivers.
+                                 window_minutes: int = 60) -> StreamingQuery:
+    """Lands, per event-time window, ride requests and the drivers that reported.
 
-    Both streams are tagged and unioned into one aggregation; the distinct drivers of a
-    window are kept as a set in its state, which grows with the fleet, not with the updates.
-    ``lateness`` works as in ``start_windowed_ride_metrics``; with two inputs the watermark
-    follows the slower one.
+    Each micro-batch adds its own request count and its distinct drivers for each window, and
+    ``demand_supply_table`` counts them together on reading. So the stream keeps no state, late
+    rows always count, and no window's fleet is ever held in one row.
     """
     paths = StreamPaths.under(root)
-    ride_rows = _plausible_times(rides).select(
-        F.col("event_time").alias("t"), F.lit(1).alias("is_ride"), F.lit(None).cast("string").alias("driver_id"))
-    update_rows = updates.where(F.col("sent_at").isNotNull()).select(
-        F.col("sent_at").alias("t"), F.lit(0).alias("is_ride"), "driver_id")
-    keyed, start = _window_key(ride_rows.unionByName(update_rows), "t", window_minutes, lateness)
-    agg = keyed.groupBy("window_key").agg(
-        F.sum("is_ride").cast("bigint").alias("requests"),
-        F.size(F.collect_set("driver_id")).cast("bigint").alias("drivers"),
-    ).select(start.alias("window_start"), "requests", "drivers", (F.col("requests") - F.col("drivers")).alias("gap"))
-    table = VersionedTable(rides.sparkSession, paths.output)
-    writer = agg.writeStream.outputMode("update").foreachBatch(table.merge_batches(replace_by_key(["window_start"])))
-    return _start(writer, name, paths.checkpoint, trigger)
+    ride_rows = _plausible_times(rides).select(F.col("event_time").alias("t"), F.lit(None).cast("string").alias("driver_id"))
+    update_rows = updates.where(F.col("sent_at").isNotNull() & F.col("driver_id").isNotNull()).select(
+        F.col("sent_at").alias("t"), "driver_id")
+    tagged = ride_rows.unionByName(update_rows).select(bucket_start("t", window_minutes).alias("window_start"), "driver_id")
+
+    table = VersionedTable(rides.sparkSession, paths.output, keep_all=True)
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        # a replayed batch is written again with the same rows, and readers take one attempt
+        table.write(batch.groupBy("window_start", "driver_id").agg(F.count(F.lit(1)).alias("n")), epoch_id)
+
+    return _start(tagged.writeStream.foreachBatch(land), name, paths.checkpoint, trigger)
+
+
+def demand_supply_table(spark: SparkSession, root: str, window_minutes: int = 60) -> DataFrame | None:
+    """Per window: requests, distinct reporting drivers and the gap, over all landed batches."""
+    batches = VersionedTable(spark, StreamPaths.under(root).output).versions()
+    if not batches:
+        return None
+    pairs = spark.read.schema("window_start timestamp_ntz, driver_id string, n bigint").parquet(*batches.values())
+    requests = F.coalesce(F.sum(F.when(F.col("driver_id").isNull(), F.col("n"))), F.lit(0))
+    end = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
+    return pairs.groupBy("window_start").agg(
+        requests.alias("requests"), F.count_distinct("driver_id").alias("drivers")).select(
+        "window_start", end.alias("window_end"), "requests", "drivers",
+        (F.col("requests") - F.col("drivers")).alias("gap")).orderBy("window_start")
 
 
 _WINDOWED_RIDES_SQL = f"""WITH {PARSED_RIDES_SQL},

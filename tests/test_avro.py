@@ -178,3 +178,26 @@ def test_spark_round_trip_and_rejects(spark):
     rejects = feed.rejected_messages(decoded).orderBy("offset").collect()
     assert [r.offset for r in rejects] == [1, 2, 3]
     assert rejects[2].reason.startswith("invalid UTF-8")
+
+
+def _zigzag(n):
+    n, out = (n << 1) ^ (n >> 63), bytearray()
+    while n > 0x7F:
+        out.append(n & 0x7F | 0x80)
+        n >>= 7
+    return bytes([*out, n])
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.one_of(
+    st.binary(max_size=80),
+    st.builds(lambda n, rest: _zigzag(n) + rest, st.integers(2**62, 2**63 - 1), st.binary(max_size=30)),
+    st.builds(lambda a, n: _zigzag(len(a)) + a + _zigzag(n), st.binary(max_size=9), st.integers(2**63 - 99, 2**63 - 1)),
+), min_size=1, max_size=6))
+def test_no_bytes_break_a_batch(values):
+    good = plain_decode(b"", RIDE_FIELDS)
+    for fields in (RIDE_FIELDS, DRIVER_FIELDS):
+        decoded = decode_batch(pa.array(values, pa.binary()), fields).to_pylist()
+        assert len(decoded) == len(values) and good is None
+        for value, record in zip(values, decoded):
+            assert not record["ok"] or plain_decode(value, fields) is not None

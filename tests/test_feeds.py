@@ -75,8 +75,11 @@ def test_published_payloads_decode_to_the_priced_rides(spark, sf0001):
     decoded = feed.landed_rides(feed.decode_ride_messages(published.select(
         "topic", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp_ntz").alias("timestamp"), "value")))
-    priced = pricing.publishable(reports.price_rides(spark, sf0001))
-    assert decoded.count() == priced.count()
+    every = reports.price_rides(spark, sf0001)
+    unrated = every.where("driver_rating_given is null")
+    priced = pricing.publishable(every)
+    assert decoded.count() + feeds.held_back_rides(spark, sf0001).count() == every.count()
+    assert priced.join(unrated, "request_id", "left_semi").where(~F.isnan("driver_rating_given")).count() == 0
     assert decoded.exceptAll(priced).count() == 0
 
 

@@ -4,7 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.functions.core import bucket_start, demand_period, parse_request_time, rnd
+from ridepulse.functions.core import bucket_start, demand_period, parse_request_time, rnd, seconds_between
 from ridepulse.functions.geo import ellipsoid_km, grid_cell
 from ridepulse.functions.tariff import clamp_rating, fare, ride_minutes, surge_multiplier, traffic_multiplier
 from ridepulse.operators.pricing import fares, ride_times, traffic_levels
@@ -111,3 +111,18 @@ def test_rules_return_null_on_missing_inputs(spark):
     ).collect()
     assert [r.c for r in got] == [None, None, 3.0, 5.0]
     assert all(r.f is None and r.m is None and r.t is None for r in got)
+
+
+def test_request_time_with_a_trailing_newline_does_not_parse(spark):
+    rows = spark.createDataFrame([("2025-04-14T10:00:00",), ("2025-04-14T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_request_time("t")).collect()] == [False, True]
+
+
+def test_seconds_between_ignores_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        row = spark.sql("select timestamp_ntz'2025-03-30 01:50:00' a, timestamp_ntz'2025-03-30 02:10:00.5' b")
+        assert row.select(seconds_between("a", "b"), seconds_between("b", "a")).first()[:] == (1200.5, -1200.5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -26,3 +26,14 @@ def test_held_out_fares_are_scored_like_the_audit(spark, sf001):
     typical = scored.where(~F.col("request_id").isin(list(gross))).agg(
         F.percentile_approx(F.abs("residual"), 0.5).alias("m")).first().m
     assert typical < 1.0
+
+
+def test_every_ride_gets_a_row_and_the_same_score_alone(spark, sf001):
+    rides = read_table(spark, sf001, "rides")
+    model = fit_fare_model(rides)
+    scored = score_fares(model, rides)
+    assert scored.count() == rides.count()
+    assert scored.where("score is null").count() == scored.where("expected_fare is null").count() > 0
+    worst = scored.orderBy(F.desc("score")).first()
+    alone = score_fares(model, rides.where(F.col("request_id") == worst.request_id)).first()
+    assert alone.is_anomaly and abs(alone.score - worst.score) < 1e-6

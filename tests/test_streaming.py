@@ -92,7 +92,7 @@ def test_windowed_demand_supply_matches_batch(spark, sf0001, scratch):
     q = jobs.start_windowed_demand_supply(stream_table(spark, rides_src, RIDE_SCHEMA, 1),
                                           stream_table(spark, ups_src, DRIVER_UPDATE_SCHEMA, 1), root, trigger=DRAIN)
     q.awaitTermination()
-    assert_same_rows(jobs.windowed_table(spark, root).collect(),
+    assert_same_rows(jobs.demand_supply_table(spark, root).collect(),
                      duck_over_folder(sf0001).execute(jobs.WINDOWED_DEMAND_SUPPLY_SQL).fetchall())
 
 
@@ -160,21 +160,19 @@ def test_long_running_landings_can_be_listed_and_stopped(spark, sf0001, scratch)
     assert not {"land_ride_feed", "land_driver_feed"} & set(jobs.running_queries(spark))
 
 
-@pytest.mark.parametrize("lateness, complete", [("3650 days", True), ("0 seconds", False)])
-def test_lateness_bounds_state_by_dropping_late_rows(spark, sf0001, scratch, lateness, complete):
-    src = os.path.join(scratch, "rides")
-    # newest rows first: with no allowed lateness every later file is too late
-    _split(f"{sf0001}/rides.parquet", src, 3, sort_by="timestamp", descending=True)
-    root = os.path.join(scratch, "windowed")
-    stream = stream_table(spark, src, RIDE_SCHEMA, max_files_per_trigger=1)
-    jobs.start_windowed_ride_metrics(stream, root, trigger=DRAIN, lateness=lateness).awaitTermination()
-    got = jobs.windowed_table(spark, root).collect()
-    want = duck_over_folder(sf0001).execute(jobs.WINDOWED_RIDE_METRICS_SQL).fetchall()
-    if complete:
-        assert_same_rows(got, want)
-    else:
-        assert 0 < sum(r.rides for r in got) < sum(r[2] for r in want)
-
+def test_late_rows_always_count(spark, sf0001, scratch):
+    # newest rows first, so that every later file is late
+    rides, updates = os.path.join(scratch, "rides"), os.path.join(scratch, "updates")
+    _split(f"{sf0001}/rides.parquet", rides, 3, sort_by="timestamp", descending=True)
+    _split(f"{sf0001}/driver_updates.parquet", updates, 3, sort_by="sent_at", descending=True)
+    rides, updates = stream_table(spark, rides, RIDE_SCHEMA, 1), stream_table(spark, updates, DRIVER_UPDATE_SCHEMA, 1)
+    jobs.start_windowed_ride_metrics(rides, f"{scratch}/metrics", trigger=DRAIN).awaitTermination()
+    jobs.start_windowed_demand_supply(rides, updates, f"{scratch}/supply", trigger=DRAIN).awaitTermination()
+    duck = duck_over_folder(sf0001)
+    assert_same_rows(jobs.windowed_table(spark, f"{scratch}/metrics").collect(),
+                     duck.execute(jobs.WINDOWED_RIDE_METRICS_SQL).fetchall())
+    assert_same_rows(jobs.demand_supply_table(spark, f"{scratch}/supply").collect(),
+                     duck.execute(jobs.WINDOWED_DEMAND_SUPPLY_SQL).fetchall())
 
 
 def test_landing_prunes_by_message_date(spark, sf0001, scratch):
