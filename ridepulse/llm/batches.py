@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +13,26 @@ ROWS_AT_ONCE = 256  # so that a task holds few texts in Python at a time
 
 TextFunction = Callable[[str | None], tuple]
 
+_kept: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, build: Callable[[], object]) -> object:
+    """What ``build`` gives, kept in this Python worker for later tasks that ask for the same key.
+
+    A worker keeps one thing only. Workers outlive a job, and the tables of an earlier one would
+    take the memory that the next one needs.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def forget_others(key: Hashable = None) -> None:
+    """Drop what the worker keeps, unless it is for ``key``."""
+    if key not in _kept:
+        _kept.clear()
+
 
 def without(docs: DataFrame, names: Iterable[str]) -> list[str]:
     """The columns of ``docs`` but for those that results will take the names of."""
@@ -21,12 +41,12 @@ def without(docs: DataFrame, names: Iterable[str]) -> list[str]:
 
 
 def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
-                text_column: str = "text") -> DataFrame:
+                text_column: str = "text", keeps: Hashable = None) -> DataFrame:
     """Each row with new columns computed from its text.
 
     ``fields`` is the DDL of the new columns. ``start`` runs once in a task and returns the
     function from a text (or None) to the new values. The other columns pass through; one named
-    like a new column is replaced by it. The step is opaque to the optimizer, so a later filter
+    like a new column is replaced by it. ``keeps`` is the key under which ``start`` keeps things. The step is opaque to the optimizer, so a later filter
     never makes it run twice.
     """
     new = StructType.fromDDL(fields)
@@ -34,6 +54,7 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
     types = [to_arrow_type(field.dataType) for field in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(keeps)
         function = start()
         for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
                       for at in range(0, len(whole), ROWS_AT_ONCE)):

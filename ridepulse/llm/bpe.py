@@ -16,12 +16,12 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from functools import lru_cache
+from functools import cached_property
 
 import regex
 from pyspark.sql import DataFrame
 
-from ridepulse.llm.batches import add_columns
+from ridepulse.llm.batches import add_columns, kept
 
 # How the text is cut into pieces before merging: contractions, words, numbers, other characters
 # and white space.
@@ -223,15 +223,19 @@ class Decoder:
         return "".join([*parts, utf8.decode(b"", final=True)])
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: bytes) -> Encoder:
-    """Kept between the tasks of a worker, so that the transducer keeps what it has learned."""
-    return Encoder(parse_ranks(vocabulary))
+class _Codec:
+    """Encoder and decoder of one vocabulary, each built when it is first needed."""
 
+    def __init__(self, vocabulary: bytes):
+        self.ranks = parse_ranks(vocabulary)
 
-@lru_cache(maxsize=1)
-def _decoder(vocabulary: bytes) -> Decoder:
-    return Decoder(parse_ranks(vocabulary))
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.ranks)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self.ranks)
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, text_column: str = "text") -> DataFrame:
@@ -241,17 +245,17 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text_column: str = "tex
     repeated rows stay; a column already named ``token_ids`` is replaced.
     """
     def start():
-        encode = _encoder(vocabulary).encode
+        encode = kept(vocabulary, lambda: _Codec(vocabulary)).encoder.encode
         return lambda text: (encode(text or ""),)
 
-    return add_columns(docs, "token_ids binary", start, text_column)
+    return add_columns(docs, "token_ids binary", start, text_column, keeps=vocabulary)
 
 
 def decode_documents(docs: DataFrame, vocabulary: bytes, ids_column: str = "token_ids") -> DataFrame:
     """Each row with ``decoded_text``, the text of its packed token ids; null ids give an empty
     text. A column already named ``decoded_text`` is replaced."""
     def start():
-        decode = _decoder(vocabulary).decode
+        decode = kept(vocabulary, lambda: _Codec(vocabulary)).decoder.decode
         return lambda ids: (decode(ids or b""),)
 
-    return add_columns(docs, "decoded_text string", start, ids_column)
+    return add_columns(docs, "decoded_text string", start, ids_column, keeps=vocabulary)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from ridepulse.llm.batches import forget_others
 from ridepulse.llm.spans import joined
 from ridepulse.llm.tables import saved, without_ids
 
@@ -64,6 +65,7 @@ def index_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and empty texts have no words; repeated rows are documents of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others()
         for batch in batches:
             texts = batch.column(text_column).to_pylist()
             at = 0
@@ -165,6 +167,7 @@ def search_index(segments: DataFrame, passages: Passages, slack: int = 0) -> Dat
         raise ValueError(f"passages and slack may span {GAP} words at most")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others()
         for batch in batches:
             for i in range(len(batch)):
                 first, positions, first_word, n_words = (

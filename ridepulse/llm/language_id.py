@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.batches import add_columns
+from ridepulse.llm.batches import add_columns, forget_others
 from ridepulse.llm.tables import saved
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -46,6 +46,7 @@ class LanguageModel:
 def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
     """(lang, size, gram, n) over all documents; each task sums its own counts before they move."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others()
         words: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):

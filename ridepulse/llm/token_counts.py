@@ -15,15 +15,14 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from ridepulse.llm.batches import add_columns
+from ridepulse.llm.batches import add_columns, kept
 
 CHUNK = 32_768  # characters; longer texts are huge
 OVERLAP = 512
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 MAX_WORD_CHARS = 64
 
 # White space as tokenizers define it, which leaves out four separators that Python counts in.
@@ -114,12 +113,6 @@ class _Words(dict):
         return count
 
 
-@lru_cache(maxsize=1)
-def _counter(tokenizer_json: str) -> TokenCounter:
-    """Kept between the tasks of a worker, with the words it has counted."""
-    return TokenCounter(tokenizer_json)
-
-
 def count_tokens(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
     """Each document with ``n_bytes`` (UTF-8) and ``n_tokens``.
 
@@ -127,7 +120,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text_column: str = "text"
     replaced.
     """
     def start():
-        count = _counter(tokenizer_json).count
+        count = kept(tokenizer_json, lambda: TokenCounter(tokenizer_json)).count
         return lambda text: (len((text or "").encode()), count(text or ""))
 
-    return add_columns(docs, "n_bytes long, n_tokens long", start, text_column)
+    return add_columns(docs, "n_bytes long, n_tokens long", start, text_column, keeps=tokenizer_json)
