@@ -93,10 +93,12 @@ def _fit(feats: DataFrame, trim_at: float) -> PipelineModel | None:
 
 @dataclass(frozen=True)
 class FareModel:
-    """The fitted pipeline and, per vehicle type, the robust spread of the fares it was fitted on."""
+    """The fitted pipeline and the robust spread of the fares it was fitted on, per vehicle type and
+    over all, which serves for types that were not there."""
 
     pipeline: PipelineModel
     spread: dict[str, float]
+    overall: float
 
 
 def _fitted(feats: DataFrame, trim_at: float) -> FareModel | None:
@@ -107,7 +109,7 @@ def _fitted(feats: DataFrame, trim_at: float) -> FareModel | None:
     scored = _with_residual(pipeline, complete)
     every = _robust_spread(scored.withColumn("vehicle_type", F.lit("all"))).first().spread
     # a type with few rides is fitted too closely for its own spread to be a measure
-    return FareModel(pipeline, {kind: max(spread, every) for kind, spread in _robust_spread(scored).collect()})
+    return FareModel(pipeline, {kind: max(spread, every) for kind, spread in _robust_spread(scored).collect()}, every)
 
 
 def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> FareModel | None:
@@ -136,7 +138,7 @@ def _score(model: FareModel | None, feats: DataFrame, threshold: float) -> DataF
     # one entry for each vehicle type seen in training
     spreads = feats.sparkSession.createDataFrame(list(model.spread.items()), "vehicle_type string, spread double")
     scored = _with_residual(model.pipeline, feats.dropna(subset=INPUTS)).join(spreads, "vehicle_type", "left")
-    score = F.col("residual") / F.greatest(F.col("spread"), F.lit(0.01))
+    score = F.col("residual") / F.greatest(F.coalesce("spread", F.lit(model.overall)), F.lit(0.01))
     return scored.select(
         "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual",
         score.alias("score"), (score > threshold).alias("is_anomaly")).unionByName(unscored)
