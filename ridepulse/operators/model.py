@@ -31,6 +31,7 @@ from ridepulse.session import work_dir
 DEFAULT_THRESHOLD = 6.0
 TRIM_AT = 4.0  # residuals beyond this many robust spreads leave the second fit
 MAD_TO_SIGMA = 1.4826
+MIN_RIDES = 30  # of a vehicle type, for its fares to be scored
 INPUTS = ["vehicle_type", "hour_f", "surged_km", "ride_min", "pickup_km", "fare"]
 
 
@@ -93,12 +94,11 @@ def _fit(feats: DataFrame, trim_at: float) -> PipelineModel | None:
 
 @dataclass(frozen=True)
 class FareModel:
-    """The fitted pipeline and the robust spread of the fares it was fitted on, per vehicle type and
-    over all, which serves for types that were not there."""
+    """The fitted pipeline and the robust spread of the fares it was fitted on, per vehicle type.
+    Types with too few rides to know a normal fare have no spread."""
 
     pipeline: PipelineModel
     spread: dict[str, float]
-    overall: float
 
 
 def _fitted(feats: DataFrame, trim_at: float) -> FareModel | None:
@@ -106,10 +106,9 @@ def _fitted(feats: DataFrame, trim_at: float) -> FareModel | None:
     pipeline = _fit(complete, trim_at)
     if pipeline is None:
         return None
-    scored = _with_residual(pipeline, complete)
-    every = _robust_spread(scored.withColumn("vehicle_type", F.lit("all"))).first().spread
-    # a type with few rides is fitted too closely for its own spread to be a measure
-    return FareModel(pipeline, {kind: max(spread, every) for kind, spread in _robust_spread(scored).collect()}, every)
+    common = complete.groupBy("vehicle_type").count().where(F.col("count") >= MIN_RIDES)
+    spread = _robust_spread(_with_residual(pipeline, complete)).join(common, "vehicle_type", "left_semi")
+    return FareModel(pipeline, dict(spread.collect()))
 
 
 def fit_fare_model(rides: DataFrame, trim_at: float = TRIM_AT) -> FareModel | None:
@@ -129,7 +128,11 @@ def _stored_features(rides: DataFrame) -> DataFrame:
 
 def _score(model: FareModel | None, feats: DataFrame, threshold: float) -> DataFrame:
     unknown = F.lit(None).cast("double")
-    incomplete = feats if model is None else feats.where(F.greatest(*[F.col(c).isNull() for c in INPUTS]))
+    scorable = F.lit(False) if model is None else F.coalesce(
+        F.col("vehicle_type").isin(list(model.spread)), F.lit(False))
+    for name in INPUTS:
+        scorable = scorable & F.col(name).isNotNull()
+    incomplete = feats.where(~scorable)
     unscored = incomplete.select(
         "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), unknown.alias("expected_fare"),
         unknown.alias("residual"), unknown.alias("score"), F.lit(None).cast("boolean").alias("is_anomaly"))
@@ -137,8 +140,8 @@ def _score(model: FareModel | None, feats: DataFrame, threshold: float) -> DataF
         return unscored
     # one entry for each vehicle type seen in training
     spreads = feats.sparkSession.createDataFrame(list(model.spread.items()), "vehicle_type string, spread double")
-    scored = _with_residual(model.pipeline, feats.dropna(subset=INPUTS)).join(spreads, "vehicle_type", "left")
-    score = F.col("residual") / F.greatest(F.coalesce("spread", F.lit(model.overall)), F.lit(0.01))
+    scored = _with_residual(model.pipeline, feats.where(scorable)).join(spreads, "vehicle_type")
+    score = F.col("residual") / F.greatest("spread", F.lit(0.01))
     return scored.select(
         "request_id", "vehicle_type", F.col("fare").alias("fare_euros"), "expected_fare", "residual",
         score.alias("score"), (score > threshold).alias("is_anomaly")).unionByName(unscored)
@@ -146,7 +149,8 @@ def _score(model: FareModel | None, feats: DataFrame, threshold: float) -> DataF
 
 def score_fares(model: FareModel | None, rides: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every ride: stored and expected fare, residual, robust score and the flag. A ride's score
-    does not depend on the rides scored with it. Rides that lack an input have no score."""
+    does not depend on the rides scored with it. Rides that lack an input, or whose vehicle type
+    the model hardly knows, have no score."""
     return _score(model, fare_features(rides), threshold)
 
 
