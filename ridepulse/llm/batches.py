@@ -29,9 +29,10 @@ def kept(key: Hashable, build: Callable[[], object]) -> object:
 
 
 def forget_others(key: Hashable = None) -> None:
-    """Drop what the worker keeps, unless it is for ``key``."""
+    """Drop what the worker keeps, unless it is for ``key``, and return unused memory."""
     if key not in _kept:
         _kept.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def without(docs: DataFrame, names: Iterable[str]) -> list[str]:
@@ -50,7 +51,7 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
     never makes it run twice.
     """
     new = StructType.fromDDL(fields)
-    kept = without(docs, new.names)
+    passed = without(docs, new.names)
     types = [to_arrow_type(field.dataType) for field in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +62,6 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
             rows = [function(text) for text in batch.column(text_column).to_pylist()]
             values = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, kept), *values], names=[*kept, *new.names])
+                [*map(batch.column, passed), *values], names=[*passed, *new.names])
 
-    return docs.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *new]))
+    return docs.mapInArrow(run, StructType([*(docs.schema[name] for name in passed), *new]))

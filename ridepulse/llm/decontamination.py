@@ -27,7 +27,7 @@ from ridepulse.llm.batches import forget_others
 from ridepulse.llm.spans import joined
 from ridepulse.llm.tables import saved, without_ids
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 BLOCK_BYTES = 32 << 20  # benchmark text searched, and held by a task, at a time
 WINDOW = 13
 GAP = 64  # free positions between documents, so that no passage spans two
