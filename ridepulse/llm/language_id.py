@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.batches import add_columns, forget_others
+from ridepulse.llm.batches import add_columns, forget_others, kept
 from ridepulse.llm.tables import saved
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -169,5 +170,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     ties go to the language first in the alphabet, and repeated rows stay. Columns already named
     like a result are replaced. The model, of bounded size, is sent to each executor once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    return add_columns(docs, "lang_pred string, score double", lambda: Predictor(sent.value).predict, text_column)
+    sent, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    return add_columns(docs, "lang_pred string, score double",
+                       lambda: kept(key, lambda: Predictor(sent.value)).predict, text_column, keeps=key)
