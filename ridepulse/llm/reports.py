@@ -13,6 +13,7 @@ from ridepulse.llm import (
     bpe,
     decontamination,
     language_id,
+    license_scan,
     personal_data,
     quality_rules,
     secret_scan,
@@ -50,6 +51,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("all_items") - F.size("items")).cast("long").alias("n_near"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, with their places and how their wording differs."""
+    found = F.col("licenses")
+    return license_scan.find_licenses(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size(found).cast("long").alias("n_found"),
+        F.concat_ws(",", F.array_sort(F.array_distinct(found["license"]))).alias("licenses"),
+        F.concat_ws(",", F.transform(found, lambda f: F.concat_ws(":", f["license"], f["start"], f["end"])))
+        .alias("spans"),
+        F.concat_ws(" ", F.flatten(found["differences"])).alias("differences"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: counts of the known forms, their digest, and all spans."""
     spans = F.col("secrets")
