@@ -3,7 +3,11 @@ driver roster, compaction and date-partitioned landing."""
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,26 +62,59 @@ def roster_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return reader.parquet(path)
 
 
-def compact_folder(spark: SparkSession, path: str, schema: T.StructType,
+def _versions_path(path: str) -> str:
+    return f"{path.rstrip('/')}.compacted"
+
+
+def _newest_version(spark: SparkSession, path: str) -> str | None:
+    """The last compacted version whose list of source files, written last, is complete."""
+    root = _versions_path(path)
+    complete = [name for name in fs.list_names(spark, root) if fs.exists(spark, f"{root}/{name}/sources/_SUCCESS")]
+    return f"{root}/{max(complete)}" if complete else None
+
+
+def _compacted_and_new(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """Every row of the folder, from the newest version and the files that came after it, and the
+    files of the folder that these rows stand for."""
+    base = path.rstrip("/")
+    files = [unquote(file) for file in spark.read.schema(schema).parquet(base).inputFiles()]
+    version = _newest_version(spark, base)
+    known = {row["file"] for row in spark.read.parquet(f"{version}/sources").collect()} if version else set()
+    new = [file for file in files if file not in known]
+    parts = [spark.read.schema(schema).parquet(f"{version}/rows")] if version else []
+    if new:
+        parts.append(spark.read.schema(schema).option("basePath", base).parquet(*new))
+    if not parts:
+        return spark.createDataFrame([], schema), files
+    return reduce(DataFrame.unionByName, [part.select(*schema.names) for part in parts]), files
+
+
+def compact_folder(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = (),
                    target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> str:
-    """Rewrite a folder of many small Parquet files into few large ones with the same rows.
+    """Copy the rows of a folder of many small Parquet files into a new version of few large files.
+
+    ``read_compacted`` reads the newest complete version and the files that landed since, so a
+    reader sees one file set or the next, never a mix. The folder itself is not touched: streams go
+    on landing into it, with their log, and nothing that arrives meanwhile is lost. Only names of
+    files pass through the driver, as in any listing of the folder.
 
-    The compacted copy is written next to the folder and swapped in only when complete: the
-    old folder is renamed aside (kept, never deleted) and the new one renamed into place, so a
-    reader sees the old file set or the new one, never a mix. The file count follows the data
-    size (``target_file_bytes`` per file), so the rewrite is one distributed pass without a
-    shuffle (``coalesce``). Returns the folder where the old files now are.
+    The version keeps the partition columns named in ``partition_by``. Otherwise its number of
+    files follows the data size, without a shuffle. Returns the version's folder.
     """
-    base = path.rstrip("/")
-    token = uuid.uuid4().hex[:12]
-    staging = f"{base}.compacting-{token}"
-    replaced = f"{base}.replaced-{token}"
-    size = fs.total_size(spark, base)
-    files = max(1, -(-size // target_file_bytes))
-    spark.read.schema(schema).parquet(base).coalesce(files).write.parquet(staging)
-    fs.rename(spark, base, replaced)
-    fs.rename(spark, staging, base)
-    return replaced
+    rows, files = _compacted_and_new(spark, path, schema)
+    version = f"{_versions_path(path)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        rows.hint("rebalance", *map(F.col, partition_by)).write.partitionBy(*partition_by).parquet(f"{version}/rows")
+    else:
+        count = max(1, -(-fs.total_size(spark, path) // target_file_bytes))
+        rows.coalesce(count).write.parquet(f"{version}/rows")
+    spark.createDataFrame([(file,) for file in files], "file string").coalesce(1).write.parquet(f"{version}/sources")
+    return version
+
+
+def read_compacted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row of a landed folder once, read from its newest compacted version where there is one."""
+    return _compacted_and_new(spark, path, schema)[0]
 
 
 def land_by_date(df: DataFrame, path: str, date_col: str = "ride_date",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ridepulse.operators import drivers, rides
 from ridepulse.schemas import RIDE_SCHEMA
 from ridepulse.sources import fs, landed
-from ridepulse.sources.tables import read_table
+from ridepulse.sources.tables import read_table, stream_table
+from ridepulse.streaming import jobs
 from tests.compare import assert_same_rows
 
 
@@ -50,11 +51,38 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf0001, scratch):
     folder = f"{scratch}/landed"
     table.repartition(12).write.parquet(folder)
     before = fs.count_data_files(spark, folder)
-    replaced = landed.compact_folder(spark, folder, RIDE_SCHEMA)
-    after = spark.read.schema(RIDE_SCHEMA).parquet(folder)
-    assert fs.count_data_files(spark, folder) < before
-    assert after.count() == table.count() and after.exceptAll(table).count() == 0
-    assert fs.count_data_files(spark, replaced) == before  # old files kept aside, not deleted
+    version = landed.compact_folder(spark, folder, RIDE_SCHEMA)
+    assert fs.count_data_files(spark, f"{version}/rows") < before
+    assert fs.count_data_files(spark, folder) == before
+    assert_same_rows(landed.read_compacted(spark, folder, RIDE_SCHEMA).collect(), table.collect())
+
+    table.limit(5).write.mode("append").parquet(folder)  # lands after the compaction
+    expected = table.unionByName(table.limit(5)).collect()
+    assert_same_rows(landed.read_compacted(spark, folder, RIDE_SCHEMA).collect(), expected)
+    landed.compact_folder(spark, folder, RIDE_SCHEMA)
+    assert_same_rows(landed.read_compacted(spark, folder, RIDE_SCHEMA).collect(), expected)
+
+
+def test_streams_go_on_landing_into_a_compacted_folder(spark, sf0001, scratch):
+    messages = read_table(spark, sf0001, "ride_messages")
+    schema = jobs.landing_schema(RIDE_SCHEMA)
+    source, root = f"{scratch}/topic", f"{scratch}/feed"
+
+    def land(part):
+        part.write.mode("append").parquet(source)
+        jobs.start_ride_feed_landing(stream_table(spark, source, messages.schema), root, trigger=jobs.DRAIN).awaitTermination()
+
+    def offsets():
+        rows = landed.read_compacted(spark, f"{root}/landed", schema)
+        return sorted((row["partition"], row["offset"]) for row in rows.collect())
+
+    early = F.col("offset") % 2 == 0
+    land(messages.where(early))
+    version = landed.compact_folder(spark, f"{root}/landed", schema, ["outcome", "message_date"])
+    assert any(name.startswith("outcome=") for name in os.listdir(f"{version}/rows"))
+    assert offsets() == sorted((r["partition"], r["offset"]) for r in messages.where(early).collect())
+    land(messages.where(~early))
+    assert offsets() == sorted((r["partition"], r["offset"]) for r in messages.collect())
 
 
 def test_date_partitions_read_back_exactly(spark, sf0001, scratch):
