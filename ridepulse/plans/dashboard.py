@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.core import no_nan
-from ridepulse.operators import geo, metrics
-from ridepulse.operators.rides import filter_rides
+from ridepulse.operators import drivers, geo, metrics
+from ridepulse.operators.rides import filter_rides, vehicle_types
 from ridepulse.session import work_dir
 from ridepulse.sources.tables import read_table
 
@@ -55,6 +55,7 @@ def dashboard_tables(pre: DataFrame, updates: DataFrame, top_n: int = 10) -> dic
         _mean("duration").alias("avg_duration_min"), _mean("rating").alias("avg_rating"))
     supply = metrics.supply_by_shift(updates.where(F.col("shift_start").between(0, 23)))
     demand = hourly.select("hour", F.col("Total_Rides").alias("Requested_Rides"))
+    top = workload.orderBy(F.desc("rides_served"), "driver_name").limit(top_n)
     return {
         "kpis": pre.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rides"),
@@ -68,7 +69,9 @@ def dashboard_tables(pre: DataFrame, updates: DataFrame, top_n: int = 10) -> dic
         .select("hour", "Requested_Rides", F.coalesce("Active_Drivers", F.lit(0)).alias("Active_Drivers"))
         .orderBy("hour"),
         "driver_workload": workload,
-        "top_drivers": workload.orderBy(F.desc("rides_served"), "driver_name").limit(top_n),
+        "top_drivers": top,
+        "driver_metrics_long": drivers.driver_metrics_long(top),
+        "driver_rating_bands": drivers.driver_rating_bands(top),
         "coverage_grid": geo.coverage_grid(updates),
         "fleet_centroid": geo.fleet_centroid(updates),
     }
@@ -79,7 +82,7 @@ def refresh_dashboard(spark: SparkSession, rides: DataFrame, updates: DataFrame,
     """Write every dashboard table under ``out`` and return (table, rows) for the run."""
     ride_pre = f"{out}/ride_preaggregate"
     ride_preaggregate(filter_rides(rides, lo, hi, types)).write.parquet(ride_pre)
-    tables = dashboard_tables(spark.read.parquet(ride_pre), updates)
+    tables = dashboard_tables(spark.read.parquet(ride_pre), updates) | {"vehicle_types": vehicle_types(rides)}
     summary = []
     for name, df in tables.items():
         df.write.parquet(f"{out}/{name}")

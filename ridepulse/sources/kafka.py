@@ -57,17 +57,21 @@ def kafka_source(spark: SparkSession, topic: str, options: dict[str, str], start
     ])
 
 
-def kafka_sink(payloads: DataFrame, topic: str, options: dict[str, str], checkpoint: str | None = None):
+def kafka_sink(payloads: DataFrame, topic: str, options: dict[str, str], checkpoint: str | None = None,
+               name: str | None = None, trigger: dict | None = None):
     """Publish unkeyed payloads (a ``value`` column) to a topic.
 
     A batch frame is written at once; a streaming frame returns a started query, which needs
-    a checkpoint folder.
+    a checkpoint folder. It is listed under ``name``, by default one made from the topic, and runs
+    by ``trigger``, by default as soon as there are new rows.
     """
     out = payloads.select(F.lit(None).cast("binary").alias("key"), "value")
     if payloads.isStreaming:
         writer: DataStreamWriter = out.writeStream.format("kafka").options(**options).option("topic", topic)
         if checkpoint is None:
             raise ValueError("a streaming publish needs a checkpoint folder")
-        return writer.option("checkpointLocation", checkpoint).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.queryName(name or f"publish_{topic}").option("checkpointLocation", checkpoint).start()
     out.write.format("kafka").options(**options).option("topic", topic).save()
     return None

@@ -10,6 +10,7 @@ Parquet files through ``sources.tables.stream_table``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from ridepulse.schemas import (
     RIDE_SCHEMA,
 )
 from ridepulse.sources import fs
+from ridepulse.sources.kafka import kafka_source
 from ridepulse.streaming.sinks import VersionedTable, replace_by_key
 
 CONTINUOUS = {"processingTime": "5 seconds"}
@@ -158,6 +160,18 @@ def start_dual_feed_landing(ride_messages: DataFrame, driver_messages: DataFrame
     }
 
 
+def start_topics_landing(spark: SparkSession, options: dict[str, str], root: str, ride_topic: str = "ride-requests",
+                         driver_topic: str = "driver-updates", trigger: dict = CONTINUOUS,
+                         source: Callable[[SparkSession, str, dict[str, str]], DataFrame] = kafka_source,
+                         ) -> dict[str, StreamingQuery]:
+    """Subscribe to both topics, decode them and land them as Parquet under ``root``.
+
+    ``options`` are those of the broker (``sources.kafka.kafka_options``). ``source`` opens a topic
+    as a stream of messages; another one may read them from elsewhere.
+    """
+    return start_dual_feed_landing(source(spark, ride_topic, options), source(spark, driver_topic, options), root, trigger)
+
+
 def running_queries(spark: SparkSession) -> dict[str, StreamingQuery]:
     """The session's active streaming queries by name."""
     return {q.name: q for q in spark.streams.active}

@@ -1,8 +1,10 @@
-"""Kafka adapters: option building only (no broker is reachable from tests)."""
+"""Kafka adapters: option building, and the topic landing with file streams in place of topics."""
 
 import pytest
 
 from ridepulse.sources.kafka import kafka_options, kafka_sink
+from ridepulse.sources.tables import read_table, stream_named_table
+from ridepulse.streaming import jobs
 
 
 def test_client_options_carry_the_kafka_prefix():
@@ -22,3 +24,17 @@ def test_streaming_publish_needs_a_checkpoint(spark):
     stream = spark.readStream.format("rate").load().selectExpr("CAST(CAST(value AS STRING) AS BINARY) AS value")
     with pytest.raises(ValueError):
         kafka_sink(stream, "ride-requests", kafka_options("localhost:9092"))
+
+
+def test_both_topics_land_every_message(spark, sf0001, scratch):
+    tables = {"ride-requests": "ride_messages", "driver-updates": "driver_messages"}
+    queries = jobs.start_topics_landing(
+        spark, {}, scratch, trigger=jobs.DRAIN,
+        source=lambda session, topic, options: stream_named_table(session, sf0001, tables[topic]))
+    for query in queries.values():
+        query.awaitTermination()
+    for folder, table, landed, is_ride in (("ride_feed", "ride_messages", jobs.landed_ride_table, True),
+                                           ("driver_feed", "driver_messages", jobs.landed_driver_table, False)):
+        root = f"{scratch}/{folder}"
+        rejected = jobs.quarantine_table(spark, root, is_ride).count()
+        assert landed(spark, root).count() + rejected == read_table(spark, sf0001, table).count()

@@ -158,7 +158,10 @@ def test_dashboard_tables_agree_with_direct_reports(spark, sf0001):
     r = read_table(spark, sf0001, "rides")
     tables = dashboard_tables(ride_preaggregate(rides.filter_rides(r)), read_table(spark, sf0001, "driver_updates"))
     assert_same_rows(tables["hourly_metrics"].collect(), metrics.hourly_metrics(r).collect())
-    assert_same_rows(tables["top_drivers"].collect(), drivers.top_drivers(r).collect())
+    top = drivers.top_drivers(r)
+    assert_same_rows(tables["top_drivers"].collect(), top.collect())
+    assert_same_rows(tables["driver_metrics_long"].collect(), drivers.driver_metrics_long(top).collect())
+    assert_same_rows(tables["driver_rating_bands"].collect(), drivers.driver_rating_bands(top).collect())
     assert tables["peak_hour"].first().peak_hour == metrics.peak_hour(r).first().peak_hour
     direct = metrics.ride_kpis(r).first()
     assert_same_rows(tables["kpis"].collect(), [tuple(direct)])
