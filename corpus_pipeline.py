@@ -43,9 +43,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     ``round_trip`` tells whether the decoded text equals the document's.
     """
-    vocabulary = bpe.read_vocabulary()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_and_decode(docs, bpe.read_vocabulary()).select(
         *docs.columns, "token_ids", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

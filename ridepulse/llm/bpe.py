@@ -259,3 +259,22 @@ def decode_documents(docs: DataFrame, vocabulary: bytes, ids_column: str = "toke
         return lambda ids: (decode(ids or b""),)
 
     return add_columns(docs, "decoded_text string", start, ids_column, keeps=vocabulary)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: bytes, text_column: str = "text") -> DataFrame:
+    """Each document with ``token_ids`` and with ``decoded_text``, the text that decoding them gives.
+
+    The result is that of encoding and then decoding the documents. Both happen in one step, so
+    that a task needs one Python process and one copy of the vocabulary instead of two.
+    """
+    def start():
+        codec = kept(vocabulary, lambda: _Codec(vocabulary))
+        encode, decode = codec.encoder.encode, codec.decoder.decode
+
+        def both(text: str | None) -> tuple[bytes, str]:
+            ids = encode(text or "")
+            return ids, decode(ids)
+
+        return both
+
+    return add_columns(docs, "token_ids binary, decoded_text string", start, text_column, keeps=vocabulary)

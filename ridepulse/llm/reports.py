@@ -80,8 +80,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that decoding them gives."""
     vocabulary = bpe.read_vocabulary()
-    encoded = bpe.encode_documents(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode_documents(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    return bpe.encode_and_decode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 

@@ -34,6 +34,10 @@ def test_documents_encode_and_decode_exactly(odd_docs, small_docs, vocabulary, r
         for row in rows:
             assert ids_of(row.token_ids) == reference.encode_ordinary(row.text or "")
             assert row.decoded_text == (row.text or "")
+        at_once = bpe.encode_and_decode(docs, vocabulary).select("doc_id", "token_ids", "decoded_text")
+        assert sorted(map(str, at_once.collect())) == sorted(
+            str(row) for row in bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+            .select("doc_id", "token_ids", "decoded_text").collect())
 
 
 def test_any_text_encodes_like_the_library(vocabulary, reference):
