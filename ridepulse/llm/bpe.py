@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 NEVER = 1 << 62
-MAX_STATES = 200_000
+MAX_STATES = 100_000
 MAX_PIECES = 150_000
 MAX_PIECE_CHARS = 64  # longer pieces hardly ever repeat and are not remembered
 LOOKAHEAD = 1024  # bytes after which final tokens of a long piece are emitted
