@@ -2,19 +2,20 @@
 strictly before the request time.
 
 A plain ``Window.partitionBy("driver_name")`` would send every row of one name to one task, and
-one shared fleet login can carry a large share of all rides. So the join runs in time buckets:
-
-1. Rides and updates are unioned and windowed per (driver name, time bucket). Within a bucket a
-   running ``last(..., ignorenulls)`` gives each ride the latest earlier update of that bucket.
-   Rides sort before updates of the same instant, which makes the match strictly-before.
-2. For rides with no earlier update in their own bucket, the answer is the last update of the
-   latest earlier bucket. That comes from a per-(name, bucket) summary, whose size is names times
-   buckets and does not grow with the number of rides or updates per bucket.
-3. The summary answer joins back on (name, bucket); the window output is already partitioned on
-   those keys, so only the small side is shuffled for the join.
-
-Rides without a name or a parseable time never match; they skip the window so that they cannot
-form a single null-keyed group, and rejoin the result with null positions.
+one shared fleet login can carry a large share of all rides. But the answer depends only on the
+name and the request time, so the search runs on instants, not on rides:
+
+1. Rides and updates are reduced, before they are shuffled, to one row per (driver name, time)
+   with the position reported then, if any, and whether a ride asks for that time. However many
+   rides a name has, it has no more instants than there are different times.
+2. Within a time bucket a running ``last(..., ignorenulls)`` over the earlier instants finds the
+   position. For times with no earlier report in their bucket it is the last one of the latest
+   earlier bucket, from a summary with one row per (name, bucket).
+3. The positions join back to the rides on (name, time), which spreads the rides of one name over
+   as many keys as it has request times.
+
+Rides without a name or a parseable time never match. Their join keys are spread out, so that they
+do not form a single null-keyed group.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from ridepulse.functions.tariff import AVERAGE_SPEED_KMH
 from ridepulse.operators.geo import ELLIPSOID_KM_SQL
 from ridepulse.operators.rides import with_event_time
 
-# Time bucket of the as-of join: one driver name's rides are spread over one task group per
-# bucket, so a finer bucket bounds the busiest group; it only grows the small per-bucket summary.
+# Time bucket of the as-of join: one name's instants are spread over one group per bucket, so a
+# finer bucket bounds the busiest group; it only grows the small per-bucket summary.
 ASOF_BUCKET = "15 minutes"
 
 _POSITION = T.StructType(
@@ -58,73 +59,57 @@ def ride_driver_position(rides: DataFrame, updates: DataFrame, bucket: str = ASO
     """
     timed = rides if "event_time" in rides.columns else with_event_time(rides)
     ride_cols = ["request_id", "driver_name", "event_time", *keep]
-    has_key = F.col("driver_name").isNotNull() & F.col("event_time").isNotNull()
-
-    keyed_rides = timed.where(has_key).select(
-        F.col("driver_name").alias("k_name"),
-        _bucket("event_time", bucket).alias("k_bucket"),
-        F.col("event_time").alias("k_time"),
-        F.lit(0).alias("k_update"),
-        F.lit(None).cast(_POSITION).alias("pos"),
+    found = _positions_before(timed, updates, bucket)
+
+    # A null name matches nothing; the hash stands in for a missing time and only spreads the rows.
+    spread = F.timestamp_seconds(F.hash("request_id")).cast("timestamp_ntz")
+    asking = timed.select(
+        F.when(F.col("event_time").isNotNull(), F.col("driver_name")).alias("k_name"),
+        F.coalesce("event_time", spread).alias("k_time"),
         F.struct(*ride_cols).alias("ride"),
     )
-    ride_struct_type = keyed_rides.schema["ride"].dataType
-    keyed_updates = updates.where(F.col("driver_name").isNotNull() & F.col("sent_at").isNotNull()).select(
-        F.col("driver_name").alias("k_name"),
-        _bucket("sent_at", bucket).alias("k_bucket"),
-        F.col("sent_at").alias("k_time"),
-        F.lit(1).alias("k_update"),
-        F.struct(F.col("sent_at").alias("t"), F.col("latitude").alias("lat"),
-                 F.col("longitude").alias("lon")).alias("pos"),
-        F.lit(None).cast(ride_struct_type).alias("ride"),
+    return asking.join(found, ["k_name", "k_time"], "left").select(
+        *[F.col("ride")[c].alias(c) for c in ride_cols],
+        F.col("before.lat").alias("driver_latitude"),
+        F.col("before.lon").alias("driver_longitude"),
+        F.col("before.t").alias("update_time"),
     )
 
-    # 1. latest earlier update inside the ride's own bucket
-    in_bucket = (
-        Window.partitionBy("k_name", "k_bucket")
-        .orderBy("k_time", "k_update", "pos")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    stage1 = (
-        keyed_rides.unionByName(keyed_updates)
-        .withColumn("within", F.last("pos", ignorenulls=True).over(in_bucket))
-        .where(F.col("k_update") == 0)
-        .select("k_name", "k_bucket", "within", "ride")
-    )
 
-    # 2. last update of the latest earlier bucket, per (name, bucket) that has rides
-    summary = keyed_updates.groupBy("k_name", "k_bucket").agg(F.max("pos").alias("pos")).select(
-        "k_name", "k_bucket", F.lit(1).alias("k_kind"), "pos")
-    asks = keyed_rides.select("k_name", "k_bucket").distinct().select(
-        "k_name", "k_bucket", F.lit(0).alias("k_kind"), F.lit(None).cast(_POSITION).alias("pos"))
-    by_name = (
-        Window.partitionBy("k_name")
-        .orderBy("k_bucket", "k_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = (
-        asks.unionByName(summary)
-        .withColumn("before", F.last("pos", ignorenulls=True).over(by_name))
-        .where(F.col("k_kind") == 0)
-        .select("k_name", "k_bucket", "before")
+def _positions_before(timed: DataFrame, updates: DataFrame, bucket: str) -> DataFrame:
+    """k_name, k_time and ``before``, the last position reported earlier, for each name and time
+    that rides ask for."""
+    asks = timed.where(F.col("driver_name").isNotNull() & F.col("event_time").isNotNull()).select(
+        F.col("driver_name").alias("k_name"), F.col("event_time").alias("k_time"),
+        F.lit(True).alias("asked"), F.lit(None).cast(_POSITION).alias("pos"))
+    reports = updates.where(F.col("driver_name").isNotNull() & F.col("sent_at").isNotNull()).select(
+        F.col("driver_name").alias("k_name"), F.col("sent_at").alias("k_time"), F.lit(False).alias("asked"),
+        F.struct(F.col("sent_at").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+        .alias("pos"))
+    instants = (
+        asks.unionByName(reports)
+        .groupBy("k_name", "k_time")
+        .agg(F.max("asked").alias("asked"), F.max("pos").alias("pos"))
+        .withColumn("k_bucket", _bucket("k_time", bucket))
     )
 
-    # 3. join back on the window's own partitioning keys
-    matched = stage1.join(carried, ["k_name", "k_bucket"], "left").select(
-        "ride", F.coalesce("within", "before").alias("pos"))
-    keyed_out = matched.select(
-        *[F.col(f"ride.{c}").alias(c) for c in ride_cols],
-        F.col("pos.lat").alias("driver_latitude"),
-        F.col("pos.lon").alias("driver_longitude"),
-        F.col("pos.t").alias("update_time"),
+    def last_before(group: list[str], order: str):
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("pos", ignorenulls=True).over(earlier)
+
+    earlier_buckets = (
+        instants.groupBy("k_name", "k_bucket")
+        .agg(F.max("asked").alias("asked"), F.max("pos").alias("pos"))
+        .withColumn("carried", last_before(["k_name"], "k_bucket"))
+        .where("asked")
+        .select("k_name", "k_bucket", "carried")
     )
-    unkeyed_out = timed.where(~has_key | has_key.isNull()).select(
-        *ride_cols,
-        F.lit(None).cast("double").alias("driver_latitude"),
-        F.lit(None).cast("double").alias("driver_longitude"),
-        F.lit(None).cast("timestamp_ntz").alias("update_time"),
+    return (
+        instants.withColumn("within", last_before(["k_name", "k_bucket"], "k_time"))
+        .where("asked")
+        .join(earlier_buckets, ["k_name", "k_bucket"], "left")
+        .select("k_name", "k_time", F.coalesce("within", "carried").alias("before"))
     )
-    return keyed_out.unionByName(unkeyed_out)
 
 
 RIDE_DRIVER_POSITION_SQL_BODY = r"""

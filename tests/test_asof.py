@@ -74,6 +74,28 @@ def test_random_against_brute_force(spark):
     _check(spark, rides, updates)
 
 
+def test_one_name_with_most_rides_against_brute_force(spark):
+    rnd = random.Random(8)
+    start = dt.datetime(2025, 4, 14, 8)
+    updates = [("d1", rnd.choice(["Fleet", "Fleet", "A"]), round(rnd.uniform(40, 41), 6), -3.5, "available",
+                start + dt.timedelta(seconds=rnd.randrange(0, 3600, 20))) for _ in range(200)]
+    rides = [{"driver_name": "A" if i % 10 == 0 else "Fleet",
+              "timestamp": (start + dt.timedelta(seconds=rnd.randrange(0, 3600, 10))).isoformat()}
+             for i in range(600)]
+    _check(spark, rides, updates, bucket="15 minutes")
+
+
+def test_rides_are_reduced_before_the_search(spark, sf0001):
+    from ridepulse.sources.tables import read_table
+
+    found = ride_driver_position(read_table(spark, sf0001, "rides"), read_table(spark, sf0001, "driver_updates"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    assert len(windows) == 2 and not any("request_id" in line for line in windows)
+    assert plan.count("FileScan parquet") == 3  # the updates once, the rides to reduce and to answer
+
+
 @pytest.mark.parametrize("bucket", ["1 hour", "1 day"])
 def test_pickup_distance_is_null_without_position(spark, bucket):
     rides = rides_df(spark, ride_frame([{"driver_name": "Ghost"}, {}]))
