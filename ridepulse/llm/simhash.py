@@ -95,7 +95,7 @@ def tree_of_close(entries: list[int], max_bits: int) -> list[tuple[int, int]]:
     """A spanning tree of each group of entries that steps of at most ``max_bits`` bits connect.
     All entries agree outside of the bits in which any of them differ."""
     if len(entries) == 2:
-        return [(entries[0], entries[1])] if (entries[0] ^ entries[1]).bit_count() <= max_bits else []
+        return [(entries[0], entries[1])] if _distance(*entries) <= max_bits else []
     differing = 0
     for entry in entries:
         differing |= entry ^ entries[0]
@@ -107,13 +107,18 @@ def tree_of_close(entries: list[int], max_bits: int) -> list[tuple[int, int]]:
         while reached:
             here = reached.pop()
             near = left.intersection([here ^ step for step in steps]) if len(steps) < len(left) else \
-                {other for other in left if (here ^ other).bit_count() <= max_bits}
+                {other for other in left if _distance(here, other) <= max_bits}
             left -= near
             reached += near
             links += [(here, other) for other in near]
     return links
 
 
+def _distance(a: int, b: int) -> int:
+    """In how many of their 64 bits two signed values differ; ``bit_count`` alone ignores the sign."""
+    return ((a ^ b) & 0xFFFFFFFFFFFFFFFF).bit_count()
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 

@@ -62,6 +62,18 @@ def test_dense_lists_keep_every_link():
     assert all(root[a] == root[b] and (a ^ b).bit_count() <= 2 for a, b in trees)
 
 
+def test_links_across_the_sign_bit():
+    def signed(value):
+        return value - (1 << 64) if value >> 63 else value
+
+    base = random.Random(6).getrandbits(63)
+    for bit in range(63):
+        near, far = signed(base ^ (1 << 63 | 1 << bit)), signed(base ^ 0xFF << 56)
+        assert tree_of_close([base, near], 2) == [(base, near)]
+        assert [set(link) for link in tree_of_close([base, near, signed(base ^ 0xFF << 48)], 2)] == [{base, near}]
+        assert tree_of_close([base, far], 2) == []
+
+
 def test_long_texts_are_hashed_in_parts(monkeypatch):
     text = " ".join(f"w{i * i % 97}" for i in range(500))
     whole = fingerprint(text, 3)
