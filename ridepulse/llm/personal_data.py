@@ -29,7 +29,7 @@ KNOWN_KINDS = KINDS[:4]
 # Other identifiers: six characters or more with at least four digits.
 IDENTIFIER = r"(?<![A-Za-z0-9-])(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za-z0-9-]{6,}+"
 CONTEXT_CHARS = 48
-CONTEXT_WORDS = r"(\p{L}+)[^\p{L}]+(\p{L}+)[ :#=.\"'(]*$"
+CONTEXT_WORDS = r"(?:(\p{L}+)[^\p{L}]+)?(\p{L}+)[ :#=.\"'(]*$"
 
 ROUNDS = 3
 MIN_INSTANCES = 5  # known instances that a pattern needs
@@ -38,7 +38,10 @@ MIN_SCORE = 0.8
 
 def located(text: Column, pattern: str) -> Column:
     """The matches of a pattern with their places in code points and the text before each:
-    array of (start, end, value, before). Linear in the text's length."""
+    array of (start, end, value, before). Linear in the text's length.
+
+    ``before`` reaches back over earlier matches, each of which is a single 0 there: the letters of
+    an identifier are no words."""
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     nothing = F.from_json(F.lit("[]"), F.lit("array<struct<start: int, end: int, value: string, before: string>>"))
@@ -46,11 +49,14 @@ def located(text: Column, pattern: str) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["gap"])
         end = start + F.coalesce(F.char_length(pair["value"]), F.lit(0))
+        before = F.right(F.concat(done["past"], pair["gap"]), F.lit(CONTEXT_CHARS))
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+                        before.alias("before"))
+        return F.struct(end.alias("at"), F.concat(before, F.lit("0")).alias("past"),
+                        F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("past"), nothing.alias("spans"))
+    spans = F.aggregate(pairs, begin, add, lambda done: done["spans"])
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(nothing)
 
 
@@ -90,9 +96,10 @@ def known_forms(text: Column) -> Column:
 
 
 def lexical_patterns(before: Column) -> Column:
-    """The last two words and the last word before a place, in lower case."""
+    """The last two words and the last word before a place, in lower case, as far as there are any."""
     first, last = (F.lower(F.regexp_extract(before, CONTEXT_WORDS, i)) for i in (1, 2))
-    return F.when(before.rlike(CONTEXT_WORDS), F.array(F.concat_ws(" ", first, last), last)).otherwise(F.array())
+    return F.when(first != "", F.array(F.concat_ws(" ", first, last), last)).when(
+        last != "", F.array(last)).otherwise(F.array())
 
 
 def good_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:

@@ -97,6 +97,15 @@ def test_context_discovers_identifiers_that_no_known_form_covers(spark):
     assert found[8] == [("id", 17, 26)] and found[9] == []
 
 
+def test_one_word_labels_teach_and_find(spark):
+    # Invented addresses and numbers.
+    texts = [f"Contact: user{i}@example.com" for i in range(8)]
+    texts += ["Contact: ZX-993817", "Tax: 123456789; contact: X1234567", "Tax: AB123456"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: [(s.kind, s.start, s.end) for s in row.personal_data] for row in find_personal_data(docs).collect()}
+    assert found[8] == [("id", 9, 18)] and found[9] == [("id", 25, 33)] and found[10] == []
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.where(F.lit(False))
     assert find_secrets(none).count() == 0
