@@ -19,10 +19,41 @@ from pyspark.sql import DataFrame
 
 from ridepulse.llm.batches import add_columns
 
-# Licences and their usual wordings: short notices, file headers and permission texts. Years and
-# holders are left out, since they differ from text to text.
+# The parts of Creative Commons names, as written now and in older versions.
+CC_PARTS = {"BY": ("Attribution", "Attribution"), "NC": ("NonCommercial", "NonCommercial"),
+            "SA": ("ShareAlike", "Share Alike"), "ND": ("NoDerivatives", "NoDerivs")}
+CC_KINDS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+GNU_LICENSES = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+TAGGED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", *[name for name, _, _ in GNU_LICENSES])
+
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met"""
+BSD_TWO_CLAUSES = BSD_CONDITIONS + """: 1. Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
+
+
+def _gnu_header(work: str, license: str) -> str:
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the
+        GNU {license} Public License as published by the Free Software Foundation"""
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for kind in CC_KINDS:
+        spelled = {"-".join(CC_PARTS[part][i] for part in kind.split("-")) for i in (0, 1)}
+        for version in CC_VERSIONS:
+            for title in (f"CC {kind}", *[f"Creative Commons {name}" for name in sorted(spelled)]):
+                yield f"CC-{kind}-{version}", f"{title} {version}"
+
+
+# Licences and their usual wordings: titles, which also head the full texts, tags, file headers and
+# permission texts. Years and holders are left out, since they differ from text to text.
 WORDINGS = (
-    ("MIT", "the MIT License"),
+    ("MIT", "MIT License"),
+    ("MIT", "MIT licensed"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -33,31 +64,34 @@ WORDINGS = (
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies."""),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("BSD", """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met"""),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", BSD_TWO_CLAUSES),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", BSD_TWO_CLAUSES + """ 3. Neither the name of the copyright holder nor the names of
+        its contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission."""),
+    ("BSD", BSD_CONDITIONS),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
         this file except in compliance with the License. You may obtain a copy of the License at"""),
-    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
-    ("GPL-2.0", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "the GNU General Public License, version 3"),
-    ("GPL", """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation"""),
-    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
-    ("CC0-1.0", "under CC0 1.0"),
-    ("CC-BY-4.0", "under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "under CC BY-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "under CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-ND-4.0", "under CC BY-NC-ND 4.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("GPL", _gnu_header("program", "General")),
+    ("LGPL", _gnu_header("library", "Lesser General")),
+    ("AGPL", _gnu_header("program", "Affero General")),
+    *[(name, f"GNU {kind} Public License{before}{version}")
+      for name, kind, version in GNU_LICENSES for before in (", version ", " v")],
+    *[(name, f"SPDX-License-Identifier: {name}") for name in TAGGED],
+    ("CC0-1.0", "CC0 1.0"),
+    *_creative_commons(),
     ("All rights reserved", "All rights reserved"),
 )
 CUES = ("license", "licence", "licensed", "copyright", "redistribution", "redistribute", "reserved",
-        "permission", "permitted", "sublicense", "software", "cc", "cc0")
+        "permission", "permitted", "sublicense", "software", "cc", "cc0", "commons")
 DIFFERENT_SHARE = 0.1  # of a wording's words, rounded down: notices of a few words must be exact
 
 WORD = re.compile(r"\w+")
@@ -85,6 +119,7 @@ class Wording:
     def __init__(self, name: str, text: str):
         self.name = name
         self.words = plain_words(text)
+        self.distinct = frozenset(self.words)
         self.allowed = int(DIFFERENT_SHARE * len(self.words))
         dictionary = zstandard.ZstdCompressionDict(
             " ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -165,10 +200,16 @@ class LicenseScanner:
             yield passage, len(text)
 
     def ranked(self, words: list[str]) -> list[Wording]:
-        """The wordings by how much smaller they make the passage, largest reduction first."""
+        """The wordings by how much smaller they make the passage, largest reduction first.
+
+        Those of which the passage lacks more words than may differ are left out."""
+        present = frozenset(words)
+        possible = [w for w in self.wordings if len(w.distinct - present) <= w.allowed]
+        if len(possible) < 2:
+            return possible
         passage = " ".join(words).encode()
         alone = len(self.plain.compress(passage))
-        return sorted(self.wordings, key=lambda w: w.compressed_size(passage) - alone)
+        return sorted(possible, key=lambda w: w.compressed_size(passage) - alone)
 
     def in_passage(self, passage: list[Word]) -> Iterator[Found]:
         """The best wording found, then those in what is left on both sides of it."""

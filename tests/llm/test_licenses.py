@@ -41,10 +41,30 @@ def test_changed_words_are_listed(scan):
 
 
 def test_notices_of_other_versions_do_not_count(scan):
-    assert not scan("Licensed under the GNU General Public License, version 9, or CC BY 3.0.")
+    assert not scan("Licensed under the GNU General Public License, version 9, or CC BY 9.0.")
     assert not scan("A license to fish is reserved for members; copyright is explained below.")
 
 
+@pytest.mark.parametrize("text, name", [
+    ("MIT License\n\nCopyright (c) 2020", "MIT"),
+    ("Released under MIT license.", "MIT"),
+    ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache-2.0"),
+    ("Text is available under CC BY 3.0.", "CC-BY-3.0"),
+    ("Photo: CC BY-SA 3.0", "CC-BY-SA-3.0"),
+    ("Creative Commons Attribution 4.0 International", "CC-BY-4.0"),
+    ("Creative Commons Attribution-Share Alike 3.0 Unported", "CC-BY-SA-3.0"),
+    ("""This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+     License, or (at your option) any later version.""", "LGPL"),
+    ("""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Affero General Public License as published by the Free Software Foundation, either version 3 of the
+     License, or (at your option) any later version.""", "AGPL"),
+])
+def test_common_notices(scan, text, name):
+    assert [f.license for f in scan(text)] == [name]
+
+
 def test_many_notices_in_one_long_text(scan):
     source = random.Random(6)
     names, parts = [], []
