@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256  # so that a task holds few texts in Python at a time
 
 TextFunction = Callable[[str | None], tuple]
+TextsFunction = Callable[[list[str | None]], list[tuple]]
 
 _kept: dict[Hashable, object] = {}
 
@@ -47,9 +48,19 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
 
     ``fields`` is the DDL of the new columns. ``start`` runs once in a task and returns the
     function from a text (or None) to the new values. The other columns pass through; one named
-    like a new column is replaced by it. ``keeps`` is the key under which ``start`` keeps things. The step is opaque to the optimizer, so a later filter
-    never makes it run twice.
+    like a new column is replaced by it. ``keeps`` is the key under which ``start`` keeps things.
+    The step is opaque to the optimizer, so a later filter never makes it run twice.
     """
+    def start_all() -> TextsFunction:
+        function = start()
+        return lambda texts: [function(text) for text in texts]
+
+    return add_columns_at_once(docs, fields, start_all, text_column, keeps)
+
+
+def add_columns_at_once(docs: DataFrame, fields: str, start: Callable[[], TextsFunction],
+                        text_column: str = "text", keeps: Hashable = None) -> DataFrame:
+    """Like ``add_columns``, with a function that takes a list of texts and gives a list of values."""
     new = StructType.fromDDL(fields)
     passed = without(docs, new.names)
     types = [to_arrow_type(field.dataType) for field in new]
@@ -59,7 +70,7 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
         function = start()
         for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
                       for at in range(0, len(whole), ROWS_AT_ONCE)):
-            rows = [function(text) for text in batch.column(text_column).to_pylist()]
+            rows = function(batch.column(text_column).to_pylist())
             values = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, passed), *values], names=[*passed, *new.names])

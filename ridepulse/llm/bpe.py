@@ -7,8 +7,10 @@ any two neighbours alone leaves them apart. So every position of a piece has one
 the transducer only has to remember the boundaries at which a longer token may still begin. Tokens
 on which all of these agree are final and are emitted, so a long piece is never held back whole.
 
-A state is computed the first time it is met and then looked up, one dictionary access a byte.
-Tables are emptied when they reach a fixed size, so memory stays bounded on any text.
+A step is computed the first time it is met and then looked up in packed arrays. Pieces that a
+batch of texts brings for the first time run through the transducer side by side, a byte of each
+at a time. Tables are emptied when they reach a fixed size, also in the middle of a piece, and
+then keep what is in use, so memory stays bounded on any text.
 """
 
 from __future__ import annotations
@@ -16,12 +18,15 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import islice
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from ridepulse.llm.batches import add_columns, kept
+from ridepulse.llm.batches import add_columns, add_columns_at_once, kept
 
 # How the text is cut into pieces before merging: contractions, words, numbers, other characters
 # and white space.
@@ -29,9 +34,13 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 NEVER = 1 << 62
-MAX_STATES = 100_000
+NO_TOKEN = -1  # before the first byte of a piece
+MAX_STATES = 200_000
+STEP_BITS = 20  # the step table has 2 ** STEP_BITS places, of which at most 5/8 are taken
 MAX_PIECES = 150_000
-MAX_PIECE_CHARS = 64  # longer pieces hardly ever repeat and are not remembered
+LONG_PIECE = 64  # characters; longer pieces hardly ever repeat and are not remembered
+PIECES_AT_ONCE = 20_000
+LONG_TEXT = 1_000_000  # characters; the pieces of longer texts are not listed all at once
 LOOKAHEAD = 1024  # bytes after which final tokens of a long piece are emitted
 DECODE_CHUNK = 65_536  # tokens decoded at a time
 
@@ -48,22 +57,89 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
+class StepTable:
+    """Steps of the transducer in packed arrays: (state, byte) to the next state and the last token.
+
+    Open addressing: a key lies at the first free place from its hash on. Key 0 is a free place.
+    """
+
+    MIX = 0x9E3779B97F4A7C15
+
+    def __init__(self):
+        places = 1 << STEP_BITS
+        self.keys, self.states, self.tokens = (np.zeros(places, kind) for kind in (np.uint64, np.int32, np.int32))
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys[:] = 0
+        self.taken = 0
+
+    def full(self, more: int) -> bool:
+        return self.taken + more > 5 << STEP_BITS - 3
+
+    @staticmethod
+    def key(state, byte):
+        return (state << 8 | byte) + 1
+
+    def place(self, key: int) -> int:
+        """Where the key is, or the free place for it."""
+        at, keys = (key * self.MIX & (1 << 64) - 1) >> 64 - STEP_BITS, self.keys
+        while (there := keys.item(at)) and there != key:
+            at = at + 1 & (1 << STEP_BITS) - 1
+        return at
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The same for many keys."""
+        at = (keys * np.uint64(self.MIX) >> np.uint64(64 - STEP_BITS)).astype(np.int64)
+        there = self.keys[at]
+        off = np.flatnonzero((there != keys) & (there != 0))
+        while len(off):
+            at[off] = at[off] + 1 & (1 << STEP_BITS) - 1
+            there = self.keys[at[off]]
+            off = off[(there != keys[off]) & (there != 0)]
+        return at
+
+    def put(self, key: int, state: int, token: int) -> None:
+        at = self.place(key)
+        self.keys[at], self.states[at], self.tokens[at] = key, state, token
+        self.taken += 1
+
+
 class MergeTransducer:
-    """Turns the bytes of one piece into tokens, left to right."""
+    """Turns the bytes of pieces into tokens, left to right."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.lengths = np.zeros(max(self.tokens) + 1, np.int64)
+        self.lengths[list(self.tokens)] = list(map(len, self.tokens.values()))
+        self.steps = StepTable()
+        self.states: list[tuple] = []
+        self._forget([])
+
+    def _forget(self, held: Iterable[int]) -> list[int]:
+        """Empty all tables but for the states ``held``, and give these their new numbers.
+
+        A state is the bytes since the oldest open boundary, then each open boundary's offset in
+        them and the token that ends there. State 0 is the start of a piece.
+        """
+        kept_states = [self.states[state] for state in held]
         self.edges: dict[bytes, tuple] = {}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self._forget()
+        self.apart: dict[int, bool] = {}
+        self.states, self.numbers = [], {}
+        self.steps.clear()
+        self._number((b"", 0, NO_TOKEN))
+        return list(map(self._number, kept_states))
+
+    def _number(self, state: tuple) -> int:
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return number
 
-    def _forget(self) -> None:
-        # A state is the bytes since the oldest open boundary, then each open boundary's offset in
-        # them and the token that ends there. A step is the next state and the token's length.
-        self.states: list[tuple] = [(b"", 0, b"")]
-        self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, int] = {}
+    def _full(self, more: int) -> bool:
+        return len(self.states) + more > MAX_STATES or self.steps.full(more)
 
     def _edges(self, token: bytes) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]]]:
         """How the first and the last part of a token grow while its bytes merge: (rank of the
@@ -83,16 +159,17 @@ class MergeTransducer:
             known = self.edges[token] = first, last
         return known
 
-    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether both tokens form and nothing merges across their border before they have.
 
         Merges happen in the order of their ranks, the leftmost first among equals, so it is
         enough to follow the two parts that touch the border.
         """
-        if (known := self.apart.get((left, right))) is None:
+        pair = left << 32 | right
+        if (known := self.apart.get(pair)) is None:
             if len(self.apart) >= MAX_STATES:
                 self.apart.clear()
-            known = self.apart[left, right] = self._border_holds(left, right)
+            known = self.apart[pair] = self._border_holds(self.tokens.get(left, b""), self.tokens[right])
         return known
 
     def _border_holds(self, left: bytes, right: bytes) -> bool:
@@ -114,7 +191,7 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> int:
+    def _add_step(self, state: int, byte: int) -> None:
         tail, *boundaries = self.states[state]
         tail += bytes([byte])
         ahead, ending = [], None
@@ -122,86 +199,151 @@ class MergeTransducer:
             part = tail[start:]
             if part in self.beginnings:
                 ahead += [start, last]
-            if ending is None and part in self.ranks and self._stay_apart(last, part):
-                ending = part
+            if ending is None and (token := self.ranks.get(part)) is not None and self._stay_apart(last, token):
+                ending = token
         if ending is None:
             raise ValueError("the ranks do not hold every byte")
         ahead += [len(tail), ending]
         cut = ahead[0]
         new = tail[cut:], *[x - cut if i % 2 == 0 else x for i, x in enumerate(ahead)]
-        number = self.numbers.setdefault(new, len(self.states))
-        if number == len(self.states):
-            self.states.append(new)
-        step = self.steps[state << 8 | byte] = number << 16 | len(ending)
-        return step
-
-    def _agreed(self, state: int, lengths: list[int]) -> int:
+        self.steps.put(self.steps.key(state, byte), self._number(new), ending)
+
+    def _advance(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states and last tokens after one byte more of each piece."""
+        keys = self.steps.key(states, data).astype(np.uint64)
+        at = self.steps.places(keys)
+        absent = self.steps.keys[at] == 0
+        if absent.any():
+            unknown = np.unique(keys[absent])
+            if self._full(len(unknown)):
+                held, back = np.unique(states, return_inverse=True)
+                keys = self.steps.key(np.array(self._forget(held.tolist()))[back], data).astype(np.uint64)
+                unknown = np.unique(keys)
+            for key in unknown.tolist():
+                self._add_step(key - 1 >> 8, key - 1 & 0xFF)
+            at = self.steps.places(keys)
+        return self.steps.states[at], self.steps.tokens[at]
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece; all pieces advance by a byte at a time."""
+        pieces_by_length = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
+        sizes = np.array([len(pieces[i]) for i in pieces_by_length])
+        data = np.frombuffer(b"".join([pieces[i] for i in pieces_by_length]), np.uint8).astype(np.int64)
+        ends = np.cumsum(sizes)
+        starts, last = ends - sizes, np.zeros(len(data), np.int64)
+        states = np.zeros(len(pieces), np.int64)
+        for position in range(sizes[0]):
+            running = np.searchsorted(-sizes, -position)  # pieces longer than this
+            here = starts[:running] + position
+            states[:running], last[here] = self._advance(states[:running], data[here])
+        closing, at, begin = np.zeros(len(data), bool), ends, starts
+        while len(at):  # from the last token of each piece back to its first
+            closing[at - 1] = True
+            at = at - self.lengths[last[at - 1]]
+            left = at > begin
+            at, begin = at[left], begin[left]
+        packed, until = last[closing].astype("<u4").tobytes(), 4 * np.cumsum(closing)[ends - 1]
+        out: list[bytes] = [b""] * len(pieces)
+        for i, begin, end in zip(pieces_by_length, [0, *until[:-1].tolist()], until.tolist()):
+            out[i] = packed[begin:end]
+        return out
+
+    def encode_long(self, piece: bytes) -> bytes:
+        """Packed ids of one piece of any length, emitted as soon as they are final."""
+        out, tokens, state = [], [], 0
+        for byte in piece:
+            at = self.steps.place(self.steps.key(state, byte))
+            if not self.steps.keys.item(at):
+                if self._full(1):
+                    state, = self._forget([state])
+                self._add_step(state, byte)
+                at = self.steps.place(self.steps.key(state, byte))
+            state = self.steps.states.item(at)
+            tokens.append(self.steps.tokens.item(at))
+            if len(tokens) % LOOKAHEAD == 0:
+                agreed = self._agreed(state, tokens)
+                out.append(self._final(tokens, agreed))
+                del tokens[:agreed]
+        return b"".join([*out, self._final(tokens, len(tokens))])
+
+    def _agreed(self, state: int, tokens: list[int]) -> int:
         """The last position that all open boundaries lead back to."""
         tail, *boundaries = self.states[state]
-        places = {len(lengths) - len(tail) + start for start in boundaries[::2]}
+        places = {len(tokens) - len(tail) + start for start in boundaries[::2]}
         while len(places) > 1:
             last = max(places)
             places.remove(last)
-            places.add(last - lengths[last - 1])
+            places.add(last - len(self.tokens[tokens[last - 1]]))
         return places.pop()
 
-    def _emit(self, piece: bytes, at: int, lengths: list[int], until: int) -> list[int]:
-        """Ids of the tokens from ``at`` that end ``until`` bytes later, found from the last back."""
+    def _final(self, tokens: list[int], until: int) -> bytes:
+        """Packed ids of the tokens before ``until``, found from the last back."""
         ids = []
         while until > 0:
-            start = until - lengths[until - 1]
-            ids.append(self.ranks[piece[at + start:at + until]])
-            until = start
-        return ids[::-1]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """Ids of one piece; a piece that is itself a token gives that token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.states) >= MAX_STATES:
-            self._forget()
-        ids, lengths, done, state, known = [], [], 0, 0, self.steps.get
-        for byte in piece:
-            step = known(state << 8 | byte) or self._step(state, byte)
-            state = step >> 16
-            lengths.append(step & 0xFFFF)
-            if len(lengths) % LOOKAHEAD == 0:
-                agreed = self._agreed(state, lengths)
-                ids += self._emit(piece, done, lengths, agreed)
-                del lengths[:agreed]
-                done += agreed
-        return ids + self._emit(piece, done, lengths, len(lengths))
+            ids.append(tokens[until - 1])
+            until -= len(self.tokens[ids[-1]])
+        return np.array(ids[::-1], "<u4").tobytes()
 
 
 class Encoder:
-    """Texts to token ids, packed as little-endian 32-bit integers."""
+    """Texts to token ids, packed as little-endian 32-bit integers.
+
+    Ids of pieces are remembered. When there are too many, those that the last texts did not use
+    are dropped first.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.pieces = _Pieces(MergeTransducer(ranks))
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.transducer = MergeTransducer(ranks)
+        self.split = regex.compile(SPLIT_PATTERN)
+        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
-
-class _Pieces(dict):
-    """Packed ids by piece; a piece that is not known yet runs through the transducer."""
-
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self.transducer = transducer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = _packed(self.transducer.encode(piece.encode()))
-        if len(piece) <= MAX_PIECE_CHARS:
-            if len(self) >= MAX_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        short = iter(self._encode_pieces([self.split.findall(text) for text in texts if len(text) <= LONG_TEXT]))
+        return [next(short) if len(text) <= LONG_TEXT else self._encode_long(text) for text in texts]
+
+    def _encode_long(self, text: str) -> bytes:
+        pieces, out = (found.group() for found in self.split.finditer(text)), []
+        while part := list(islice(pieces, PIECES_AT_ONCE)):
+            out += self._encode_pieces([part])
+        return b"".join(out)
+
+    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
+        if len(self.pieces) >= MAX_PIECES:
+            self.older, self.pieces = self.pieces, {}
+        unknown = []
+        for piece in set().union(*texts).difference(self.pieces):
+            if (ids := self.older.get(piece)) is not None:
+                self.pieces[piece] = ids
+            else:
+                unknown.append(piece)
+        once = self._learn(unknown)
+        ids_of = self.pieces.__getitem__
+        out = [b"".join(map(ids_of, pieces)) for pieces in texts]
+        for piece in once:
+            del self.pieces[piece]
+        return out
+
+    def _learn(self, unknown: list[str]) -> list[str]:
+        """Encode pieces. Returns the long ones, which are to be forgotten after use."""
+        ranks, runs, long = self.transducer.ranks, [], []
+        for piece in unknown:
+            raw = piece.encode()
+            if (rank := ranks.get(raw)) is not None:  # a piece that is a token gives that token
+                self.pieces[piece] = rank.to_bytes(4, "little")
+            elif len(piece) > LONG_PIECE:
+                self.pieces[piece] = self.transducer.encode_long(raw)
+                long.append(piece)
+            else:
+                runs.append((piece, raw))
+        for at in range(0, len(runs), PIECES_AT_ONCE):
+            names, raws = zip(*runs[at:at + PIECES_AT_ONCE])
+            self.pieces.update(zip(names, self.transducer.encode_all(raws)))
+        return long
 
 
 class Decoder:
@@ -245,10 +387,10 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text_column: str = "tex
     repeated rows stay; a column already named ``token_ids`` is replaced.
     """
     def start():
-        encode = kept(vocabulary, lambda: _Codec(vocabulary)).encoder.encode
-        return lambda text: (encode(text or ""),)
+        encode = kept(vocabulary, lambda: _Codec(vocabulary)).encoder.encode_all
+        return lambda texts: [(ids,) for ids in encode([text or "" for text in texts])]
 
-    return add_columns(docs, "token_ids binary", start, text_column, keeps=vocabulary)
+    return add_columns_at_once(docs, "token_ids binary", start, text_column, keeps=vocabulary)
 
 
 def decode_documents(docs: DataFrame, vocabulary: bytes, ids_column: str = "token_ids") -> DataFrame:
@@ -269,12 +411,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes, text_column: str = "te
     """
     def start():
         codec = kept(vocabulary, lambda: _Codec(vocabulary))
-        encode, decode = codec.encoder.encode, codec.decoder.decode
-
-        def both(text: str | None) -> tuple[bytes, str]:
-            ids = encode(text or "")
-            return ids, decode(ids)
-
-        return both
+        encode, decode = codec.encoder.encode_all, codec.decoder.decode
+        return lambda texts: [(ids, decode(ids)) for ids in encode([text or "" for text in texts])]
 
-    return add_columns(docs, "token_ids binary, decoded_text string", start, text_column, keeps=vocabulary)
+    return add_columns_at_once(docs, "token_ids binary, decoded_text string", start, text_column, keeps=vocabulary)

@@ -55,9 +55,31 @@ def test_any_text_encodes_like_the_library(vocabulary, reference):
 def test_tables_may_be_emptied_at_any_time(monkeypatch, vocabulary, reference):
     monkeypatch.setattr(bpe, "MAX_STATES", 50)
     monkeypatch.setattr(bpe, "MAX_PIECES", 20)
+    monkeypatch.setattr(bpe, "LONG_TEXT", 500)
     encoder = bpe.Encoder(bpe.parse_ranks(vocabulary))
-    text = " ".join(f"thesaurus{i}es unendlich{i % 7}keiten" for i in range(200))
-    assert ids_of(encoder.encode(text)) == reference.encode_ordinary(text)
+    texts = [" ".join(f"thesaurus{i * j}es unendlich{i % 7}keiten" for i in range(5 * j)) for j in range(40)]
+    for _ in range(2):
+        assert list(map(ids_of, encoder.encode_all(texts))) == reference.encode_ordinary_batch(texts)
+
+
+def test_an_unbroken_piece_of_a_million_letters_needs_few_states(monkeypatch, vocabulary):
+    monkeypatch.setattr(bpe, "MAX_STATES", 5_000)
+    ranks, rng = bpe.parse_ranks(vocabulary), random.Random(5)
+    encoder, text = bpe.Encoder(ranks), "".join(rng.choices("etaoinshrdluäß", k=1_000_000))
+    most, forget = [], encoder.transducer._forget
+
+    def forgetting(held):
+        most.append(len(encoder.transducer.states))
+        return forget(held)
+
+    monkeypatch.setattr(encoder.transducer, "_forget", forgetting)
+    packed = encoder.encode(text)
+    assert bpe.Decoder(ranks).decode(packed) == text and not encoder.pieces
+    assert len(most) > 1 and max(*most, len(encoder.transducer.states)) <= 5_000
+    # the library needs minutes for the whole text; cut at a token boundary, it gives the same start
+    start = text[:2_000]
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert ids_of(packed)[:400] == library.encode_ordinary(start)[:400]
 
 
 def test_characters_split_between_chunks_decode_whole(monkeypatch, vocabulary):
