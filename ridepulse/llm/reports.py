@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from ridepulse.llm import (
     bpe,
     decontamination,
+    importance,
     language_id,
     license_scan,
+    minhash,
     personal_data,
     quality_rules,
     secret_scan,
     sharding,
     simhash,
     token_counts,
+    vector_codes,
 )
 from ridepulse.llm.spans import count_kind, of_kinds, span_text
 from ridepulse.sources.tables import table_path
@@ -126,3 +129,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.shard_documents(read(spark, data_dir, "documents"), SHARDS)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, named by the smallest
+    id, and whether a document is the one of its group to keep."""
+    groups = minhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of four bytes and its error, the error of all vectors with its label, and
+    a digest of the codebooks."""
+    codes, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    same_label = codes["label"].eqNullSafe(errors["label"])
+    return codes.join(errors, same_label).select(
+        "vec_id", F.lower(F.hex("entries")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight by how much its words are like the benchmark's, and the order in which
+    a twentieth of the documents is drawn by it."""
+    drawn = importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
