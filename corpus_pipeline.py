@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm import bpe, decontamination, quality_rules, secret_scan, simhash
+from ridepulse.llm.batches import without
 from ridepulse.llm.reports import read
 from ridepulse.llm.tables import saved
 
@@ -41,10 +42,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their token ids, checked by decoding them again.
 
-    ``round_trip`` tells whether the decoded text equals the document's.
+    ``round_trip`` tells whether the decoded text equals the document's. Columns that are already
+    named like the new ones are replaced.
     """
+    passed = without(docs, ["token_ids", "decoded_text", "n_tokens", "round_trip"])
     return bpe.encode_and_decode(docs, bpe.read_vocabulary()).select(
-        *docs.columns, "token_ids", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        *passed, "token_ids", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
