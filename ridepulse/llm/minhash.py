@@ -8,9 +8,10 @@ out: all such pairs meet in a bucket of the index. At a similarity of 0.8, a pai
 bucket is one in forty thousand. Whoever meets is compared by the full sets of shingles.
 
 Buckets may be large, so their members are never paired with each other. In each bucket all are
-compared with one member, the one that meets the most others over all buckets: in a family of
-copies that is the text they come from. Only members that this leaves in different groups are then
-compared with each other.
+compared with one member, the hub: the one that meets the most others over all buckets, which in a
+family of copies is the text they come from. Two members that this leaves in different groups can
+only be similar if they share shingles that the hub lacks, or if both hold nearly nothing else than
+the hub's. Such shingles are rare, so an index on them finds the pairs that are still to compare.
 """
 
 from __future__ import annotations
@@ -109,9 +110,16 @@ def may_link(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, text_column: str,
-                  id_column: str) -> DataFrame:
-    """The pairs (a, b) of ids whose texts share at least ``percent`` of all their shingles."""
+def compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, text_column: str,
+             id_column: str) -> DataFrame:
+    """The pairs (a, b) of ids with ``linked``, whether their texts share at least ``percent`` of all
+    their shingles, and what that takes: the ``size`` of b's set, how many are ``common``, and
+    ``extra``, shingles that only b has.
+
+    A set similar to b's shares at least ``percent`` of b's shingles. Of these, the common ones may
+    account for some; the rest must be among those that only b has. So it is enough to list as many
+    of them, by their hashes, that a similar set cannot miss all.
+    """
     wanted, _ = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "compared")
     listed = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     texts, _ = saved(docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
@@ -131,48 +139,55 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
 
         for whole in batches:
             for at in range(0, len(whole), SETS_KEPT):
-                batch = whole.slice(at, SETS_KEPT)
-                linked = []
+                batch, rows = whole.slice(at, SETS_KEPT), []
                 for one, other in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
                     first, second = of(one), of(other)
-                    both = np.sort(np.concatenate([first, second]))
-                    common = int((both[1:] == both[:-1]).sum())
-                    linked.append(100 * common >= percent * (len(both) - common))
-                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    extra = np.setdiff1d(second, first, assume_unique=True)
+                    size, common = len(second), len(second) - len(extra)
+                    linked = 100 * common >= percent * (len(first) + size - common)
+                    needed = max(1, -(-percent * size // 100) - common)
+                    rows.append((linked, size, common, extra[:len(extra) - needed + 1].view(np.int64)))
+                linked, size, common, extra = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("a"), batch.column("b"), pa.array(linked), pa.array(size, pa.int64()),
+                     pa.array(common, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
+                    ["a", "b", "linked", "size", "common", "extra"])
 
     both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     node = dict(pairs.dtypes)["a"]
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {node}, b {node}")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(
+        run, f"a {node}, b {node}, linked boolean, size long, common long, extra array<long>")
 
 
-def _star_pairs(entries: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) that compare the members of each bucket with one of them, and the entries of
-    the buckets of more than two."""
+def _star_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that compare the members b of each bucket with one of them."""
     shared, _ = saved(entries.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min(F.struct("node", "size")).alias("x"), F.max(F.struct("node", "size")).alias("y"))
         .where("members > 1"), "buckets")
     crowded, _ = saved(entries.join(shared.where("members > 2").select("bucket", "members"), "bucket"), "crowded-buckets")
     meetings = crowded.groupBy("node").agg(F.sum("members").alias("meetings"))
-    hubs = crowded.join(meetings, "node").groupBy("bucket").agg(
-        F.max_by(F.struct("node", "size"), F.struct("meetings", "node")).alias("x"))
-    stars = crowded.join(hubs, "bucket").select("x", F.struct("node", "size").alias("y"))
-    pairs = shared.where("members = 2").select("x", "y").union(stars).where(
-        f"x.node != y.node and {may_link('x.size', 'y.size', percent)}")
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), crowded
-
-
-def _pairs_between(crowded: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's members that are in different groups and were not compared yet."""
-    placed = crowded.join(groups.withColumnRenamed("component", "group"), "node", "left").select(
-        "bucket", "node", "size", F.coalesce("group", "node").alias("group"))
-    split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    left, _ = saved(placed.join(split.select("bucket"), "bucket"), "split-buckets")
-    x, y = left.alias("x"), left.alias("y")
-    pairs = x.join(y, F.expr(f"x.bucket = y.bucket and x.group < y.group and {may_link('x.size', 'y.size', percent)}"))
-    new = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    done = compared.union(compared.select("b", "a"))
-    return new.join(done, ["a", "b"], "left_anti")
+    hubs = crowded.join(meetings, "node").groupBy("bucket").agg(F.max_by("node", F.struct("meetings", "node")).alias("a"))
+    stars = crowded.join(hubs, "bucket").where("a != node").select("a", F.col("node").alias("b"))
+    twos = shared.where(f"members = 2 and x.node != y.node and {may_link('x.size', 'y.size', percent)}")
+    return twos.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(stars).distinct()
+
+
+def _pairs_between(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups that were compared with the same hub and may be similar."""
+    placed = stars.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
+        "a", "b", "size", "common", "extra", F.coalesce("component", "b").alias("group"))
+    split = placed.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    left, _ = saved(placed.join(split.select("a"), "a"), "split-stars")
+    apart = f"x.group < y.group and {may_link('x.size', 'y.size', percent)}"
+    extra = left.select("a", "b", "size", "group", F.explode("extra").alias("shingle"))
+    sharing = extra.alias("x").join(extra.alias("y"), F.expr(f"x.a = y.a and x.shingle = y.shingle and {apart}"))
+    within = left.where(f"100 * common >= {percent} * size").select("a", "b", "size", "common", "group")
+    inside = within.alias("x").join(within.alias("y"), F.expr(
+        f"x.a = y.a and {apart} and {100 + percent} * least(x.common, y.common) >= {percent} * (x.size + y.size)"))
+    found = [pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")) for pairs in (sharing, inside)]
+    done = stars.select("a", "b").union(stars.select("b", "a"))
+    return found[0].union(found[1]).distinct().join(done, ["a", "b"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text_column: str = "text",
@@ -192,14 +207,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min(id_column).alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature")), "shingle-sets")
     entries = index_entries(sets.where("node is not null"))
-    stars, crowded = _star_pairs(entries, percent)
-    stars, _ = saved(stars, "star-pairs")
-    links, _ = saved(similar_pairs(stars, docs, shingle_words, percent, text_column, id_column), "star-links")
+    hubs, _ = saved(_star_pairs(entries, percent), "star-pairs")
+    stars, _ = saved(compared(hubs, docs, shingle_words, percent, text_column, id_column), "stars")
+    links = stars.where("linked").select("a", "b")
     groups, _ = saved(connected_components(links), "star-groups")
-    rest, _ = saved(_pairs_between(crowded, groups, stars, percent), "other-pairs")
+    rest, _ = saved(_pairs_between(stars, groups, percent), "other-pairs")
     if not rest.isEmpty():
-        more = similar_pairs(rest, docs, shingle_words, percent, text_column, id_column)
-        groups = connected_components(links.union(more))
+        more = compared(rest, docs, shingle_words, percent, text_column, id_column)
+        groups = connected_components(links.union(more.where("linked").select("a", "b")))
     labels = sets.select("set_key", "node").join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"))
     worded = marked.where("set_key is not null").join(labels, "set_key")
