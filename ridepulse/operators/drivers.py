@@ -141,7 +141,7 @@ LOAD_DRIVER_ROSTER_SQL = """SELECT driver_id, driver_name, vehicle_type, locatio
 _STATE_COLUMNS = [f.name for f in DRIVER_UPDATE_SCHEMA.fields]
 # Order that decides the latest update: send time, then position and status as tie-breaks,
 # then the remaining fields so that the choice is total and repeatable.
-_RECENCY_ORDER = ["sent_at", "latitude", "longitude", "status", "driver_name", "vehicle_type",
+STATE_ORDER = ["sent_at", "latitude", "longitude", "status", "driver_name", "vehicle_type",
                   "shift_start", "shift_duration"]
 
 
@@ -153,7 +153,7 @@ def latest_driver_state(updates: DataFrame) -> DataFrame:
     folded into an existing state table with the same function, and an older update never
     replaces a newer one.
     """
-    latest = F.max(F.struct(*[F.col(c) for c in _RECENCY_ORDER])).alias("latest")
+    latest = F.max(F.struct(*[F.col(c) for c in STATE_ORDER])).alias("latest")
     return updates.groupBy("driver_id").agg(latest).select(
         "driver_id", *[F.col(f"latest.{c}").alias(c) for c in _STATE_COLUMNS if c != "driver_id"]
     ).select(*_STATE_COLUMNS)

@@ -38,6 +38,13 @@ def with_event_time(rides: DataFrame, source: str = "timestamp") -> DataFrame:
     )
 
 
+def with_plausible_time(rides: DataFrame) -> DataFrame:
+    """The rides whose request time parses and is no default like the epoch, with ``event_time`` and
+    ``hour``."""
+    earliest = F.lit(EARLIEST_PLAUSIBLE_TIME).cast("timestamp_ntz")
+    return with_event_time(rides).where(F.col("event_time") >= earliest)
+
+
 def ride_event_time(rides: DataFrame) -> DataFrame:
     """request_id, the original time text, the parsed time and its hour of day."""
     return with_event_time(rides).select("request_id", "timestamp", "event_time", "hour")
