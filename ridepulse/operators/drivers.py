@@ -3,11 +3,13 @@ shape and the current-state table of the position feed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.core import no_nan, rnd
-from ridepulse.operators.rides import PARSED_RIDES_SQL, filter_rides
+from ridepulse.operators.rides import PARSED_RIDES_SQL, filter_rides, with_event_time
 from ridepulse.schemas import DRIVER_UPDATE_SCHEMA
 
 WORKLOAD_COLUMNS = ["driver_name", "rides_served", "avg_distance_km", "avg_duration_min", "avg_rating"]
@@ -89,15 +91,16 @@ def roster_names(roster: DataFrame) -> DataFrame:
     )
 
 
-def rides_with_driver_id(rides: DataFrame, roster: DataFrame) -> DataFrame:
+def rides_with_driver_id(rides: DataFrame, roster: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each ride's driver_id where its exact driver name belongs to exactly one roster driver.
 
     match is 'missing' (no name), 'unique', 'ambiguous' (several drivers) or 'unknown' (none).
     The name table has one row per roster name; adaptive execution broadcasts it when its
-    measured size allows and otherwise runs a skew-aware sort-merge join.
+    measured size allows and otherwise runs a skew-aware sort-merge join. ``keep`` carries further
+    ride columns through.
     """
     names = roster_names(roster)
-    joined = rides.select("request_id", "driver_name").join(names, "driver_name", "left")
+    joined = rides.select("request_id", "driver_name", *keep).join(names, "driver_name", "left")
     match = (
         F.when(F.col("driver_name").isNull(), "missing")
         .when(F.col("holders") == 1, "unique")
@@ -109,6 +112,7 @@ def rides_with_driver_id(rides: DataFrame, roster: DataFrame) -> DataFrame:
         "driver_name",
         F.when(F.col("holders") == 1, F.col("only_id")).alias("driver_id"),
         match.alias("match"),
+        *keep,
     )
 
 
@@ -173,3 +177,40 @@ DRIVER_CURRENT_STATE_SQL = """SELECT driver_id, driver_name, vehicle_type, latit
     longitude DESC, status DESC, driver_name DESC, vehicle_type DESC,
     shift_start DESC, shift_duration DESC) AS rn
   FROM driver_updates) WHERE rn = 1"""
+
+
+FLEET_LOGIN_HOURS = 24
+
+
+def fleet_login_share(rides: DataFrame, updates: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per day: rides and position reports, how many of each shared fleet logins carry, and their shares.
+
+    A fleet login is a roster name with a shift of 24 hours or more. Repeats count, as they load the
+    jobs as well. Rides whose time does not parse form one row without a day. A share is null on a
+    day without rides or reports. Rows are added up per day and name before names are looked up, so
+    no login's rows gather in one task.
+    """
+    logins = roster.where(F.col("shift_duration") >= FLEET_LOGIN_HOURS).select("driver_name").distinct().withColumn(
+        "fleet", F.lit(True))
+    counted = with_event_time(rides).select(
+        F.to_date("event_time").alias("day"), "driver_name", F.lit(1).alias("ride"), F.lit(0).alias("report")).unionByName(
+        updates.select(F.to_date("sent_at").alias("day"), "driver_name", F.lit(0).alias("ride"), F.lit(1).alias("report"))
+    ).groupBy("day", "driver_name").agg(F.sum("ride").alias("ride"), F.sum("report").alias("report"))
+    daily = counted.join(logins, "driver_name", "left").groupBy("day").agg(
+        F.sum("ride").alias("rides"), F.sum(F.when(F.col("fleet"), F.col("ride")).otherwise(0)).alias("fleet_rides"),
+        F.sum("report").alias("reports"), F.sum(F.when(F.col("fleet"), F.col("report")).otherwise(0)).alias("fleet_reports"))
+    return daily.select(
+        "day", "rides", "fleet_rides", F.try_divide("fleet_rides", "rides").alias("ride_share"),
+        "reports", "fleet_reports", F.try_divide("fleet_reports", "reports").alias("report_share"))
+
+
+FLEET_LOGIN_SHARE_SQL = f"""WITH {PARSED_RIDES_SQL},
+logins AS (SELECT DISTINCT driver_name FROM drivers WHERE shift_duration >= 24),
+r AS (SELECT CAST(event_time AS DATE) AS day, count(*) AS rides,
+        count(*) FILTER (driver_name IN (SELECT driver_name FROM logins)) AS fleet_rides FROM parsed_rides GROUP BY 1),
+u AS (SELECT CAST(sent_at AS DATE) AS day, count(*) AS reports,
+        count(*) FILTER (driver_name IN (SELECT driver_name FROM logins)) AS fleet_reports FROM driver_updates GROUP BY 1)
+SELECT coalesce(r.day, u.day) AS day, coalesce(rides, 0) AS rides, coalesce(fleet_rides, 0) AS fleet_rides,
+  fleet_rides / rides AS ride_share, coalesce(reports, 0) AS reports, coalesce(fleet_reports, 0) AS fleet_reports,
+  fleet_reports / reports AS report_share
+FROM r FULL OUTER JOIN u ON r.day IS NOT DISTINCT FROM u.day"""
