@@ -48,6 +48,13 @@ def parse_request_time(c: Column | str) -> Column:
     return F.when(text.rlike(REQUEST_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def wall_clock(instant: Column | str, zone: str) -> Column:
+    """The zone-less local time of an instant in the named zone, whatever the session's zone is."""
+    seconds = (F.unix_micros(_col(instant)).cast("decimal(38,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from one zone-less time to another, as wall clocks count them.
 

@@ -3,7 +3,7 @@ percentiles per vehicle type."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.core import measure, no_nan, rnd
@@ -63,12 +63,18 @@ FROM stored s JOIN computed c USING (request_id)
 WHERE c.fare IS NOT NULL AND abs(s.stored_fare - c.fare) > 0.10"""
 
 
+def is_fare_anomaly(max_km: float = 2.0, max_traffic: float = 1.2, min_fare: float = 15.0) -> Column:
+    """Whether a ride is short and expensive in light traffic; measures compared at 2 decimals."""
+    return ((measure("distance_km") <= max_km) & (measure("traffic_delay_multiplier") <= max_traffic)
+            & (measure("fare_euros") >= min_fare))
+
+
 def fare_anomalies(rides: DataFrame, max_km: float = 2.0, max_traffic: float = 1.2,
                    min_fare: float = 15.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Short, expensive trips in light traffic; measures compared at 2 decimals. Stateless, so
     it runs unchanged on a stream. ``keep`` carries further columns (such as a message
     envelope) in front of the result."""
-    flagged = rides.select(
+    return rides.where(is_fare_anomaly(max_km, max_traffic, min_fare)).select(
         *keep,
         "request_id",
         "driver_name",
@@ -76,11 +82,6 @@ def fare_anomalies(rides: DataFrame, max_km: float = 2.0, max_traffic: float = 1
         measure("traffic_delay_multiplier").alias("traffic_delay_multiplier"),
         measure("fare_euros").alias("fare_euros"),
     )
-    return flagged.where(
-        (F.col("distance_km") <= max_km)
-        & (F.col("traffic_delay_multiplier") <= max_traffic)
-        & (F.col("fare_euros") >= min_fare)
-    )
 
 
 FARE_ANOMALIES_SQL = """WITH m AS (SELECT request_id, driver_name,

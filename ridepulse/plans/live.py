@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.operators.service import daily_service_report
 from ridepulse.schemas import DRIVER_UPDATE_SCHEMA, RIDE_SCHEMA
 from ridepulse.session import work_dir
 from ridepulse.sources.tables import read_table, stream_named_table
-from ridepulse.streaming import jobs
+from ridepulse.streaming import jobs, publish
 from ridepulse.streaming.jobs import DRAIN, StreamPaths
 
 
@@ -144,3 +145,48 @@ def live_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.start_live_driver_state(stream_named_table(spark, data_dir, "driver_messages"), root, trigger=DRAIN)
     q.awaitTermination()
     return _or_empty(spark, jobs.snapshot_table(spark, root), DRIVER_UPDATE_SCHEMA)
+
+
+def live_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish rides and driver updates to their topics by two named queries, listed, stopped and
+    resumed from their checkpoints, and return all messages. Folders stand in for the broker."""
+    root = work_dir(spark, "live_feed_publish")
+    sink = publish.folder_topic(root)
+
+    def start(trigger: dict) -> list[str]:
+        return [publish.start_ride_publishing(stream_named_table(spark, data_dir, "rides"), sink,
+                                              f"{root}/checkpoints/rides", trigger=trigger).name,
+                publish.start_driver_publishing(stream_named_table(spark, data_dir, "driver_updates"), sink,
+                                                f"{root}/checkpoints/driver_updates", trigger=trigger).name]
+
+    names = start(jobs.CONTINUOUS)
+    running = jobs.running_queries(spark)
+    jobs.stop_all({name: running[name] for name in names})
+    start(DRAIN)
+    for name, query in jobs.running_queries(spark).items():
+        if name in names:
+            query.awaitTermination()
+    return publish.folder_messages(spark, root, publish.RIDE_TOPIC).union(
+        publish.folder_messages(spark, root, publish.DRIVER_TOPIC))
+
+
+def report_from_topics(spark: SparkSession, options: dict[str, str], root: str,
+                       source: jobs.Source = jobs.kafka_source) -> DataFrame:
+    """Land what both topics hold and report on all that has landed under ``root`` so far, per day.
+
+    Run it again with the same ``root`` to go on from where the last run stopped, also after a
+    failure: each message lands once. ``options`` are those of the broker, with the offsets to start
+    from at the first run.
+    """
+    for query in jobs.start_topics_landing(spark, options, root, trigger=DRAIN, source=source).values():
+        query.awaitTermination()
+    rides, drivers = (f"{root.rstrip('/')}/{feed}" for feed in ("ride_feed", "driver_feed"))
+    return daily_service_report(jobs.landed_ride_table(spark, rides), jobs.landed_driver_table(spark, drivers))
+
+
+def topics_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily service report from both raw topics, read from their tables."""
+    tables = {publish.RIDE_TOPIC: "ride_messages", publish.DRIVER_TOPIC: "driver_messages"}
+    return report_from_topics(
+        spark, {"startingOffsets": "earliest"}, work_dir(spark, "topics_to_daily_report"),
+        source=lambda session, topic, options: stream_named_table(session, data_dir, tables[topic]))

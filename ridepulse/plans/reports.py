@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import asof, audits, drivers, geo, market, metrics, pricing, rides
+from ridepulse.operators import (
+    asof,
+    audits,
+    dispatch,
+    drivers,
+    forecast,
+    geo,
+    market,
+    metrics,
+    occupancy,
+    pricing,
+    rides,
+    waiting,
+)
 from ridepulse.sources.tables import read_table
 
 
@@ -295,3 +308,31 @@ def driver_shift_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return adherence(_updates(spark, data_dir), read_table(spark, data_dir, "drivers"))
 
+
+
+# ------------------------------------------------------------------ planning and dispatching
+
+
+def nearest_available_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest free driver of each ride request beside the distance of the driver sent."""
+    return dispatch.nearest_available_driver(_rides(spark, data_dir), _updates(spark, data_dir))
+
+
+def simultaneous_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once and the minutes occupied, per driver name."""
+    return occupancy.simultaneous_rides(_rides(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected ride requests per zone and hour for a week, beside what was requested."""
+    return forecast.demand_forecast(_rides(spark, data_dir))
+
+
+def waiting_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty places close to where riders are picked up."""
+    return waiting.waiting_points(_rides(spark, data_dir))
+
+
+def fleet_login_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rides and position reports that shared fleet logins carry, per day."""
+    return drivers.fleet_login_share(_rides(spark, data_dir), _updates(spark, data_dir), read_table(spark, data_dir, "drivers"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import drivers, feed, rides
+from ridepulse.operators import drivers, feed, rides, settlements
 from ridepulse.session import work_dir
 from ridepulse.sources import landed
 from ridepulse.sources.tables import read_table, table_path
@@ -50,3 +50,20 @@ def ride_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = feed.decode_ride_messages(read_table(spark, data_dir, "ride_messages"))
     feed.rejected_messages(decoded).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def driver_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the weekly statements per driver and, apart from them, the rides held back with their
+    reasons. Fails if both together are not all rides."""
+    out = work_dir(spark, "driver_settlements")
+    settlements.assigned_rides(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "drivers")).write.parquet(
+        f"{out}/assigned")
+    assigned = spark.read.parquet(f"{out}/assigned")
+    settlements.driver_settlements(assigned).write.parquet(f"{out}/statements")
+    settlements.held_back_rides(assigned).write.parquet(f"{out}/held_back")
+    statements = spark.read.parquet(f"{out}/statements")
+    settled = statements.agg(F.coalesce(F.sum("rides"), F.lit(0))).first()[0]
+    held_back, requests = spark.read.parquet(f"{out}/held_back").count(), assigned.count()
+    if settled + held_back != requests:
+        raise RuntimeError(f"{settled} settled and {held_back} held-back rides are not the {requests} requests")
+    return statements

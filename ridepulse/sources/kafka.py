@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridepulse.functions.core import wall_clock
 from ridepulse.schemas import MESSAGE_SCHEMA
 
 
@@ -37,14 +38,15 @@ def kafka_options(bootstrap_servers: str, username: str | None = None, password:
 
 def kafka_source(spark: SparkSession, topic: str, options: dict[str, str], starting_offsets: str = "latest",
                  group_id_prefix: str | None = None, fail_on_data_loss: bool = True,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, zone: str = "UTC") -> DataFrame:
     """A topic as a stream in the message shape (topic, partition, offset, timestamp, key, value).
 
     ``max_offsets_per_trigger`` bounds each micro-batch so that a backlog is drained in
-    batches of a known size. The envelope time is made zone-less like the rest of the data.
+    batches of a known size. ``options`` may name any of these settings as well and then decide.
+    The message time becomes the local time of ``zone``, zone-less like the rest of the data.
     """
-    reader = spark.readStream.format("kafka").options(**options).option("subscribe", topic).option(
-        "startingOffsets", starting_offsets).option("failOnDataLoss", str(fail_on_data_loss).lower())
+    settings = {"startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower(), **options}
+    reader = spark.readStream.format("kafka").options(**settings).option("subscribe", topic)
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
     if max_offsets_per_trigger:
@@ -52,7 +54,7 @@ def kafka_source(spark: SparkSession, topic: str, options: dict[str, str], start
     raw = reader.load()
     return raw.select(*[
         F.col(f.name).cast(f.dataType).alias(f.name) if f.name != "timestamp"
-        else F.col("timestamp").cast("timestamp_ntz").alias("timestamp")
+        else wall_clock("timestamp", zone).alias("timestamp")
         for f in MESSAGE_SCHEMA.fields
     ])
 

@@ -41,6 +41,10 @@ CONTINUOUS = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
 
 
+# Opens a topic as a stream of messages: (session, topic, broker options).
+Source = Callable[[SparkSession, str, dict[str, str]], DataFrame]
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its output and its checkpoint."""
@@ -162,8 +166,7 @@ def start_dual_feed_landing(ride_messages: DataFrame, driver_messages: DataFrame
 
 def start_topics_landing(spark: SparkSession, options: dict[str, str], root: str, ride_topic: str = "ride-requests",
                          driver_topic: str = "driver-updates", trigger: dict = CONTINUOUS,
-                         source: Callable[[SparkSession, str, dict[str, str]], DataFrame] = kafka_source,
-                         ) -> dict[str, StreamingQuery]:
+                         source: Source = kafka_source) -> dict[str, StreamingQuery]:
     """Subscribe to both topics, decode them and land them as Parquet under ``root``.
 
     ``options`` are those of the broker (``sources.kafka.kafka_options``). ``source`` opens a topic

@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, pushed filters, bounded broadcasts, no Python outside the codec."""
 
+import re
+
 import pytest
 
 from ridepulse.operators import feed, rides
@@ -52,9 +54,8 @@ def test_decoder_runs_once_per_message(spark, sf0001):
     assert plan.index("Filter") < plan.index("MapInArrow")
 
 
-def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
-    # with broadcasts off, as for tables too big to broadcast: rides and updates are shuffled
-    # once for the window and the join back reads that output without another shuffle
+def test_as_of_join_reduces_instants_before_it_shuffles_them(spark, sf0001):
+    # with broadcasts off, as for tables too big to broadcast
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -64,10 +65,11 @@ def test_as_of_join_reuses_the_window_partitioning(spark, sf0001):
         for k, v in saved.items():
             spark.conf.set(k, v)
     lines = plan.split("\n")
-    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
-    window = next(i for i, line in enumerate(lines) if "Window [" in line and "k_update" in line)
-    between = lines[join + 1:window]
-    assert not any("Exchange" in line for line in between)
+    by_name = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(k_name#\d+, \d+\)", line)]
+    # only the summary with a row per name and bucket is gathered by name alone
+    assert len(by_name) == 1 and re.search(r"Aggregate\(key=\[k_name#\d+, k_bucket#\d+\]", lines[by_name[0] + 1])
+    assert "partial_max" in plan and "ReusedExchange" in plan
+    assert plan.count("FileScan parquet") == 3  # rides for their instants and for the join back, updates once
 
 
 def test_streaming_decode_plan_is_arrow_batched(spark, sf0001):
