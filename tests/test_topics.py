@@ -47,8 +47,8 @@ def test_both_feeds_are_published_whole(spark, sf0001):
                       "driver-updates": read_table(spark, sf0001, "driver_updates").count()}
 
 
-def test_catching_up_adds_each_missing_request_once(spark, sf0001, scratch):
-    rides, messages = (read_table(spark, sf0001, name) for name in ("rides", "ride_messages"))
+def test_catching_up_adds_each_missing_request_once(spark, sf001, scratch):
+    rides, messages = (read_table(spark, sf001, name) for name in ("rides", "ride_messages"))
     decoded = feed.decode_ride_messages(messages)
     only_topic = feed.landed_rides(decoded).join(rides, "request_id", "left_anti").dropDuplicates(["request_id"])
     changed = only_topic.orderBy("request_id").limit(3).withColumn("payment_method", F.lit("stored"))  # the store's row stays
