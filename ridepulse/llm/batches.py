@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 ROWS_AT_ONCE = 256  # so that a task holds few texts in Python at a time
 
+ROWS_HANDED_OVER = 1024  # from Spark to Python at a time; both sides hold that many texts
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 TextFunction = Callable[[str | None], tuple]
 TextsFunction = Callable[[list[str | None]], list[tuple]]
 
@@ -60,7 +63,13 @@ def add_columns(docs: DataFrame, fields: str, start: Callable[[], TextFunction],
 
 def add_columns_at_once(docs: DataFrame, fields: str, start: Callable[[], TextsFunction],
                         text_column: str = "text", keeps: Hashable = None) -> DataFrame:
-    """Like ``add_columns``, with a function that takes a list of texts and gives a list of values."""
+    """Like ``add_columns``, with a function that takes a list of texts and gives a list of values.
+
+    Lowers the session's number of rows in an Arrow batch, which is made for short rows.
+    """
+    settings = docs.sparkSession.conf
+    if not 0 < int(settings.get(ARROW_ROWS)) <= ROWS_HANDED_OVER:
+        settings.set(ARROW_ROWS, str(ROWS_HANDED_OVER))
     new = StructType.fromDDL(fields)
     passed = without(docs, new.names)
     types = [to_arrow_type(field.dataType) for field in new]
