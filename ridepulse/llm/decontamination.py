@@ -215,22 +215,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
                   item_text_column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each document: its id, ``n_words`` and ``matches`` with the benchmark.
 
-    The benchmark is searched in blocks of bounded size. One block, the usual case, takes a single
-    pass over the documents without a shuffle. For more, the index is written once and searched
-    block by block, and each document's matches are put together.
+    The index is written once and searched for the benchmark in blocks of bounded size. One block is
+    the usual case and takes no shuffle. For more, each block's matches are written before the next
+    is read, and each document's matches are put together.
 
     Null and empty texts have no words and no matches, and an empty benchmark matches nothing.
     Repeated documents keep a row each. Items with equal ids count as one item; a null item id is
     reported as null.
     """
-    segments = index_documents(docs, id_column, text_column)
+    segments, _ = saved(index_documents(docs, id_column, text_column), "positional-index")
     blocks = count_blocks(benchmark, item_text_column, block_bytes)
-    if blocks > 1:
-        segments, _ = saved(segments, "positional-index")
     result = None
     for block in range(blocks):
         items = benchmark_block(benchmark, item_column, item_text_column, block, blocks)
         found = search_index(segments, cut_passages(items, window), slack)
+        if blocks > 1:
+            found, _ = saved(found, "block-matches")
         result = result.union(found) if result else found
     if blocks > 1:
         result = result.groupBy("segment", "place").agg(
