@@ -28,12 +28,17 @@ RECOMMENDED_CONF = {
 }
 
 
+LOCAL_MEMORY = "4g"  # a local session runs its tasks in the driver, whose default is 1 GB
+
+
 def build_session(master: str | None = None, app_name: str = "ridepulse",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings; ``master`` is for local runs only."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local["):
+        builder = builder.config("spark.driver.memory", LOCAL_MEMORY)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
@@ -55,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="ridepulse-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)  # DataFrame.checkpoint() writes here
     return base.rstrip("/")
