@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ def forget_others(key: Hashable = None) -> None:
     if key not in _kept:
         _kept.clear()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc holds on to freed memory
+        trim(0)
 
 
 def without(docs: DataFrame, names: Iterable[str]) -> list[str]:

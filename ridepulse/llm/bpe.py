@@ -35,9 +35,9 @@ SPLIT_PATTERN = (
 )
 NEVER = 1 << 62
 NO_TOKEN = -1  # before the first byte of a piece
-MAX_STATES = 200_000
+MAX_STATES = 160_000
 STEP_BITS = 20  # the step table has 2 ** STEP_BITS places, of which at most 5/8 are taken
-MAX_PIECES = 150_000
+MAX_PIECES = 110_000
 LONG_PIECE = 64  # characters; longer pieces hardly ever repeat and are not remembered
 PIECES_AT_ONCE = 20_000
 LONG_TEXT = 1_000_000  # characters; the pieces of longer texts are not listed all at once
