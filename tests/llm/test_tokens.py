@@ -76,7 +76,7 @@ def test_an_unbroken_piece_of_a_million_letters_needs_few_states(monkeypatch, vo
     packed = encoder.encode(text)
     assert bpe.Decoder(ranks).decode(packed) == text and not encoder.pieces
     assert len(most) > 1 and max(*most, len(encoder.transducer.states)) <= 5_000
-    # the library needs minutes for the whole text; cut at a token boundary, it gives the same start
+    # the start of the text is compared with the library's ids, away from where it is cut
     start = text[:2_000]
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     assert ids_of(packed)[:400] == library.encode_ordinary(start)[:400]
