@@ -1,8 +1,8 @@
 """Identify the language of texts by their words, and by character n-grams where a word is unknown.
 
 Training counts words and n-grams over all labelled documents. A model keeps those whose share of
-their language's text is above a floor, which bounds its size: at most 1 / floor entries can have
-such a share. A known word is scored by its log frequency in each language; for an unknown one the
+their language's text is above a floor, which bounds its size: at most 1 / floor entries of a
+language can have such a share, however many languages there are. A known word is scored by its log frequency in each language; for an unknown one the
 longest n-grams that the model knows are used, from four characters down to one.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from ridepulse.llm.batches import add_columns, forget_others, kept
 from ridepulse.llm.tables import saved
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Word characters but for the underscore, digits, and signs of numbers such as ½, ² and Ⅷ.
+NUMBER_SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 WHOLE_WORD = 0  # the size under which words are counted; others are n-gram lengths
 LONGEST = 4
-MAX_ENTRIES = 400_000  # of a model, over all languages and sizes
-MAX_WORD_CHARS = 40  # longer runs of letters count by their n-grams only
+MAX_ENTRIES = 100_000  # of each language, over all sizes
 COUNTS_AT_ONCE = 300_000
+CHARS_AT_ONCE = 4_000_000  # of the words counted at once
 KNOWN_WORDS = 300_000
 WORDS_OF_PROOF = 10  # more words don't make a prediction surer
 UNDETERMINED = "und"
@@ -36,12 +39,25 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """``grams``: (size, gram) to a row of ``scores``, which has a log frequency for each language."""
+    """``grams``: (size, gram) to the range of its entries in ``places`` and ``scores``.
+
+    An entry is the place of a language in ``languages`` and the gram's log frequency in it. In
+    languages without an entry it is ``rare``.
+    """
 
     languages: list[str]
     priors: np.ndarray
-    grams: dict[tuple[int, str], int]
+    grams: dict[tuple[int, str], tuple[int, int]]
+    places: np.ndarray
     scores: np.ndarray
+    rare: float
+
+    def mean_scores(self, grams: list[tuple[int, str]]) -> np.ndarray:
+        """The mean log frequency of known grams in each language."""
+        total = np.zeros(len(self.languages))
+        for first, end in map(self.grams.__getitem__, grams):
+            total[self.places[first:end]] += self.scores[first:end] - self.rare
+        return total / len(grams) + self.rare
 
 
 def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
@@ -55,6 +71,9 @@ def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "
                 if sum(map(len, words.values())) >= COUNTS_AT_ONCE:
                     yield from _counted(words)
                     words = {}
+            if sum(sum(map(len, counts)) for counts in words.values()) >= CHARS_AT_ONCE:
+                yield from _counted(words)
+                words = {}
         yield from _counted(words)
 
     labelled = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
@@ -67,8 +86,7 @@ def _counted(words: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     for lang, counts in words.items():
         grams: Counter = Counter()
         for word, n in counts.items():
-            if len(word) <= MAX_WORD_CHARS:
-                grams[WHOLE_WORD, word] = n
+            grams[WHOLE_WORD, word] = n
             marked = f" {word} "
             for size in range(1, LONGEST + 1):
                 for i in range(len(marked) - size + 1):
@@ -84,29 +102,28 @@ def train(docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
           max_entries: int = MAX_ENTRIES) -> LanguageModel:
     """A model from all rows that have a language and a text.
 
-    The counts stay in Spark. Only entries above the floor come to the driver, ``max_entries`` at
-    most. Without labelled texts the model knows no language.
+    The counts stay in Spark. Only entries above the floor come to the driver, ``max_entries`` of
+    each language at most. Without labelled texts the model knows no language.
     """
     counts, _ = saved(count_grams(docs, lang_column, text_column), "grams")
     totals = {(row.lang, row.size): row.n for row in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
     if not languages:
-        return LanguageModel([], np.zeros(0), {}, np.zeros((0, 0)))
-    floor = len(languages) * (LONGEST + 1) / max_entries
+        return LanguageModel([], np.zeros(0), {}, np.zeros(0, int), np.zeros(0), 0.0)
+    floor = (LONGEST + 1) / max_entries
     spark = docs.sparkSession
     least = spark.createDataFrame([(*key, math.ceil(n * floor)) for key, n in totals.items()],
                                   "lang string, size int, least long")
-    frequent = counts.join(F.broadcast(least), ["lang", "size"]).where("n >= least").drop("least").toArrow()
-    grams: dict[tuple[int, str], int] = {}
-    rows, columns, values = [], [], []
-    for lang, size, gram, n in zip(*(frequent.column(name).to_pylist() for name in ("lang", "size", "gram", "n"))):
-        rows.append(grams.setdefault((size, gram), len(grams)))
-        columns.append(languages.index(lang))
-        values.append(math.log(n / totals[lang, size]))
-    scores = np.full((len(grams), len(languages)), math.log(floor / 2))  # rarer than the floor
-    scores[rows, columns] = np.maximum(values, math.log(floor / 2))
+    frequent = counts.join(F.broadcast(least), ["lang", "size"]).where("n >= least").drop("least").toArrow() \
+        .sort_by([("size", "ascending"), ("gram", "ascending")])
+    grams: dict[tuple[int, str], tuple[int, int]] = {}
+    place_of = {lang: place for place, lang in enumerate(languages)}
+    places, scores, rare = np.zeros(len(frequent), np.int32), np.zeros(len(frequent)), math.log(floor / 2)
+    for i, (lang, size, gram, n) in enumerate(zip(*(frequent.column(name).to_pylist() for name in ("lang", "size", "gram", "n")))):
+        grams[size, gram] = grams.get((size, gram), (i, i))[0], i + 1
+        places[i], scores[i] = place_of[lang], math.log(n / totals[lang, size])
     share = np.array([totals.get((lang, 1), 0) for lang in languages], float)
-    return LanguageModel(languages, share / max(1, share.sum()), grams, scores)
+    return LanguageModel(languages, share / max(1, share.sum()), grams, places, scores, rare)
 
 
 class Predictor:
@@ -122,17 +139,17 @@ class Predictor:
 
     def _score(self, word: str, number: int) -> None:
         """Store the word's log frequencies, less their mean."""
-        grams, scores = self.model.grams, self.model.scores
-        rows = [grams[WHOLE_WORD, word]] if (WHOLE_WORD, word) in grams else []
+        grams = self.model.grams
+        known = [(WHOLE_WORD, word)] if (WHOLE_WORD, word) in grams else []
         marked = f" {word} "
         for size in range(LONGEST, 0, -1):
-            if rows:
+            if known:
                 break
-            rows = [grams[key] for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in grams]
+            known = [key for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in grams]
         if number >= len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        if rows:
-            mean = scores[rows].mean(axis=0)
+        if known:
+            mean = self.model.mean_scores(known)
             self.table[number] = mean - mean.mean()
 
     def predict(self, text: str | None) -> tuple[str, float]:

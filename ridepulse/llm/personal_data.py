@@ -4,14 +4,16 @@ Addresses and numbers of known forms are the seeds. The words before a seed are
 and a pattern that mostly precedes personal data ("passport no", "reach me at") tells that other
 identifiers after it are personal as well. Patterns and instances form a graph. In each round a
 pattern is scored by the share of its instances that are known, and an instance that good patterns
-precede becomes known, which lets further patterns be scored. Patterns that end with a high score
-mark the identifiers that no known form covers.
+precede becomes known, which lets further patterns be scored. This goes on until a round makes no
+instance known. Patterns that end with a high score mark the identifiers that no known form covers.
 
 All of it is DataFrame functions: texts are scanned once, and the graph is grouped counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,35 +31,65 @@ KNOWN_KINDS = KINDS[:4]
 # Other identifiers: six characters or more with at least four digits.
 IDENTIFIER = r"(?<![A-Za-z0-9-])(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za-z0-9-]{6,}+"
 CONTEXT_CHARS = 48
+BLOCK = 128
 CONTEXT_WORDS = r"(?:(\p{L}+)[^\p{L}]+)?(\p{L}+)[ :#=.\"'(]*$"
 
-ROUNDS = 3
 MIN_INSTANCES = 5  # known instances that a pattern needs
 MIN_SCORE = 0.8
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_totals(values: Column) -> Column:
+    """For each number of an array, the sum of all numbers before it.
+
+    An array that grows by one element is copied each time, so totals are formed in blocks, from
+    the total at which each block begins.
+    """
+    def totals(numbers: Column, first: Column) -> Column:
+        return F.aggregate(numbers, F.array(first), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def by_blocks(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(blocks, F.slice(totals(sums, F.lit(0)), 1, F.size(blocks)), lambda block, first:
+                                    F.slice(totals(block, first), 1, F.size(block))))
+
+    def cut(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(numbers, start, BLOCK))
+
+    return bound(values, lambda numbers: F.when(F.size(numbers) > 0, bound(cut(numbers), by_blocks)).otherwise(
+        F.array().cast("array<int>")))
+
+
 def located(text: Column, pattern: str) -> Column:
     """The matches of a pattern with their places in code points and the text before each:
-    array of (start, end, value, before). Linear in the text's length.
+    array of (start, end, value, before).
 
     ``before`` reaches back over earlier matches, each of which is a single 0 there: the letters of
-    an identifier are no words."""
-    between = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    an identifier are no words. So it takes the ends of at most ``CONTEXT_CHARS`` gaps."""
     nothing = F.from_json(F.lit("[]"), F.lit("array<struct<start: int, end: int, value: string, before: string>>"))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["gap"])
-        end = start + F.coalesce(F.char_length(pair["value"]), F.lit(0))
-        before = F.right(F.concat(done["past"], pair["gap"]), F.lit(CONTEXT_CHARS))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(before, F.lit("0")).alias("past"),
-                        F.concat(done["spans"], F.array(span)).alias("spans"))
+    def spans(gaps: Column, values: Column) -> Column:
+        lengths = F.zip_with(gaps, values, lambda gap, value: F.char_length(gap) + F.char_length(value))
+        tails = F.transform(gaps, lambda gap: F.right(gap, F.lit(CONTEXT_CHARS)))
+        found = F.arrays_zip(gaps.alias("gap"), values.alias("value"), running_totals(lengths).alias("at"))
+
+        def span(tails: Column, match: Column, i: Column) -> Column:
+            start = match["at"] + F.char_length(match["gap"])
+            first = F.greatest(i + 2 - CONTEXT_CHARS, F.lit(1))
+            before = F.right(F.array_join(F.slice(tails, first, i + 2 - first), "0"), F.lit(CONTEXT_CHARS))
+            return F.struct(start.alias("start"), (start + F.char_length(match["value"])).alias("end"),
+                            match["value"].alias("value"), before.alias("before"))
+
+        return bound(tails, lambda ends: F.transform(found, lambda match, i: span(ends, match, i)))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("past"), nothing.alias("spans"))
-    spans = F.aggregate(pairs, begin, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(nothing)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(text.rlike(pattern), bound(matches, lambda values: bound(
+        F.slice(F.split(text, pattern, -1), 1, F.size(values)), lambda gaps: spans(gaps, values)))).otherwise(nothing)
 
 
 def digits_of(value: Column) -> Column:
@@ -102,22 +134,22 @@ def lexical_patterns(before: Column) -> Column:
         last != "", F.array(last)).otherwise(F.array())
 
 
-def good_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def good_patterns(mentions: DataFrame) -> DataFrame:
     """The patterns (``pattern``) that personal data follows, from mentions (pattern, value, known).
 
-    Repeated mentions of a value after a pattern count once.
+    Repeated mentions of a value after a pattern count once. Each round but the last makes values
+    known and none unknown, so the rounds end.
     """
     edges, _ = saved(mentions.groupBy("pattern", "value").agg(F.max("known").alias("known")), "edges")
-    for turn in range(rounds):
+    while True:
         is_known = F.sum(F.col("known").cast("int"))
-        good = edges.groupBy("pattern").agg(is_known.alias("n_known"), F.count("*").alias("n")).where(
-            (F.col("n_known") >= MIN_INSTANCES) & (F.col("n_known") >= MIN_SCORE * F.col("n"))).select("pattern")
-        new = edges.join(good, "pattern").where("not known").select("value").distinct()
-        if turn == rounds - 1 or new.isEmpty():
-            break
+        good, _ = saved(edges.groupBy("pattern").agg(is_known.alias("n_known"), F.count("*").alias("n")).where(
+            (F.col("n_known") >= MIN_INSTANCES) & (F.col("n_known") >= MIN_SCORE * F.col("n"))).select("pattern"), "patterns")
+        new, _ = saved(edges.join(good, "pattern").where("not known").select("value").distinct(), "discovered")
+        if new.isEmpty():
+            return good
         edges, _ = saved(edges.join(new.withColumn("new", F.lit(True)), "value", "left").select(
             "pattern", "value", (F.col("known") | F.col("new").isNotNull()).alias("known")), "edges")
-    return good
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

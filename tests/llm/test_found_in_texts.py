@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ridepulse.llm.personal_data import find_personal_data
+from ridepulse.llm.personal_data import ADDRESS, CONTEXT_CHARS, find_personal_data, good_patterns, located
 from ridepulse.llm.secret_scan import REDACTED, SecretScanner, find_secrets, random_spans, redact_secrets
 
 
@@ -106,6 +106,31 @@ def test_one_word_labels_teach_and_find(spark):
     assert found[8] == [("id", 9, 18)] and found[9] == [("id", 25, 33)] and found[10] == []
 
 
+def test_places_and_contexts_of_many_matches(spark):
+    # Invented addresses; more of them than a block of running totals holds.
+    text = "é " + " ".join(f"{'so' * (i % 40)} 10.0.{i % 256}.{i % 7}" for i in range(3000))
+    spans = spark.createDataFrame([(text,), ("none",), ("",)], "text string").select(
+        located(F.col("text"), ADDRESS).alias("spans")).collect()
+    expected, past, at = [], "", 0
+    for match in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text):
+        past = (past + text[at:match.start()])[-CONTEXT_CHARS:]
+        expected.append((match.start(), match.end(), match[0], past))
+        past, at = past + "0", match.end()
+    assert [tuple(span) for span in spans[0].spans] == expected
+    assert spans[1].spans == spans[2].spans == []
+
+
+def test_discovery_goes_on_until_nothing_new_is_found(spark):
+    # Invented labels: each shares its values with the next one only.
+    mentions = [("label0", f"v0-{i}", True) for i in range(5)]
+    for step in range(6):
+        mentions += [(f"label{step}", f"v{step + 1}-0", False)] if step else [("label0", "v1-0", False)]
+        mentions += [(f"label{step + 1}", f"v{step + 1}-0", False)] + [(f"label{step + 1}", f"s{step}-{i}", True) for i in range(4)]
+    mentions += [("other", "v9", False)]
+    found = good_patterns(spark.createDataFrame(mentions, "pattern string, value string, known boolean"))
+    assert {row.pattern for row in found.collect()} == {f"label{i}" for i in range(7)}
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.where(F.lit(False))
     assert find_secrets(none).count() == 0
