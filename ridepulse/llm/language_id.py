@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -24,9 +23,7 @@ from pyspark.sql import functions as F
 from ridepulse.llm.batches import add_columns, forget_others, kept
 from ridepulse.llm.tables import saved
 
-# Word characters but for the underscore, digits, and signs of numbers such as ½, ² and Ⅷ.
-NUMBER_SIGNS = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if sign.isnumeric() and not sign.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS_AND_SIGNS = re.compile(r"[^\W\d_]+")  # the signs are those of numbers, such as ½, ² and Ⅷ
 WHOLE_WORD = 0  # the size under which words are counted; others are n-gram lengths
 LONGEST = 4
 MAX_ENTRIES = 100_000  # of each language, over all sizes
@@ -37,27 +34,22 @@ WORDS_OF_PROOF = 10  # more words don't make a prediction surer
 UNDETERMINED = "und"
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """The words of a text in lower case: its longest runs of letters."""
+    words = LETTERS_AND_SIGNS.findall((text or "").lower())
+    if "".join(words).isalpha():
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 @dataclass
 class LanguageModel:
-    """``grams``: (size, gram) to the range of its entries in ``places`` and ``scores``.
-
-    An entry is the place of a language in ``languages`` and the gram's log frequency in it. In
-    languages without an entry it is ``rare``.
-    """
+    """``grams``: (size, gram) to a row of ``scores``, which has a log frequency for each language."""
 
     languages: list[str]
     priors: np.ndarray
-    grams: dict[tuple[int, str], tuple[int, int]]
-    places: np.ndarray
+    grams: dict[tuple[int, str], int]
     scores: np.ndarray
-    rare: float
-
-    def mean_scores(self, grams: list[tuple[int, str]]) -> np.ndarray:
-        """The mean log frequency of known grams in each language."""
-        total = np.zeros(len(self.languages))
-        for first, end in map(self.grams.__getitem__, grams):
-            total[self.places[first:end]] += self.scores[first:end] - self.rare
-        return total / len(grams) + self.rare
 
 
 def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
@@ -67,7 +59,7 @@ def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "
         words: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(letter_runs(text))
                 if sum(map(len, words.values())) >= COUNTS_AT_ONCE:
                     yield from _counted(words)
                     words = {}
@@ -109,21 +101,22 @@ def train(docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
     totals = {(row.lang, row.size): row.n for row in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
     if not languages:
-        return LanguageModel([], np.zeros(0), {}, np.zeros(0, int), np.zeros(0), 0.0)
+        return LanguageModel([], np.zeros(0), {}, np.zeros((0, 0)))
     floor = (LONGEST + 1) / max_entries
     spark = docs.sparkSession
     least = spark.createDataFrame([(*key, math.ceil(n * floor)) for key, n in totals.items()],
                                   "lang string, size int, least long")
-    frequent = counts.join(F.broadcast(least), ["lang", "size"]).where("n >= least").drop("least").toArrow() \
-        .sort_by([("size", "ascending"), ("gram", "ascending")])
-    grams: dict[tuple[int, str], tuple[int, int]] = {}
-    place_of = {lang: place for place, lang in enumerate(languages)}
-    places, scores, rare = np.zeros(len(frequent), np.int32), np.zeros(len(frequent)), math.log(floor / 2)
-    for i, (lang, size, gram, n) in enumerate(zip(*(frequent.column(name).to_pylist() for name in ("lang", "size", "gram", "n")))):
-        grams[size, gram] = grams.get((size, gram), (i, i))[0], i + 1
-        places[i], scores[i] = place_of[lang], math.log(n / totals[lang, size])
+    frequent = counts.join(F.broadcast(least), ["lang", "size"]).where("n >= least").drop("least").toArrow()
+    grams: dict[tuple[int, str], int] = {}
+    rows, columns, values = [], [], []
+    for lang, size, gram, n in zip(*(frequent.column(name).to_pylist() for name in ("lang", "size", "gram", "n"))):
+        rows.append(grams.setdefault((size, gram), len(grams)))
+        columns.append(languages.index(lang))
+        values.append(math.log(n / totals[lang, size]))
+    scores = np.full((len(grams), len(languages)), math.log(floor / 2))  # rarer than the floor
+    scores[rows, columns] = np.maximum(values, math.log(floor / 2))
     share = np.array([totals.get((lang, 1), 0) for lang in languages], float)
-    return LanguageModel(languages, share / max(1, share.sum()), grams, places, scores, rare)
+    return LanguageModel(languages, share / max(1, share.sum()), grams, scores)
 
 
 class Predictor:
@@ -139,22 +132,22 @@ class Predictor:
 
     def _score(self, word: str, number: int) -> None:
         """Store the word's log frequencies, less their mean."""
-        grams = self.model.grams
-        known = [(WHOLE_WORD, word)] if (WHOLE_WORD, word) in grams else []
+        grams, scores = self.model.grams, self.model.scores
+        rows = [grams[WHOLE_WORD, word]] if (WHOLE_WORD, word) in grams else []
         marked = f" {word} "
         for size in range(LONGEST, 0, -1):
-            if known:
+            if rows:
                 break
-            known = [key for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in grams]
+            rows = [grams[key] for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in grams]
         if number >= len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        if known:
-            mean = self.model.mean_scores(known)
+        if rows:
+            mean = scores[rows].mean(axis=0)
             self.table[number] = mean - mean.mean()
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1); ``und`` and 0 if there is no letter or no language."""
-        words = LETTERS.findall((text or "").lower())
+        words = letter_runs(text)
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self.numbers) >= KNOWN_WORDS:

@@ -59,8 +59,8 @@ def test_held_out_languages(small_docs, odd_docs, spark):
 def test_unknown_words_fall_back_to_shorter_grams():
     import numpy as np
 
-    model = language_id.LanguageModel(["x", "y"], np.array([0.5, 0.5]), {(0, "abc"): (0, 1), (2, "qu"): (1, 2), (1, "q"): (2, 3)},
-                                      np.array([0, 1, 0]), np.array([-1.0, -1.0, -1.0]), rare=-9.0)
+    model = language_id.LanguageModel(["x", "y"], np.array([0.5, 0.5]), {(0, "abc"): 0, (2, "qu"): 1, (1, "q"): 2},
+                                      np.array([[-1.0, -9.0], [-9.0, -1.0], [-1.0, -9.0]]))
     predict = language_id.Predictor(model).predict
     assert predict("ABC")[0] == "x"  # a known word
     assert predict("quz")[0] == "y"  # its longest known part
@@ -78,8 +78,8 @@ def test_long_words_are_known_and_more_languages_take_no_entries_away(spark):
     rows = [(f"{long_word} wort{lang} und so", f"l{lang}") for lang in range(40)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_entries=1000)
     for word in (long_word, "wort"):
-        first, end = model.grams[0, word]
-        assert sorted(model.places[first:end]) == list(range(40))
+        scores = model.scores[model.grams[0, word]]
+        assert scores.min() > model.scores.min()  # known in each language
 
 
 def check_shards(docs, shards):
