@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridepulse.operators import (
     asof,
     audits,
+    collusion,
     dispatch,
     drivers,
     forecast,
@@ -336,3 +337,8 @@ def waiting_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_login_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rides and position reports that shared fleet logins carry, per day."""
     return drivers.fleet_login_share(_rides(spark, data_dir), _updates(spark, data_dir), read_table(spark, data_dir, "drivers"))
+
+
+def collusion_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders and drivers who meet far more often than by chance, with the ring they belong to."""
+    return collusion.collusion_rings(_rides(spark, data_dir), read_table(spark, data_dir, "drivers"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import drivers, feed, rides, settlements
+from ridepulse.operators import drivers, feed, flows, rides, settlements
 from ridepulse.session import work_dir
 from ridepulse.sources import landed
 from ridepulse.sources.tables import read_table, table_path
@@ -67,3 +67,24 @@ def driver_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     if settled + held_back != requests:
         raise RuntimeError(f"{settled} settled and {held_back} held-back rides are not the {requests} requests")
     return statements
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish rides between zones and hours, and write how many rides are withheld beside them.
+
+    Nothing is published if a row rests on too few riders or if a ride is missing or counted twice.
+    """
+    out = work_dir(spark, "trip_flows")
+    flows.rider_trips(read_table(spark, data_dir, "rides")).write.parquet(f"{out}/trips")
+    trips = spark.read.parquet(f"{out}/trips")
+    groups, left = flows.trip_flows(trips)
+    number = F.coalesce(F.sum("rides"), F.lit(0)).alias("rides")
+    left.agg(number).write.parquet(f"{out}/withheld")
+    withheld, total = spark.read.parquet(f"{out}/withheld").first()[0], trips.agg(number).first()[0]
+    fewest, counted = groups.agg(F.min("riders"), number).first()
+    if fewest is not None and fewest < flows.MIN_RIDERS:
+        raise RuntimeError(f"a row rests on {fewest} riders, fewer than {flows.MIN_RIDERS}")
+    if counted + withheld != total:
+        raise RuntimeError(f"{counted} counted and {withheld} withheld rides are not the {total} usable ones")
+    groups.drop("riders").write.parquet(f"{out}/published")
+    return spark.read.parquet(f"{out}/published")

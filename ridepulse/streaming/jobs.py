@@ -35,7 +35,7 @@ from ridepulse.schemas import (
 )
 from ridepulse.sources import fs
 from ridepulse.sources.kafka import kafka_source
-from ridepulse.streaming.sinks import VersionedTable, replace_by_key
+from ridepulse.streaming.sinks import SummedBatches, VersionedTable, replace_by_key
 
 CONTINUOUS = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
@@ -233,29 +233,29 @@ def start_windowed_demand_supply(rides: DataFrame, updates: DataFrame, root: str
 
     Each micro-batch adds its own request count and its distinct drivers for each window, and
     ``demand_supply_table`` counts them together on reading. So the stream keeps no state, late
-    rows always count, and no window's fleet is ever held in one row.
+    rows always count, and no window's fleet is ever held in one row. Earlier batches are summed from
+    time to time, so that reading does not take longer with each one.
     """
     paths = StreamPaths.under(root)
     ride_rows = _plausible_times(rides).select(F.col("event_time").alias("t"), F.lit(None).cast("string").alias("driver_id"))
     update_rows = updates.where(F.col("sent_at").isNotNull() & F.col("driver_id").isNotNull()).select(
         F.col("sent_at").alias("t"), "driver_id")
-    tagged = ride_rows.unionByName(update_rows).select(bucket_start("t", window_minutes).alias("window_start"), "driver_id")
+    tagged = ride_rows.unionByName(update_rows).select(bucket_start("t", window_minutes).alias("window_start"), "driver_id",
+        F.lit(1).cast("bigint").alias("n"))
+    table = SummedBatches(rides.sparkSession, paths.output, _reports_added_up)
+    return _start(tagged.writeStream.foreachBatch(table.write), name, paths.checkpoint, trigger)
 
-    table = VersionedTable(rides.sparkSession, paths.output, keep_all=True)
 
-    def land(batch: DataFrame, epoch_id: int) -> None:
-        # a replayed batch is written again with the same rows, and readers take one attempt
-        table.write(batch.groupBy("window_start", "driver_id").agg(F.count(F.lit(1)).alias("n")), epoch_id)
-
-    return _start(tagged.writeStream.foreachBatch(land), name, paths.checkpoint, trigger)
+def _reports_added_up(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("window_start", "driver_id").agg(F.sum("n").alias("n"))
 
 
 def demand_supply_table(spark: SparkSession, root: str, window_minutes: int = 60) -> DataFrame | None:
     """Per window: requests, distinct reporting drivers and the gap, over all landed batches."""
-    batches = VersionedTable(spark, StreamPaths.under(root).output).versions()
+    batches = SummedBatches(spark, StreamPaths.under(root).output, _reports_added_up).folders()
     if not batches:
         return None
-    pairs = spark.read.schema("window_start timestamp_ntz, driver_id string, n bigint").parquet(*batches.values())
+    pairs = spark.read.schema("window_start timestamp_ntz, driver_id string, n bigint").parquet(*batches)
     requests = F.coalesce(F.sum(F.when(F.col("driver_id").isNull(), F.col("n"))), F.lit(0))
     end = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
     return pairs.groupBy("window_start").agg(

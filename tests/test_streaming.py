@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators import drivers, feed, metrics
 from ridepulse.schemas import DRIVER_UPDATE_SCHEMA, MESSAGE_SCHEMA, RIDE_SCHEMA
 from ridepulse.sources.tables import stream_table
-from ridepulse.streaming import jobs
+from ridepulse.streaming import jobs, sinks
 from ridepulse.streaming.jobs import DRAIN, StreamPaths
 from ridepulse.streaming.sinks import VersionedTable
 from tests.compare import assert_same_rows
@@ -96,6 +96,17 @@ def test_windowed_demand_supply_matches_batch(spark, sf0001, scratch):
                      duck_over_folder(sf0001).execute(jobs.WINDOWED_DEMAND_SUPPLY_SQL).fetchall())
 
 
+def test_many_batches_are_summed_into_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    table = sinks.SummedBatches(spark, f"{scratch}/sums", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for epoch in range(11):
+        for _ in range(2 if epoch in (2, 5, 8, 10) else 1):  # some batches are replayed, also after their merge
+            table.write(spark.createDataFrame([("all", 1), (f"k{epoch % 2}", 1)], "k string, n bigint"), epoch)
+        got = dict(spark.read.parquet(*table.folders()).groupBy("k").agg(F.sum("n")).collect())
+        assert got == {"all": epoch + 1, "k0": epoch // 2 + 1} | ({"k1": (epoch + 1) // 2} if epoch else {})
+    assert len(table.folders()) == 3  # batches 0 to 8, 9 and 10
+
+
 def test_driver_state_ignores_arrival_order(spark, sf0001, scratch):
     src = os.path.join(scratch, "updates")
     _split(f"{sf0001}/driver_updates.parquet", src, 4, sort_by="sent_at", descending=True)
