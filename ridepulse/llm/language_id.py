@@ -2,8 +2,9 @@
 
 Training counts words and n-grams over all labelled documents. A model keeps those whose share of
 their language's text is above a floor, which bounds its size: at most 1 / floor entries of a
-language can have such a share, however many languages there are. A known word is scored by its log frequency in each language; for an unknown one the
-longest n-grams that the model knows are used, from four characters down to one.
+language can have such a share, however many languages there are. A known word is scored by its log
+frequency in each language; for an unknown one the longest n-grams that the model knows are used,
+from four characters down to one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +46,12 @@ def letter_runs(text: str | None) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """``grams``: (size, gram) to a row of ``scores``, which has a log frequency for each language."""
+    """``words`` and ``grams`` lead to a row of ``scores``, which has a log frequency for each language."""
 
     languages: list[str]
     priors: np.ndarray
-    grams: dict[tuple[int, str], int]
+    words: dict[str, int]
+    grams: dict[str, int]
     scores: np.ndarray
 
 
@@ -76,18 +79,32 @@ def count_grams(docs: DataFrame, lang_column: str = "lang", text_column: str = "
 
 def _counted(words: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     for lang, counts in words.items():
-        grams: Counter = Counter()
-        for word, n in counts.items():
-            grams[WHOLE_WORD, word] = n
-            marked = f" {word} "
-            for size in range(1, LONGEST + 1):
-                for i in range(len(marked) - size + 1):
-                    grams[size, marked[i:i + size]] += n
-        sizes, names = zip(*grams) if grams else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(grams), pa.string()), pa.array(sizes, pa.int32()),
-             pa.array(names, pa.string()), pa.array(grams.values(), pa.int64())],
-            names=["lang", "size", "gram", "n"])
+        for size, grams, times in _grams(list(counts), np.fromiter(counts.values(), np.int64, len(counts))):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(grams), pa.string()), pa.array([size] * len(grams), pa.int32()),
+                 pa.array(grams, pa.string()), pa.array(times, pa.int64())],
+                names=["lang", "size", "gram", "n"])
+
+
+def _grams(words: list[str], times: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """(size, grams, how often each occurs) of words that occur ``times`` each, with a space around."""
+    yield WHOLE_WORD, words, times
+    if not words:
+        return
+    text = f" {'  '.join(words)} "
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends, weights = np.repeat(lengths.cumsum(), lengths), np.repeat(times, lengths)
+    # A gram's key joins two numbers: those of its first two letters, and of the rest.
+    pairs = np.unique(letters[:-1] << np.uint64(32) | letters[1:], return_inverse=True)[1].astype(np.uint64)
+    keys = {1: letters, 2: pairs, 3: pairs[:-1] << np.uint64(32) | letters[2:],
+            4: pairs[:-2] << np.uint64(32) | pairs[2:]}
+    for size in range(1, LONGEST + 1):
+        inside = np.flatnonzero(np.arange(size, len(text) + 1) <= ends[:len(text) + 1 - size])
+        _, first, which = np.unique(keys[size][inside], return_index=True, return_inverse=True)
+        found = np.zeros(len(first), np.int64)
+        np.add.at(found, which, weights[inside])
+        yield size, [text[at:at + size] for at in inside[first].tolist()], found
 
 
 def train(docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
@@ -101,22 +118,23 @@ def train(docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
     totals = {(row.lang, row.size): row.n for row in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
     if not languages:
-        return LanguageModel([], np.zeros(0), {}, np.zeros((0, 0)))
+        return LanguageModel([], np.zeros(0), {}, {}, np.zeros((0, 0)))
     floor = (LONGEST + 1) / max_entries
     spark = docs.sparkSession
     least = spark.createDataFrame([(*key, math.ceil(n * floor)) for key, n in totals.items()],
                                   "lang string, size int, least long")
     frequent = counts.join(F.broadcast(least), ["lang", "size"]).where("n >= least").drop("least").toArrow()
-    grams: dict[tuple[int, str], int] = {}
+    words: dict[str, int] = {}
+    grams: dict[str, int] = {}
     rows, columns, values = [], [], []
     for lang, size, gram, n in zip(*(frequent.column(name).to_pylist() for name in ("lang", "size", "gram", "n"))):
-        rows.append(grams.setdefault((size, gram), len(grams)))
+        rows.append((words if size == WHOLE_WORD else grams).setdefault(gram, len(words) + len(grams)))
         columns.append(languages.index(lang))
         values.append(math.log(n / totals[lang, size]))
-    scores = np.full((len(grams), len(languages)), math.log(floor / 2))  # rarer than the floor
+    scores = np.full((len(words) + len(grams), len(languages)), math.log(floor / 2))  # rarer than the floor
     scores[rows, columns] = np.maximum(values, math.log(floor / 2))
     share = np.array([totals.get((lang, 1), 0) for lang in languages], float)
-    return LanguageModel(languages, share / max(1, share.sum()), grams, scores)
+    return LanguageModel(languages, share / max(1, share.sum()), words, grams, scores)
 
 
 class Predictor:
@@ -127,23 +145,31 @@ class Predictor:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers(self._score)
+        self.numbers = _Numbers()
         self.table = np.zeros((1024, len(self.model.languages)), np.float32)
 
-    def _score(self, word: str, number: int) -> None:
-        """Store the word's log frequencies, less their mean."""
-        grams, scores = self.model.grams, self.model.scores
-        rows = [grams[WHOLE_WORD, word]] if (WHOLE_WORD, word) in grams else []
-        marked = f" {word} "
+    def _rows(self, word: str) -> list[int]:
+        """The model's rows for a word: its own, or those of the longest grams that are known."""
+        if (row := self.model.words.get(word)) is not None:
+            return [row]
+        marked, known = f" {word} ", self.model.grams
         for size in range(LONGEST, 0, -1):
-            if rows:
-                break
-            rows = [grams[key] for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in grams]
-        if number >= len(self.table):
+            if rows := [known[gram] for i in range(len(marked) - size + 1) if (gram := marked[i:i + size]) in known]:
+                return rows
+        return []
+
+    def _score_new(self) -> None:
+        """Store the log frequencies, less their mean, of words met for the first time."""
+        rows = [(number, found) for number, word in self.numbers.new if (found := self._rows(word))]
+        self.numbers.new.clear()
+        while len(self.numbers) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         if rows:
-            mean = scores[rows].mean(axis=0)
-            self.table[number] = mean - mean.mean()
+            numbers, found = zip(*rows)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            scores = self.model.scores[np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())]
+            means = np.add.reduceat(scores, sizes.cumsum() - sizes) / sizes[:, None]
+            self.table[list(numbers)] = means - means.mean(axis=1, keepdims=True)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1); ``und`` and 0 if there is no letter or no language."""
@@ -152,8 +178,10 @@ class Predictor:
             return UNDETERMINED, 0.0
         if len(self.numbers) >= KNOWN_WORDS:
             self._forget()
-        numbers = list(map(self.numbers.__getitem__, words))
-        mean = self.table[numbers].mean(axis=0, dtype=np.float64)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if self.numbers.new:
+            self._score_new()
+        mean = self.table.take(numbers, axis=0).mean(axis=0, dtype=np.float64)
         logits = mean * min(len(words), WORDS_OF_PROOF) + np.log(self.model.priors + 1e-9) / len(words)
         chances = np.exp(logits - logits.max())
         best = int(chances.argmax())
@@ -161,15 +189,15 @@ class Predictor:
 
 
 class _Numbers(dict):
-    """A number for each word; a new word is scored first."""
+    """A number for each word; ``new`` lists those that have no scores yet."""
 
-    def __init__(self, score):
+    def __init__(self):
         super().__init__()
-        self.score = score
+        self.new: list[tuple[int, str]] = []
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
-        self.score(word, number)
+        self.new.append((number, word))
         return number
 
 

@@ -1,25 +1,15 @@
-"""Intermediate tables in the shared work folder, and joins against lists of ids."""
+"""Joins against lists of ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.session import work_dir
+from ridepulse.sources.steps import saved
 
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """The frame written to the shared work folder and read back, and its path.
-
-    This computes it once and ends its lineage, so a lost executor costs no earlier step.
-    """
-    path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path), path
-
-
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """The rows of ``docs`` whose id is not in ``ids``; rows without an id stay.
 

@@ -59,7 +59,7 @@ def test_held_out_languages(small_docs, odd_docs, spark):
 def test_unknown_words_fall_back_to_shorter_grams():
     import numpy as np
 
-    model = language_id.LanguageModel(["x", "y"], np.array([0.5, 0.5]), {(0, "abc"): 0, (2, "qu"): 1, (1, "q"): 2},
+    model = language_id.LanguageModel(["x", "y"], np.array([0.5, 0.5]), {"abc": 0}, {"qu": 1, "q": 2},
                                       np.array([[-1.0, -9.0], [-9.0, -1.0], [-1.0, -9.0]]))
     predict = language_id.Predictor(model).predict
     assert predict("ABC")[0] == "x"  # a known word
@@ -67,6 +67,17 @@ def test_unknown_words_fall_back_to_shorter_grams():
     assert predict("qz")[0] == "x"  # a single letter
 
 
+def test_gram_counts_equal_plain_counting(spark):
+    rows = [("Ab ab ba, ñandú ñandú a", "x"), ("a 𝒳𝒳 über-über", "x"), ("ab", "y"), ("", "y"), (None, "x"), ("ab", None)]
+    expected = Counter()
+    for text, lang in rows:
+        for word in re.findall(r"[^\W\d_]+", (text or "").lower()) if lang else []:
+            expected[lang, 0, word] += 1
+            expected.update((lang, size, f" {word} "[i:i + size]) for size in range(1, 5) for i in range(len(word) + 3 - size))
+    got = language_id.count_grams(spark.createDataFrame(rows * 3, "text string, lang string")).collect()
+    assert len(got) == len(expected) and all(row.n == 3 * expected[row.lang, row.size, row.gram] for row in got)
+
+
 def test_signs_of_numbers_are_no_letters(spark):
     docs = spark.createDataFrame([(i, f"the cat sat {i}", "en") for i in range(5)], "doc_id int, text string, lang string")
     predict = language_id.Predictor(language_id.train(docs)).predict
@@ -78,7 +89,7 @@ def test_long_words_are_known_and_more_languages_take_no_entries_away(spark):
     rows = [(f"{long_word} wort{lang} und so", f"l{lang}") for lang in range(40)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_entries=1000)
     for word in (long_word, "wort"):
-        scores = model.scores[model.grams[0, word]]
+        scores = model.scores[model.words[word]]
         assert scores.min() > model.scores.min()  # known in each language
 
 
