@@ -14,21 +14,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ellipsoid_km(lat1, lon1, lat2, lon2) -> Column:
+def ellipsoid_km(lat1, lon1, lat2, lon2, functions=F):
     """Distance in km between two points from the ellipsoid's local radii at their mean latitude.
 
     With m the mean latitude and w = 1 - e2 * sin(m)^2, the meridian radius is
     a * (1 - e2) / w^1.5 and the prime-vertical radius a / sqrt(w). The formula is accurate to
     well under a metre for city trips and symmetric in the two points.
+
+    With numpy as ``functions``, the coordinates and the result are arrays.
     """
     la1, lo1, la2, lo2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
-    m = F.radians((la1 + la2) / 2.0)
-    dlat = F.radians(la2 - la1)
-    dlon = F.radians(lo2 - lo1)
-    w = F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(m), 2)
-    north = F.lit(WGS84_A_KM * (1 - WGS84_E2)) / F.pow(w, 1.5) * dlat
-    east = F.lit(WGS84_A_KM) / F.sqrt(w) * F.cos(m) * dlon
-    return F.sqrt(north * north + east * east)
+    m = functions.radians((la1 + la2) / 2.0)
+    dlat = functions.radians(la2 - la1)
+    dlon = functions.radians(lo2 - lo1)
+    w = 1.0 - WGS84_E2 * functions.sin(m) ** 2
+    north = WGS84_A_KM * (1 - WGS84_E2) / w ** 1.5 * dlat
+    east = WGS84_A_KM / functions.sqrt(w) * functions.cos(m) * dlon
+    return functions.sqrt(north * north + east * east)
 
 
 def grid_cell(degrees: Column | str, cell_deg: float = 0.01) -> Column:

@@ -3,9 +3,12 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ridepulse.functions.geo import ellipsoid_km
 from ridepulse.operators import dispatch, drivers, forecast, occupancy, settlements, waiting
 from ridepulse.operators.geo import ELLIPSOID_KM_SQL
 from ridepulse.plans import storage
@@ -46,6 +49,45 @@ def test_nearest_free_driver_equals_a_search_of_all(spark, busy_city):
     assert any(row.nearest_km and row.nearest_km > 1000 for row in got) and any(row.driver_id is None for row in got)
 
 
+@pytest.mark.parametrize("part_rows", [dispatch.PART_ROWS, 40])
+def test_nearest_of_many_drivers_free_at_once(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(dispatch, "PART_ROWS", part_rows)
+    rng = random.Random(5)
+    places = [(round(40 + rng.random() / 50, 5), round(-3 - rng.random() / 50, 5)) for _ in range(300)] + [(0.0, 0.0)]
+    updates = [(f"d{n}", "Ana Test", *rng.choice(places), rng.choice(["available"] * 9 + ["busy"]),
+                ts("2025-04-14T08:00:00") + dt.timedelta(seconds=rng.randrange(1200))) for n in range(1000)]
+    rides = [{"timestamp": (ts("2025-04-14T08:05:00") + dt.timedelta(seconds=rng.randrange(1200))).isoformat(),
+              "pickup_latitude": latitude, "pickup_longitude": longitude}
+             for latitude, longitude in [*rng.choices(places, k=200), *[(40.01 + n / 9e3, -3.01) for n in range(100)], (-80.0, 170.0)]]
+    got = dispatch.nearest_available_driver(rides_df(spark, ride_frame(rides)), updates_df(spark, updates)).collect()
+    assert_same_rows(got, _duck(spark, rides, updates).execute(dispatch.NEAREST_AVAILABLE_DRIVER_SQL).fetchall())
+
+
+def test_a_ride_is_compared_with_few_of_the_drivers_around_it(monkeypatch):
+    """Ten times the rides and drivers in one place and slot must not make a hundred times the distances."""
+    compared = []
+
+    def counted(*coordinates):
+        km = ellipsoid_km(*coordinates)
+        compared.append(km.size)
+        return km
+
+    monkeypatch.setattr(dispatch, "ellipsoid_km", counted)
+    rng, start = np.random.default_rng(3), np.datetime64("2025-04-14T08:00:00", "us")
+    distances = []
+    for n in (1000, 10_000):
+        compared.clear()
+        lat, lon, from_lat, from_lon = rng.random((4, n)) / 100
+        since = start + rng.integers(0, 6 * 10**8, n)
+        rides = pa.table({"request_id": [str(i) for i in range(n)], "event_time": start + rng.integers(0, 6 * 10**8, n),
+                          "pickup_latitude": from_lat, "pickup_longitude": from_lon})
+        drivers = pa.table({"driver_id": [str(i) for i in range(n)], "latitude": lat, "longitude": lon,
+                            "since": since, "until": since + 18 * 10**8})
+        assert len(dispatch.nearest_in_slot(rides, drivers)) > 0.99 * n
+        distances.append(sum(compared))
+    assert distances[1] < 40 * distances[0] and distances[1] < 0.05 * n * n
+
+
 def test_a_driver_is_free_after_a_report_and_for_half_an_hour(spark):
     report = ("d1", "Ana Test", 40.41, -3.7, "available", ts("2025-04-14T23:50:00"))
     later = ("d1", "Ana Test", 40.41, -3.7, "busy", ts("2025-04-15T00:05:00"))
