@@ -9,9 +9,9 @@ bucket is one in forty thousand. Whoever meets is compared by the full sets of s
 
 Buckets may be large, so their members are never paired with each other. In each bucket all are
 compared with one member, the hub: the one that meets the most others over all buckets, which in a
-family of copies is the text they come from. Two members that this leaves in different groups can
-only be similar if they share shingles that the hub lacks, or if both hold nearly nothing else than
-the hub's. Such shingles are rare, so an index on them finds the pairs that are still to compare.
+family of copies is the text they come from. Members that this leaves outside of the hub's group are
+compared with all others, some hundred with some hundred at a time, by counting shared shingles in a
+matrix. Only what joins groups comes out of that, so large families make few rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.batches import add_columns, forget_others
@@ -33,6 +33,8 @@ CHUNKS, CHUNK_VALUES = 8, 5
 LEAST_PERCENT = 80  # a signature of this length misses links of less similar documents
 WORDS_AT_ONCE = 16_384
 SETS_KEPT = 64
+MEMBERS_AT_ONCE, SHINGLES_AT_ONCE = 256, 1 << 20  # of each of the two sides that are compared in a matrix
+COLUMNS_AT_ONCE = 8192
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS, _SHIFTS = _RANDOM.integers(0, 1 << 63, (2, CHUNKS * CHUNK_VALUES), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,20 +112,19 @@ def may_link(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame, text_column: str, id_column: str) -> DataFrame:
+    """(node, text) for the ids in ``nodes``."""
+    wanted, _ = saved(nodes.distinct(), "compared")
+    listed = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    return docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text")).join(listed, "node", "left_semi")
+
+
 def compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, text_column: str,
              id_column: str) -> DataFrame:
     """The pairs (a, b) of ids with ``linked``, whether their texts share at least ``percent`` of all
-    their shingles, and what that takes: the ``size`` of b's set, how many are ``common``, and
-    ``extra``, shingles that only b has.
-
-    A set similar to b's shares at least ``percent`` of b's shingles. Of these, the common ones may
-    account for some; the rest must be among those that only b has. So it is enough to list as many
-    of them, by their hashes, that a similar set cannot miss all.
-    """
-    wanted, _ = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"), "compared")
-    listed = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    texts, _ = saved(docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
-                     .join(listed, "node", "left_semi"), "compared-texts")
+    their shingles, and the ``size`` of b's set."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    texts, _ = saved(_texts_of(nodes, docs, text_column, id_column), "compared-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_others()
@@ -142,22 +143,18 @@ def compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int
                 batch, rows = whole.slice(at, SETS_KEPT), []
                 for one, other in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
                     first, second = of(one), of(other)
-                    extra = np.setdiff1d(second, first, assume_unique=True)
-                    size, common = len(second), len(second) - len(extra)
-                    linked = 100 * common >= percent * (len(first) + size - common)
-                    needed = max(1, -(-percent * size // 100) - common)
-                    rows.append((linked, size, common, extra[:len(extra) - needed + 1].view(np.int64)))
-                linked, size, common, extra = zip(*rows)
+                    common = len(np.intersect1d(first, second, assume_unique=True))
+                    rows.append((100 * common >= percent * (len(first) + len(second) - common), len(second)))
+                linked, size = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("a"), batch.column("b"), pa.array(linked), pa.array(size, pa.int64()),
-                     pa.array(common, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
-                    ["a", "b", "linked", "size", "common", "extra"])
+                    [batch.column("a"), batch.column("b"), pa.array(linked), pa.array(size, pa.int64())],
+                    ["a", "b", "linked", "size"])
 
     both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     node = dict(pairs.dtypes)["a"]
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
-        run, f"a {node}, b {node}, linked boolean, size long, common long, extra array<long>")
+        run, f"a {node}, b {node}, linked boolean, size long")
 
 
 def _star_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -173,21 +170,74 @@ def _star_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return twos.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(stars).distinct()
 
 
-def _pairs_between(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups that were compared with the same hub and may be similar."""
-    placed = stars.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
-        "a", "b", "size", "common", "extra", F.coalesce("component", "b").alias("group"))
-    split = placed.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    left, _ = saved(placed.join(split.select("a"), "a"), "split-stars")
-    apart = f"x.group < y.group and {may_link('x.size', 'y.size', percent)}"
-    extra = left.select("a", "b", "size", "group", F.explode("extra").alias("shingle"))
-    sharing = extra.alias("x").join(extra.alias("y"), F.expr(f"x.a = y.a and x.shingle = y.shingle and {apart}"))
-    within = left.where(f"100 * common >= {percent} * size").select("a", "b", "size", "common", "group")
-    inside = within.alias("x").join(within.alias("y"), F.expr(
-        f"x.a = y.a and {apart} and {100 + percent} * least(x.common, y.common) >= {percent} * (x.size + y.size)"))
-    found = [pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")) for pairs in (sharing, inside)]
-    done = stars.select("a", "b").union(stars.select("b", "a"))
-    return found[0].union(found[1]).distinct().join(done, ["a", "b"], "left_anti")
+def shared_shingles(ones: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of some sets shares with each of others."""
+    sets = [*ones, *others]
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    shared = holders[column] > 1
+    row, column = row[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(ones), len(others)), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        some = slice(*np.searchsorted(column, [start, start + COLUMNS_AT_ONCE]))
+        held = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - start)), np.float32)
+        held[row[some], column[some] - start] = 1
+        common += (held[:len(ones)] @ held[len(ones):].T).astype(np.int64)
+    return common
+
+
+def joined_members(ones: pa.Table, others: pa.Table, percent: int) -> pa.Table:
+    """Compare each of some members with each of others. Of those that links join, every one but the
+    first comes out as b, with the first as a."""
+    members = pa.concat_tables([ones, others]).combine_chunks()
+    sets = [np.frombuffer(one, np.uint64) for one in members.column("shingles").to_pylist()]
+    first, count = np.arange(len(sets)), len(ones)
+    if 0 < count < len(sets):
+        sizes, common = np.array([len(one) for one in sets]), shared_shingles(sets[:count], sets[count:])
+        linked = 100 * common >= percent * (sizes[:count, None] + sizes[count:] - common)
+        before = None
+        while before is None or (first != before).any():
+            before = first.copy()
+            first[:count] = np.minimum(first[:count], np.where(linked, first[count:], len(sets)).min(axis=1))
+            first[count:] = np.minimum(first[count:], np.where(linked, first[:count, None], len(sets)).min(axis=0))
+    moved = np.flatnonzero(first != np.arange(len(sets)))
+    return pa.table({"a": members.column("b").take(pa.array(first[moved])), "b": members.column("b").take(pa.array(moved))})
+
+
+def _links_between(stars: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
+                   text_column: str, id_column: str) -> DataFrame:
+    """Pairs (a, b) of nodes that belong together, because links between nodes that were compared with
+    the same hub join them. Nodes in the hub's group are not compared with each other again."""
+    def group_of(node: str) -> DataFrame:
+        return groups.select(F.col("node").alias(node), F.col("component").alias(f"group_{node}"))
+
+    def parts(side: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(side) / MEMBERS_AT_ONCE, F.sum(F.when(side, F.col("size")).otherwise(0)) / SHINGLES_AT_ONCE))
+
+    placed = stars.groupBy("a", "b").agg(F.sum("size").alias("size")).join(group_of("a"), "a", "left").join(
+        group_of("b"), "b", "left").select("a", "b", "size", F.expr("coalesce(group_a, a) != coalesce(group_b, b)").alias("apart"))
+    split = placed.groupBy("a").agg(
+        parts(F.col("apart")).alias("outer"), parts(~F.col("apart")).alias("inner"),
+        F.count("*").alias("members")).where("outer > 0 and members > 1")
+    members, _ = saved(placed.join(split, "a").select("a", "b", "apart", "outer", "inner", F.expr(
+        "if(apart, pmod(xxhash64(b), outer), outer + pmod(xxhash64(b), inner))").alias("part")), "split-stars")
+
+    def start():
+        return lambda text: (shingles(text, shingle_words).tobytes(),)
+
+    texts = _texts_of(members.select(F.col("b").alias("node")), docs, text_column, id_column)
+    sets, _ = saved(add_columns(texts, "shingles binary", start).select(F.col("node").alias("b"), "shingles"), "member-sets")
+    members = members.join(sets, "b")
+    ones = members.where("apart").select("a", "b", "shingles", F.col("part").alias("x"), F.explode(
+        F.expr("sequence(part, outer + inner - 1)")).alias("y"))
+    others = members.select(*[F.col(c).alias(c) for c in ("a", "b", "shingles")], F.col("part").alias("y"), F.explode(
+        F.expr("sequence(0L, least(part, outer - 1))")).alias("x"))
+    node = dict(stars.dtypes)["b"]
+    return ones.groupBy("a", "x", "y").cogroup(others.groupBy("a", "x", "y")).applyInArrow(
+        lambda some, rest: joined_members(some.select(["b", "shingles"]), rest.select(["b", "shingles"]), percent),
+        f"a {node}, b {node}").where("a != b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text_column: str = "text",
@@ -211,10 +261,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     stars, _ = saved(compared(hubs, docs, shingle_words, percent, text_column, id_column), "stars")
     links = stars.where("linked").select("a", "b")
     groups, _ = saved(connected_components(links), "star-groups")
-    rest, _ = saved(_pairs_between(stars, groups, percent), "other-pairs")
-    if not rest.isEmpty():
-        more = compared(rest, docs, shingle_words, percent, text_column, id_column)
-        groups = connected_components(links.union(more.where("linked").select("a", "b")))
+    more, _ = saved(_links_between(stars, groups, docs, shingle_words, percent, text_column, id_column), "other-links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     labels = sets.select("set_key", "node").join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"))
     worded = marked.where("set_key is not null").join(labels, "set_key")

@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridepulse.llm import importance, minhash, reports, vector_codes
@@ -59,6 +60,24 @@ def test_groups_of_similar_documents_equal_those_of_all_pairs(spark, seed):
     assert sorted(map(tuple, got.collect())) == plain_groups(rows, 4)
 
 
+def test_large_families_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MEMBERS_AT_ONCE", 7)
+    rows = families(3)
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4)
+    assert sorted(map(tuple, got.collect())) == plain_groups(rows, 4)
+
+
+def test_a_family_gives_no_more_links_than_members(monkeypatch):
+    """All 300 made-up members are similar to each other: 45,000 pairs, which 299 links join."""
+    monkeypatch.setattr(minhash, "COLUMNS_AT_ONCE", 50)
+    rng = np.random.default_rng(6)
+    sets = [np.unique(np.append(np.arange(10, 200), rng.integers(300, 10_000, 5))).astype(np.uint64) for _ in range(300)]
+    assert minhash.shared_shingles(sets[:9], sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets[:9]]
+    members = pa.table({"b": np.arange(301), "shingles": [one.tobytes() for one in [*sets, np.arange(90, dtype=np.uint64)]]})
+    links = minhash.joined_members(members.slice(0, 100), members.slice(100), 80)
+    assert sorted(links.column("b").to_pylist()) == list(range(1, 300)) and set(links.column("a").to_pylist()) == {0}
+
+
 def test_similar_documents_with_odd_rows(odd_docs, small_docs, spark, sf0001):
     for docs in (odd_docs, small_docs):
         got = sorted(map(tuple, minhash.near_duplicates(docs, shingle_words=4).where("doc_id is not null").collect()))
